@@ -71,3 +71,44 @@ def dense_keys(df: DataFrame, order_column: str, key: str) -> DataFrame:
     """Number the rows 1..n in ascending order of a unique column, as bigint."""
     keyed = ordered_positions(df, [F.col(order_column).asc()], position=key)
     return keyed.select(key, *[c for c in df.columns])
+
+
+def positions_within(
+    df: DataFrame,
+    groups: list[str],
+    order: list[Column],
+    position: str = "position",
+    running: dict[str, Column] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Like `ordered_positions`, but numbered and summed afresh in each group.
+
+    Rows are ordered globally by (groups, order); each group's start offset
+    is then read from its first row, so no group has to fit into one task.
+    """
+    running = running or {}
+    placed = ordered_positions(
+        df.withColumns({f"_v_{name}": expr for name, expr in running.items()}),
+        [*[F.col(g).asc_nulls_first() for g in groups], *order],
+        position="_gpos",
+        running={f"_g_{name}": F.col(f"_v_{name}") for name in running},
+        partitions=partitions,
+    )
+    starts = placed.groupBy(*[F.col(g).alias(f"_sg_{g}") for g in groups]).agg(
+        (F.min("_gpos") - 1).alias("_start"),
+        *[
+            F.min_by(F.col(f"_g_{name}") - F.col(f"_v_{name}"), F.col("_gpos")).alias(f"_start_{name}")
+            for name in running
+        ],
+    )
+    condition = None
+    for g in groups:
+        clause = F.col(g).eqNullSafe(F.col(f"_sg_{g}"))
+        condition = clause if condition is None else condition & clause
+    joined = placed.join(starts, on=condition, how="inner").drop(*[f"_sg_{g}" for g in groups])
+    outputs = {position: F.col("_gpos") - F.col("_start")}
+    for name in running:
+        outputs[name] = F.col(f"_g_{name}") - F.col(f"_start_{name}")
+    joined = joined.withColumns(outputs)
+    helpers = ["_gpos", "_start"] + [f"{p}{n}" for n in running for p in ("_g_", "_v_", "_start_")]
+    return joined.drop(*helpers)

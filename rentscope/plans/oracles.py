@@ -1,0 +1,23 @@
+"""Independent DuckDB statements of what some queries return.
+
+Each oracle is a `.sql` file beside the operator module it checks, named
+after the query. The SQL reads the raw tables registered as views under
+their own names and restates the query's meaning without sharing code with
+the Spark implementation.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+ORACLE_FOLDER = Path(__file__).resolve().parent.parent / "operators" / "sql"
+
+
+def load_oracles(folder: Path = ORACLE_FOLDER) -> dict[str, str]:
+    """Query name to SQL text, for every oracle file in the folder."""
+    if not folder.exists():
+        return {}
+    return {path.stem: path.read_text() for path in sorted(folder.glob("*.sql"))}
+
+
+ORACLE_SQL = load_oracles()

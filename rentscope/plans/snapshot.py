@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +76,9 @@ class Snapshot:
         elif stage == "model":
             self._ensure("enriched")
             stages.star_schema_build(self.layers, self.city, self.country)
+        elif stage == "serving":
+            self._ensure("model")
+            stages.serving_build(self.layers)
         self._stages_done.add(stage)
 
     def table(self, stage: str, name: str) -> DataFrame:
@@ -142,6 +144,12 @@ class Snapshot:
         self._ensure("model")
         return stages.read_model(self.layers)
 
-    @cached_property
-    def run_root(self) -> str:
-        return self.layers.root
+    # Serving layer.
+    @property
+    def serving_listings(self) -> DataFrame:
+        return self.table("serving", "dashboard_listings")
+
+    def upto(self, stage: str) -> Snapshot:
+        """Run every stage up to and including `stage`; returns self."""
+        self._ensure(stage)
+        return self

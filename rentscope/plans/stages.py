@@ -291,3 +291,113 @@ def full_refresh(
     log = spark.createDataFrame(durations, "stage string, seconds double")
     write_csv_report(log, layers.path("reports", "stage_durations.csv"))
     return layers.read("reports", "database_table_counts")
+
+
+class ReconciliationFailed(RuntimeError):
+    """Raised when the serving listings do not match the model's listings."""
+
+
+def serving_build(layers: Layers, generated_at: dt.datetime | None = None) -> DataFrame:
+    """Materialise the serving layer, prove it reconciles, and record lineage."""
+    from rentscope.operators import serving
+
+    generated_at = generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    tables = read_model(layers)
+    served = {"dashboard_listings": layers.write(serving.serving_listings(tables), "serving", "dashboard_listings")}
+    for name, df in serving.serving_monthly_rollups(tables).items():
+        served[name] = layers.write(df, "serving", name)
+    counts = layers.write(model.table_counts(served), "reports", "dashboard_table_counts")
+    write_csv_report(counts, layers.path("reports", "dashboard_table_counts.csv"))
+    checks = serving.serving_reconciliation(tables, served["dashboard_listings"])
+    checks = layers.write(checks, "reports", "dashboard_reconciliation")
+    lineage = layers.write(serving.serving_lineage(tables, served, generated_at), "serving", "dashboard_lineage")
+    failed = checks.where(~F.col("passed")).select("check_name").collect()
+    if failed:
+        raise ReconciliationFailed("serving checks failed: " + ", ".join(r.check_name for r in failed))
+    return lineage
+
+
+def statistics_run(layers: Layers, iterations: int = 2000, seed: int = 42, alpha: float = 0.05) -> DataFrame:
+    """Run the three hypothesis tests, correct them jointly, write every table."""
+    from rentscope.operators import inference
+
+    enriched = layers.read("enriched", "listing_enriched")
+    ratings = layers.write(inference.host_level_ratings(enriched), "reports", "host_level_ratings")
+    samples = layers.write(
+        inference.room_type_samples(enriched)
+        .unionByName(inference.superhost_samples(ratings))
+        .unionByName(inference.review_volume_samples(enriched)),
+        "reports",
+        "hypothesis_samples",
+    )
+    summaries = layers.write(inference.group_summary(samples), "reports", "group_summaries")
+    write_csv_report(summaries, layers.path("reports", "statistics/group_summaries.csv"))
+    write_csv_report(ratings, layers.path("reports", "statistics/host_level_ratings.csv"))
+    tests = inference.hypothesis_tests(samples, iterations=iterations, seed=seed)
+    results = layers.write(inference.statistical_results(tests, alpha), "reports", "statistical_results")
+    write_csv_report(results, layers.path("reports", "statistics/statistical_results.csv"))
+    return results
+
+
+def eda_run(layers: Layers) -> DataFrame:
+    """Write the exploratory tables as CSV reports and return the findings."""
+    from rentscope.operators import exploration, inference
+
+    enriched = layers.read("enriched", "listing_enriched")
+    tables = {
+        "price_overview": exploration.price_overview(enriched),
+        "room_type_summary": exploration.room_type_summary(enriched),
+        "neighbourhood_analysis": exploration.neighbourhood_analysis(enriched),
+        "host_segment_profile": exploration.host_segment_profile(enriched),
+        "host_concentration_curve": exploration.host_concentration_curve(enriched),
+        "spearman_review_price": inference.spearman_review_price(enriched),
+        "findings_summary": exploration.findings_summary(enriched),
+    }
+    for name, df in tables.items():
+        write_csv_report(df, layers.path("reports", f"eda/{name}.csv"))
+    return layers.write(tables["findings_summary"], "reports", "findings_summary")
+
+
+def profiling_run(spark: SparkSession, snapshot_dir: str, layers: Layers) -> DataFrame:
+    """Profile the six raw sources and write the profiling reports."""
+    from rentscope.operators import profiling
+    from rentscope.sources.tables import DATASET_LABELS
+
+    raw = {name: read_source(spark, snapshot_dir, name) for name in DATASET_LABELS}
+    for name, label in DATASET_LABELS.items():
+        write_csv_report(profiling.column_profile(raw[name], label), layers.path("reports", f"profiles/{name}_profile.csv"))
+    write_csv_report(
+        profiling.duplicate_key_counts(
+            {
+                "Detailed Listings": (raw["listing_details"], ["id"]),
+                "Summary Listings": (raw["listing_summaries"], ["id"]),
+                "Detailed Reviews": (raw["review_details"], ["id"]),
+                "Calendar": (raw["calendar_days"], ["listing_id", "date"]),
+                "Summary Reviews": (raw["review_summaries"], ["listing_id", "date"]),
+            }
+        ),
+        layers.path("reports", "duplicate_key_counts.csv"),
+    )
+    write_csv_report(relationship_report(raw), layers.path("reports", "relationship_checks.csv"))
+    overview = layers.write(
+        profiling.dataset_overview({DATASET_LABELS[n]: df for n, df in raw.items()}), "reports", "dataset_overview"
+    )
+    write_csv_report(profiling.duplicate_summary(overview), layers.path("reports", "duplicate_summary.csv"))
+    write_csv_report(overview, layers.path("reports", "dataset_overview.csv"))
+    return overview
+
+
+def relationship_report(raw: dict[str, DataFrame]) -> DataFrame:
+    """Child listing ids missing from each parent listing table."""
+    from rentscope.operators import profiling
+
+    detailed, summary = raw["listing_details"], raw["listing_summaries"]
+    return profiling.relationship_checks(
+        [
+            ("Calendar IDs missing from detailed listings", raw["calendar_days"], "listing_id", detailed, "id"),
+            ("Calendar IDs missing from summary listings", raw["calendar_days"], "listing_id", summary, "id"),
+            ("Review IDs missing from detailed listings", raw["review_details"], "listing_id", detailed, "id"),
+            ("Review IDs missing from summary listings", raw["review_details"], "listing_id", summary, "id"),
+            ("Summary review IDs missing from detailed listings", raw["review_summaries"], "listing_id", detailed, "id"),
+        ]
+    )
