@@ -2,7 +2,7 @@
 
 Per-column statistics use one long (column, value) table per source rather
 than one job per column, so the number of scans does not grow with the
-number of columns. Samples are the three smallest distinct values, found by
+number of columns. Samples are the three smallest distinct values (in each column's own order), found by
 three rounds of per-column minimums over the distinct values; each round
 joins a table with one row per column, so no column's values are ever
 gathered into a single task.
@@ -57,7 +57,12 @@ def duplicate_summary(overview: DataFrame) -> DataFrame:
 
 
 def k_smallest(values: DataFrame, group: str, value: str, k: int = 3) -> DataFrame:
-    """The k smallest distinct values per group, with their 1-based rank."""
+    """The k smallest distinct values per group, with their 1-based rank.
+
+    Each round takes the per-group minimum above the previous round's, so a
+    group's values are never sorted in one task; only the per-group floors
+    (one row per group) are joined back.
+    """
     remaining = values.select(group, value).where(F.col(value).isNotNull()).distinct()
     picked = []
     floor = None
@@ -74,21 +79,36 @@ def k_smallest(values: DataFrame, group: str, value: str, k: int = 3) -> DataFra
 def column_profile(df: DataFrame, dataset: str) -> DataFrame:
     """Per column: type, nulls, distinct values (null counts as one), samples, range."""
     fields = df.schema.fields
+
+    def key(field) -> Column:
+        value = F.col(field.name)
+        integral = field.dataType.typeName() in ("long", "integer", "short", "byte")
+        numeric = isinstance(field.dataType, NumericType)
+        return F.struct(
+            (value.cast("long") if integral else F.lit(None).cast("long")).alias("whole"),
+            (value.cast("double") if numeric and not integral else F.lit(None).cast("double")).alias("real"),
+            value.cast("string").alias("text"),
+        )
+
     long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("_i"), F.col(f.name).cast("string").alias("_v")) for i, f in enumerate(fields)])
-        ).alias("_c")
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), key(f).alias("_v")) for i, f in enumerate(fields)])).alias("_c")
     ).select("_c._i", "_c._v")
     distinct_values = long.groupBy("_i", "_v").agg(F.count(F.lit(1)).alias("_n"))
     per_column = distinct_values.groupBy("_i").agg(
         F.count(F.lit(1)).cast("long").alias("unique_count"),
-        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.coalesce(F.sum(F.when(F.col("_v.text").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_count"),
         F.sum("_n").cast("long").alias("row_count"),
     )
+    present = distinct_values.where(F.col("_v.text").isNotNull())
     samples = (
-        k_smallest(distinct_values, "_i", "_v", 3)
+        k_smallest(present, "_i", "_v", 3)
         .groupBy("_i")
-        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "_v"))), lambda s: s["_v"]), " | ").alias("sample_values"))
+        .agg(
+            F.array_join(
+                F.transform(F.array_sort(F.collect_list(F.struct("rank", F.col("_v.text").alias("t")))), lambda s: s["t"]),
+                " | ",
+            ).alias("sample_values")
+        )
     )
     spark = df.sparkSession
     numeric = [f for f in fields if isinstance(f.dataType, NumericType)]
