@@ -161,10 +161,7 @@ def mann_whitney(samples: DataFrame, hypotheses: dict[str, tuple[str, str]] = HY
         effect.alias("rank_biserial_effect_size"),
     )
     result = result.withColumn(
-        "p_value", F.coalesce(F.col("_p_flat"), normal_two_sided_p(F.greatest(F.col("z_statistic"), F.lit(0.0))))
-    )
-    result = result.withColumn(
-        "p_value", F.when(F.col("z_statistic") < 0, F.lit(1.0)).otherwise(F.col("p_value"))
+        "p_value", F.coalesce(F.col("_p_flat"), F.when(F.col("z_statistic").isNotNull(), normal_two_sided_p(F.col("z_statistic"))))
     )
     return result.select(
         "hypothesis",
@@ -293,7 +290,7 @@ def spearman(df: DataFrame, x: str, y: str, variables: str) -> DataFrame:
     ranked = pairs.join(mid_ranks(pairs, "_x", "_rx"), on="_x").join(mid_ranks(pairs, "_y", "_ry"), on="_y")
     stats = ranked.agg(
         F.count(F.lit(1)).cast("long").alias("observations"),
-        F.corr("_rx", "_ry").alias("_rho"),
+        F.try_divide(F.covar_pop("_rx", "_ry"), F.stddev_pop("_rx") * F.stddev_pop("_ry")).alias("_rho"),
         F.stddev_pop("_x").alias("_sx"),
         F.stddev_pop("_y").alias("_sy"),
     )
