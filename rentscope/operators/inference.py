@@ -132,7 +132,7 @@ def mann_whitney(samples: DataFrame, hypotheses: dict[str, tuple[str, str]] = HY
         F.count_if(F.col("group") == F.col("second_group")).cast("double").alias("b"),
     )
     ranked = positions_within(
-        counts, ["hypothesis"], [F.col("value").asc()], position="_value_rank", running={"_b_upto": F.col("b")}
+        counts, ["hypothesis"], [("value", True)], position="_value_rank", running={"_b_upto": F.col("b")}
     )
     t = F.col("a") + F.col("b")
     stats = ranked.groupBy("hypothesis").agg(
@@ -200,7 +200,7 @@ def bootstrap_median_difference(
     indexed = positions_within(
         labelled.select("hypothesis", "group", "unit_id", "value"),
         ["hypothesis", "group"],
-        [F.col("value").asc(), F.col("unit_id").asc()],
+        [("value", True), ("unit_id", True)],
         position="_slot",
     ).withColumn("_slot", F.col("_slot") - 1)
     sizes = indexed.groupBy("hypothesis", "group").agg(F.count(F.lit(1)).cast("long").alias("_n"))
@@ -277,7 +277,7 @@ def mid_ranks(values: DataFrame, column: str, rank: str) -> DataFrame:
     """Distinct values of a column with their mid-rank (ties share the mean rank)."""
     counts = values.groupBy(column).agg(F.count(F.lit(1)).cast("long").alias("_t"))
     cumulative = positions_within(
-        counts.withColumn("_all", F.lit(1)), ["_all"], [F.col(column).asc()], position="_p", running={"_cum": F.col("_t")}
+        counts.withColumn("_all", F.lit(1)), ["_all"], [(column, True)], position="_p", running={"_cum": F.col("_t")}
     )
     return cumulative.select(column, (F.col("_cum") - (F.col("_t") - 1) / 2.0).alias(rank))
 

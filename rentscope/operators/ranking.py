@@ -1,19 +1,28 @@
 """Global positions and running totals without a single-partition window.
 
 `Window.orderBy(...)` with no partition moves every row into one task. Here
-rows are range-partitioned on the full sort key (Spark samples the key to
-balance the ranges), numbered and summed inside each range, and shifted by
-the totals of all earlier ranges. The offsets table has one row per range,
-so broadcasting it is bounded by the partition count, not by the data.
+the sort key is cut into ranges by boundaries sampled once from the data and
+frozen into the plan as literals, so every row's range is a pure function
+of its key and stays the same when a task is retried. Rows are numbered and
+summed inside their range, then shifted by the totals of all earlier
+ranges; that offsets table has one row per range, so broadcasting it is
+bounded by the range count, not by the data.
 
 The order must be total (end it with a unique column) for the positions to
-be reproducible when a task is re-run.
+be reproducible. Orders are (column, ascending) pairs; a descending column
+must be numeric. Nulls sort first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
+
+Order = list[tuple[str, bool]]
+
+# Sampled keys per range when choosing boundaries.
+_SAMPLES_PER_RANGE = 64
 
 
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
@@ -22,9 +31,44 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _sort_key(df: DataFrame, order: Order) -> Column:
+    """A struct that compares like the requested order, nulls first."""
+    fields = []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for i, (name, ascending) in enumerate(order):
+        value = F.col(name)
+        if not ascending:
+            if not isinstance(types[name], NumericType):
+                raise ValueError(f"descending order needs a numeric column: {name}")
+            value = -value
+        fields.append(F.col(name).isNotNull().alias(f"p{i}"))
+        fields.append(value.alias(f"v{i}"))
+    return F.struct(*fields)
+
+
+def _range_of(df: DataFrame, key: Column, ranges: int) -> Column:
+    """Range index of each row, from boundaries sampled once and frozen."""
+    keyed = df.select(key.alias("_key"))
+    rows = keyed.count()
+    if rows == 0 or ranges <= 1:
+        return F.lit(0)
+    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / rows)
+    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=17).collect()
+    points = sorted(tuple(r["_key"]) for r in sample)
+    if not points:
+        return F.lit(0)
+    cuts = sorted({points[(len(points) * i) // ranges] for i in range(1, ranges)})
+    key_type: StructType = keyed.schema["_key"].dataType
+    index = F.lit(0)
+    for cut in cuts:
+        literal = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(cut, key_type.fields)])
+        index = index + F.when(key >= literal, F.lit(1)).otherwise(F.lit(0))
+    return index
+
+
 def ordered_positions(
     df: DataFrame,
-    order: list[Column],
+    order: Order,
     position: str = "position",
     running: dict[str, Column] | None = None,
     partitions: int | None = None,
@@ -35,17 +79,18 @@ def ordered_positions(
     the sum of the expression over all rows up to and including this one.
     """
     running = running or {}
-    count = _partition_count(df, partitions)
-    ranged = df.repartitionByRange(count, *order).withColumn("_range", F.spark_partition_id())
-    within = Window.partitionBy("_range").orderBy(*order)
+    key = _sort_key(df, order)
+    ranged = df.withColumn("_key", key)
+    ranged = ranged.withColumn("_range", _range_of(ranged, F.col("_key"), _partition_count(df, partitions)))
+    within = Window.partitionBy("_range").orderBy("_key")
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.row_number().over(within).cast("long"))
     for name, expr in running.items():
         local = local.withColumn(f"_local_{name}", F.sum(expr).over(upto))
 
-    totals = local.groupBy("_range").agg(
-        F.max("_local").alias("_size"),
-        *[F.max_by(F.col(f"_local_{name}"), F.col("_local")).alias(f"_total_{name}") for name in running],
+    totals = ranged.groupBy("_range").agg(
+        F.count(F.lit(1)).alias("_size"),
+        *[F.sum(expr).alias(f"_total_{name}") for name, expr in running.items()],
     )
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -61,7 +106,7 @@ def ordered_positions(
     for name in running:
         outputs[name] = F.col(f"_local_{name}") + F.col(f"_offset_{name}")
     placed = placed.withColumns(outputs)
-    helpers = ["_range", "_local", "_offset"] + [
+    helpers = ["_key", "_range", "_local", "_offset"] + [
         f"{prefix}{name}" for name in running for prefix in ("_local_", "_offset_")
     ]
     return placed.drop(*helpers)
@@ -69,14 +114,14 @@ def ordered_positions(
 
 def dense_keys(df: DataFrame, order_column: str, key: str) -> DataFrame:
     """Number the rows 1..n in ascending order of a unique column, as bigint."""
-    keyed = ordered_positions(df, [F.col(order_column).asc()], position=key)
-    return keyed.select(key, *[c for c in df.columns])
+    keyed = ordered_positions(df, [(order_column, True)], position=key)
+    return keyed.select(key, *df.columns)
 
 
 def positions_within(
     df: DataFrame,
     groups: list[str],
-    order: list[Column],
+    order: Order,
     position: str = "position",
     running: dict[str, Column] | None = None,
     partitions: int | None = None,
@@ -84,12 +129,13 @@ def positions_within(
     """Like `ordered_positions`, but numbered and summed afresh in each group.
 
     Rows are ordered globally by (groups, order); each group's start offset
-    is then read from its first row, so no group has to fit into one task.
+    is the smallest global position in it, read from a per-group aggregate.
     """
     running = running or {}
+    values = {f"_v_{name}": expr for name, expr in running.items()}
     placed = ordered_positions(
-        df.withColumns({f"_v_{name}": expr for name, expr in running.items()}),
-        [*[F.col(g).asc_nulls_first() for g in groups], *order],
+        df.withColumns(values),
+        [*[(g, True) for g in groups], *order],
         position="_gpos",
         running={f"_g_{name}": F.col(f"_v_{name}") for name in running},
         partitions=partitions,

@@ -9,7 +9,7 @@ def test_positions_and_running_sums_match_brute_force(spark):
     rng = random.Random(7)
     rows = [(i, rng.randint(1, 5), rng.choice(["a", "b", "c"])) for i in range(300)]
     df = spark.createDataFrame(rows, "id bigint, n bigint, g string").repartition(7)
-    got = ordered_positions(df, [F.desc("n"), F.asc("id")], position="rank", running={"cum": F.col("n")}, partitions=5)
+    got = ordered_positions(df, [("n", False), ("id", True)], position="rank", running={"cum": F.col("n")}, partitions=5)
     got = sorted((r.id, r.rank, r.cum) for r in got.collect())
     expected_order = sorted(rows, key=lambda r: (-r[1], r[0]))
     total, expected = 0, []
@@ -22,7 +22,7 @@ def test_positions_and_running_sums_match_brute_force(spark):
 def test_positions_within_groups(spark):
     rows = [(i, i % 4, "x" if i % 3 else None) for i in range(50)]
     df = spark.createDataFrame(rows, "id bigint, n bigint, g string")
-    got = positions_within(df, ["g"], [F.asc("id")], position="p", running={"s": F.col("n")}, partitions=3).collect()
+    got = positions_within(df, ["g"], [("id", True)], position="p", running={"s": F.col("n")}, partitions=3).collect()
     by_group = {}
     for g in (None, "x"):
         members = sorted(r for r in rows if r[2] == g)
