@@ -15,9 +15,14 @@ from pyspark.sql.types import DataType, NumericType, StringType
 TRUE_TOKENS = ["t", "true", "1", "yes", "y"]
 FALSE_TOKENS = ["f", "false", "0", "no", "n"]
 
-# Outer Unicode whitespace: spaces, tabs, newlines, no-break spaces and the
-# other White_Space code points. Java's \s only covers ASCII without (?U).
-_OUTER_SPACE = r"(?U)\A\s+|\s+\z"
+# Outer whitespace stripped from text: the 29 code points Python's
+# str.isspace() accepts (ASCII controls 9-13 and 28-31, space, next line,
+# no-break space, the Unicode space separators, line and paragraph separators).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _SIGNED_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+(\.0*)?$"
@@ -29,8 +34,12 @@ def _as_text(col: Column) -> Column:
 
 
 def strip_text(col: Column) -> Column:
-    """Strip outer Unicode whitespace; an empty result becomes null."""
-    stripped = F.regexp_replace(_as_text(col), _OUTER_SPACE, "")
+    """Strip outer Unicode whitespace; an empty result becomes null.
+
+    `btrim` with an explicit character set is a linear scan from both ends,
+    unlike a regular expression anchored at the end of long comments.
+    """
+    stripped = F.btrim(_as_text(col), F.lit(WHITESPACE))
     return F.when(stripped != "", stripped)
 
 

@@ -1 +1 @@
-"""operators"""
+"""DataFrame-to-DataFrame jobs, one module per family of results."""

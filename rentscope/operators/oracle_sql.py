@@ -8,9 +8,9 @@ star schema in plain SQL, written separately from the Spark operators.
 
 from __future__ import annotations
 
-# Outer Unicode whitespace for RE2: ASCII space characters, NEL and every
+# Outer whitespace for RE2: ASCII controls 9-13 and 28-31, NEL and every
 # Unicode separator (which includes the no-break spaces).
-_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
 
 
 def _strip(expr: str) -> str:

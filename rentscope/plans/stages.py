@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rentscope.operators import analyses, cleaning, enrichment, model, validation
 from rentscope.sources.layers import Layers
 from rentscope.sources.reports import write_csv_report
-from rentscope.sources.tables import SOURCES, read_source
+from rentscope.sources.tables import SOURCES, read_source, spread
 
 VALIDATED_DATASETS = ["listing_master", "calendar", "reviews_detailed", "neighbourhoods"]
 
@@ -62,13 +62,13 @@ def cleaning_run(spark: SparkSession, snapshot_dir: str, layers: Layers) -> dict
         "listing_master",
     )
     outputs["calendar"] = layers.write(
-        cleaning.clean_calendar(read_source(spark, snapshot_dir, "calendar_days")), "processed", "calendar"
+        cleaning.clean_calendar(spread(read_source(spark, snapshot_dir, "calendar_days"))), "processed", "calendar"
     )
     outputs["reviews_detailed"] = layers.write(
-        cleaning.clean_reviews(read_source(spark, snapshot_dir, "review_details")), "processed", "reviews_detailed"
+        cleaning.clean_reviews(spread(read_source(spark, snapshot_dir, "review_details"))), "processed", "reviews_detailed"
     )
     outputs["reviews_summary"] = layers.write(
-        cleaning.clean_reviews(read_source(spark, snapshot_dir, "review_summaries")), "processed", "reviews_summary"
+        cleaning.clean_reviews(spread(read_source(spark, snapshot_dir, "review_summaries"))), "processed", "reviews_summary"
     )
     outputs["neighbourhoods"] = layers.write(
         cleaning.clean_neighbourhoods(read_source(spark, snapshot_dir, "neighbourhood_list")),
