@@ -421,6 +421,147 @@ SELECT 'reviews_detailed', errors, count(*) FROM rev_tagged WHERE errors <> '' G
 ORDER BY dataset, validation_errors
 """
 
+
+_MONTHS = """
+  CAST(year(date) AS INTEGER) AS year_number, CAST(month(date) AS INTEGER) AS month_number,
+  strftime(date, '%B') AS month_name"""
+
+MONTHLY_AVAILABILITY = _CHAIN + f"""
+, nights AS (SELECT * FROM valid_calendar WHERE listing_id IN (SELECT id FROM enriched))
+SELECT {_MONTHS}, CAST(count(*) AS BIGINT) AS calendar_observations,
+  CAST(count(*) FILTER (WHERE available) AS BIGINT) AS available_days,
+  CAST(count(*) FILTER (WHERE NOT available) AS BIGINT) AS unavailable_days,
+  {_r("100.0 * count(*) FILTER (WHERE available) / nullif(count(available), 0)")} AS availability_rate_percentage,
+  {_r("100.0 * count(*) FILTER (WHERE NOT available) / nullif(count(available), 0)")} AS occupancy_proxy_percentage
+FROM nights GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""
+
+MONTHLY_REVIEW_ACTIVITY = _CHAIN + f"""
+, kept AS (SELECT * FROM valid_reviews WHERE listing_id IN (SELECT id FROM enriched))
+SELECT {_MONTHS}, CAST(count(*) AS BIGINT) AS review_count,
+  CAST(count(DISTINCT listing_id) AS BIGINT) AS listings_reviewed,
+  CAST(count(DISTINCT reviewer_id) AS BIGINT) AS unique_reviewers,
+  {_r("avg(review_length)")} AS average_review_length
+FROM kept GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""
+
+DIM_DATE = _CHAIN + """
+, days AS (
+  SELECT date AS d FROM valid_calendar UNION SELECT date FROM valid_reviews
+  UNION SELECT analysis_snapshot_date FROM enriched)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
+  CAST(day(d) AS INTEGER) AS day_number, CAST(month(d) AS INTEGER) AS month_number,
+  strftime(d, '%B') AS month_name, CAST(quarter(d) AS INTEGER) AS quarter_number,
+  CAST(year(d) AS INTEGER) AS year_number, strftime(d, '%A') AS day_name, isodow(d) >= 6 AS is_weekend
+FROM days WHERE d IS NOT NULL
+"""
+
+DIM_HOST = _CHAIN + """
+SELECT CAST(row_number() OVER (ORDER BY host_id) AS BIGINT) AS host_key, host_id, max(host_name) AS host_name,
+  min(host_since) AS host_since, max(host_is_superhost) AS host_is_superhost,
+  max(host_response_rate) AS host_response_rate, max(host_acceptance_rate) AS host_acceptance_rate,
+  max(host_portfolio_size) AS host_portfolio_size, max(host_segment) AS host_segment
+FROM enriched WHERE host_id IS NOT NULL GROUP BY host_id
+"""
+
+DIM_NEIGHBOURHOOD = _CHAIN + """
+SELECT CAST(neighbourhood_key AS BIGINT) AS neighbourhood_key, neighbourhood_name,
+  'Singapore' AS city, 'Singapore' AS country
+FROM dim_neighbourhood
+"""
+
+DIM_LISTING = _CHAIN + """
+SELECT CAST(row_number() OVER (ORDER BY e.id) AS BIGINT) AS listing_key, e.id AS listing_id,
+  CAST(h.host_key AS BIGINT) AS host_key, CAST(n.neighbourhood_key AS BIGINT) AS neighbourhood_key,
+  e.name AS listing_name, e.property_type, e.room_type, e.accommodates, e.bedrooms, e.beds,
+  e.latitude, e.longitude, e.record_source, e.has_detailed_record
+FROM enriched e
+LEFT JOIN dim_host h ON h.host_id = e.host_id
+LEFT JOIN dim_neighbourhood n ON n.neighbourhood_name = e.neighbourhood_cleansed
+"""
+
+FACT_REVIEWS = _CHAIN + """
+, keys AS (SELECT id, row_number() OVER (ORDER BY id) AS listing_key FROM enriched)
+SELECT r.id AS review_id, CAST(k.listing_key AS BIGINT) AS listing_key,
+  CAST(strftime(r.date, '%Y%m%d') AS INTEGER) AS date_key, r.reviewer_id, r.review_length
+FROM valid_reviews r JOIN keys k ON k.id = r.listing_id
+"""
+
+HOST_LEVEL_RATINGS = _CHAIN + """
+SELECT host_id, host_is_superhost, avg(review_scores_rating) AS average_host_rating,
+  CAST(count(*) AS BIGINT) AS rated_listing_count
+FROM enriched
+WHERE host_id IS NOT NULL AND host_is_superhost IS NOT NULL AND review_scores_rating IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PRICE_OVERVIEW = _CHAIN + f"""
+SELECT CAST(count(DISTINCT id) AS BIGINT) AS total_listings, CAST(count(DISTINCT host_id) AS BIGINT) AS total_hosts,
+  CAST(count(DISTINCT neighbourhood_cleansed) AS BIGINT) AS total_neighbourhoods,
+  CAST(count(price) AS BIGINT) AS listings_with_price,
+  CAST(count(*) FILTER (WHERE price IS NULL) AS BIGINT) AS missing_price_count,
+  {_r('median(price)')} AS median_price, {_r('avg(price)')} AS average_price,
+  {_r('quantile_cont(price, 0.25)')} AS price_25th_percentile,
+  {_r('quantile_cont(price, 0.75)')} AS price_75th_percentile,
+  {_r('quantile_cont(price, 0.95)')} AS price_95th_percentile,
+  {_r('max(price)')} AS maximum_price,
+  CAST(count(*) FILTER (WHERE detailed_review_count > 0) AS BIGINT) AS listings_with_reviews
+FROM enriched
+"""
+
+ROOM_TYPE_SUMMARY = _CHAIN + f"""
+SELECT room_type, CAST(count(DISTINCT id) AS BIGINT) AS listing_count, CAST(count(price) AS BIGINT) AS listings_with_price,
+  {_r('median(price)')} AS median_price, {_r('avg(price)')} AS average_price,
+  {_r('avg(review_scores_rating)')} AS average_rating,
+  {_r('100.0 * count(DISTINCT id) / (SELECT count(DISTINCT id) FROM enriched)')} AS listing_share_percentage,
+  {_r('100 * avg(estimated_occupancy_proxy)')} AS average_occupancy_proxy_percentage,
+  avg(estimated_occupancy_proxy) AS average_occupancy_proxy
+FROM enriched GROUP BY room_type
+"""
+
+NEIGHBOURHOOD_ANALYSIS = _CHAIN + f"""
+SELECT neighbourhood_cleansed, CAST(count(DISTINCT id) AS BIGINT) AS listing_count,
+  CAST(count(price) AS BIGINT) AS listings_with_price, CAST(count(DISTINCT host_id) AS BIGINT) AS unique_host_count,
+  {_r('median(price)')} AS median_price, {_r('avg(price)')} AS average_price,
+  {_r('avg(review_scores_rating)')} AS average_rating,
+  {_r('100 * avg(estimated_occupancy_proxy)')} AS average_occupancy_proxy_percentage,
+  avg(estimated_occupancy_proxy) AS average_occupancy_proxy
+FROM enriched GROUP BY neighbourhood_cleansed HAVING count(DISTINCT id) >= 10
+"""
+
+HOST_SEGMENT_PROFILE = _CHAIN + """
+SELECT host_segment, CAST(count(DISTINCT id) AS BIGINT) AS listing_count,
+  CAST(count(DISTINCT host_id) AS BIGINT) AS unique_host_count, median(price) AS median_price,
+  avg(review_scores_rating) AS average_rating, avg(estimated_occupancy_proxy) AS average_occupancy_proxy,
+  100.0 * count(DISTINCT id) / (SELECT count(DISTINCT id) FROM enriched) AS listing_share_percentage,
+  100 * avg(estimated_occupancy_proxy) AS average_occupancy_proxy_percentage
+FROM enriched GROUP BY host_segment
+"""
+
+HOST_CONCENTRATION_CURVE = _CHAIN + """
+, per AS (SELECT host_id, CAST(count(DISTINCT id) AS BIGINT) AS listing_count FROM enriched
+          WHERE host_id IS NOT NULL GROUP BY host_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY listing_count DESC, host_id) AS host_rank FROM per)
+SELECT host_id, listing_count, CAST(host_rank AS BIGINT) AS host_rank,
+  CAST(sum(listing_count) OVER (ORDER BY host_rank) AS BIGINT) AS cumulative_listing_count,
+  100.0 * sum(listing_count) OVER (ORDER BY host_rank) / (SELECT sum(listing_count) FROM per)
+    AS cumulative_listing_share_percentage,
+  100.0 * host_rank / (SELECT count(*) FROM per) AS cumulative_host_share_percentage
+FROM ranked
+"""
+
+VALIDATE_CALENDAR = _CHAIN + """
+SELECT listing_id, date, available, minimum_nights, maximum_nights,
+  CASE WHEN errors = '' THEN 'valid' ELSE 'invalid' END AS validation_status, nullif(errors, '') AS validation_errors
+FROM cal_tagged
+"""
+
+VALIDATE_REVIEWS = _CHAIN + """
+SELECT listing_id, id, date, reviewer_id, reviewer_name, comments, review_length,
+  CASE WHEN errors = '' THEN 'valid' ELSE 'invalid' END AS validation_status, nullif(errors, '') AS validation_errors
+FROM rev_tagged
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -447,4 +588,19 @@ ORACLES = {
     "summary_only_listings": SUMMARY_ONLY_LISTINGS,
     "same_day_reviews": SAME_DAY_REVIEWS,
     "quarantine_reasons": QUARANTINE_REASONS,
+    "monthly_availability": MONTHLY_AVAILABILITY,
+    "monthly_review_activity": MONTHLY_REVIEW_ACTIVITY,
+    "dim_date": DIM_DATE,
+    "dim_host": DIM_HOST,
+    "dim_neighbourhood": DIM_NEIGHBOURHOOD,
+    "dim_listing": DIM_LISTING,
+    "fact_reviews": FACT_REVIEWS,
+    "host_level_ratings": HOST_LEVEL_RATINGS,
+    "price_overview": PRICE_OVERVIEW,
+    "room_type_summary": ROOM_TYPE_SUMMARY,
+    "neighbourhood_analysis": NEIGHBOURHOOD_ANALYSIS,
+    "host_segment_profile": HOST_SEGMENT_PROFILE,
+    "host_concentration_curve": HOST_CONCENTRATION_CURVE,
+    "validate_calendar": VALIDATE_CALENDAR,
+    "validate_reviews": VALIDATE_REVIEWS,
 }

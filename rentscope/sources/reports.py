@@ -4,6 +4,9 @@ A report is read with the result's declared schema, so numbers, booleans,
 dates and nulls come back as they were written. A report that was never
 written reads as an empty table with that schema rather than failing, which
 lets optional inputs of a later stage be absent.
+
+An empty field means null, as most CSV readers expect; results never hold
+empty strings, since cleaning turns blank text into null.
 """
 
 from __future__ import annotations
@@ -19,7 +22,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
@@ -49,14 +51,33 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
+# Text tokens that scraped CSV exports use for a missing value; an exact
+# match becomes null, as common CSV readers treat them.
+NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
 def read_csv_source(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
     """Read a raw headed CSV export (optionally gzipped) with a declared schema.
 
-    Quoted fields may hold commas, doubled quotes and newlines. Gzipped or
+    Quoted fields may hold commas, doubled quotes and newlines. Text columns
+    are read as text and the missing-value tokens become null. Gzipped or
     multi-line files cannot be split, so parallelism comes from the number
-    of files; callers repartition once after reading.
+    of files; callers spread the rows once after reading.
     """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
     options = dict(CSV_OPTIONS)
     options["multiLine"] = "true" if multiline else "false"
-    options.pop("emptyValue")
-    return spark.read.schema(schema).options(**options).csv(path)
+    options.pop("nullValue")
+    raw = spark.read.schema(schema).options(**options).csv(path)
+    projected = [
+        F.when(~F.col(f.name).isin(NULL_TOKENS), F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*projected)
