@@ -190,7 +190,7 @@ facts AS (
   SELECT e.id AS listing_id, h.host_key, n.neighbourhood_key, n.neighbourhood_name, e.room_type,
     e.record_source, e.has_detailed_record, e.price, e.review_scores_rating, e.estimated_occupancy_proxy,
     e.minimum_nights, e.detailed_review_count, h.host_id, h.host_name, h.host_segment AS dim_segment,
-    h.host_is_superhost AS dim_superhost
+    h.host_is_superhost AS dim_superhost, e.latitude, e.longitude
   FROM enriched e
   LEFT JOIN dim_host h ON h.host_id = e.host_id
   LEFT JOIN dim_neighbourhood n ON n.neighbourhood_name = e.neighbourhood_cleansed
@@ -562,6 +562,142 @@ SELECT listing_id, id, date, reviewer_id, reviewer_name, comments, review_length
 FROM rev_tagged
 """
 
+
+_VIEW = _CHAIN + """
+, mv AS (
+  SELECT listing_id, coalesce(room_type, 'Unknown') AS room_type,
+    coalesce(neighbourhood_name, 'Unknown') AS neighbourhood_name, coalesce(dim_segment, 'Unknown') AS host_segment,
+    CASE WHEN dim_superhost THEN 'Superhost' WHEN NOT dim_superhost THEN 'Non-Superhost' ELSE 'Unknown' END
+      AS superhost_status,
+    host_id, host_name, record_source, price, review_scores_rating, estimated_occupancy_proxy, detailed_review_count,
+    dim_superhost AS host_is_superhost, latitude, longitude
+  FROM facts),
+f AS (SELECT * FROM mv WHERE room_type IN ('Entire home/apt', 'Private room')
+      AND (price BETWEEN 50 AND 300 OR price IS NULL))"""
+
+FILTERED_KPIS = _VIEW + """
+SELECT CAST(count(DISTINCT listing_id) AS BIGINT) AS listing_count, CAST(count(DISTINCT host_id) AS BIGINT) AS host_count,
+  median(price) AS median_price, avg(review_scores_rating) AS average_rating,
+  100 * avg(estimated_occupancy_proxy) AS average_occupancy_proxy_percentage
+FROM f
+"""
+
+FILTERED_ROOM_PRICES = _VIEW + """
+SELECT room_type, CAST(count(DISTINCT listing_id) AS BIGINT) AS listing_count, median(price) AS median_price
+FROM f GROUP BY room_type
+"""
+
+FILTERED_NEIGHBOURHOODS = _VIEW + f"""
+SELECT neighbourhood_name, CAST(count(DISTINCT listing_id) AS BIGINT) AS listing_count,
+  CAST(count(DISTINCT host_id) AS BIGINT) AS unique_hosts, {_MEASURES}
+FROM f GROUP BY neighbourhood_name
+"""
+
+FILTERED_HOST_SEGMENTS = _VIEW + """
+SELECT host_segment, CAST(count(DISTINCT listing_id) AS BIGINT) AS listing_count,
+  CAST(count(DISTINCT host_id) AS BIGINT) AS host_count, median(price) AS median_price
+FROM f GROUP BY host_segment
+"""
+
+FILTERED_SUPERHOSTS = _VIEW + """
+SELECT superhost_status, CAST(count(DISTINCT listing_id) AS BIGINT) AS listing_count,
+  median(price) AS median_price, avg(review_scores_rating) AS average_rating
+FROM f GROUP BY superhost_status
+"""
+
+FILTERED_TOP_PRICE_AREAS = _VIEW + """
+, a AS (SELECT neighbourhood_name, CAST(count(DISTINCT listing_id) AS BIGINT) AS listing_count,
+        median(price) AS median_price FROM f GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY median_price DESC, neighbourhood_name) AS INTEGER) AS rank,
+  neighbourhood_name, listing_count, median_price
+FROM a WHERE listing_count >= 10 AND median_price IS NOT NULL
+ORDER BY rank LIMIT 10
+"""
+
+FILTERED_TOP_HOSTS = _VIEW + f"""
+, h AS (SELECT host_id, max(host_name) AS host_name, max(host_segment) AS host_segment,
+          max(superhost_status) AS superhost_status, CAST(count(DISTINCT listing_id) AS BIGINT) AS listing_count,
+          {_r('median(price)')} AS median_price, {_r('avg(review_scores_rating)')} AS average_rating,
+          {_r('100 * avg(estimated_occupancy_proxy)')} AS average_occupancy_proxy_percentage
+        FROM f WHERE host_id IS NOT NULL GROUP BY host_id)
+SELECT CAST(row_number() OVER (ORDER BY listing_count DESC, host_id) AS INTEGER) AS rank, *
+FROM h ORDER BY rank LIMIT 20
+"""
+
+SOURCE_SHARE = _VIEW + f"""
+SELECT record_source, CAST(count(*) AS BIGINT) AS listing_count,
+  {_r('100.0 * count(*) / sum(count(*)) OVER ()')} AS listing_share_percentage
+FROM mv GROUP BY record_source
+"""
+
+KEY_FIELD_MISSINGNESS = _VIEW + f"""
+SELECT * FROM (
+  SELECT 'price' AS "column", CAST(count(*) FILTER (WHERE price IS NULL) AS BIGINT) AS missing_count,
+    coalesce({_r('100.0 * count(*) FILTER (WHERE price IS NULL) / nullif(count(*), 0)')}, 0) AS missing_percentage FROM mv
+  UNION ALL SELECT 'review_scores_rating', count(*) FILTER (WHERE review_scores_rating IS NULL),
+    {_r('100.0 * count(*) FILTER (WHERE review_scores_rating IS NULL) / count(*)')} FROM mv
+  UNION ALL SELECT 'host_id', count(*) FILTER (WHERE host_id IS NULL),
+    {_r('100.0 * count(*) FILTER (WHERE host_id IS NULL) / count(*)')} FROM mv
+  UNION ALL SELECT 'host_is_superhost', count(*) FILTER (WHERE host_is_superhost IS NULL),
+    {_r('100.0 * count(*) FILTER (WHERE host_is_superhost IS NULL) / count(*)')} FROM mv
+  UNION ALL SELECT 'estimated_occupancy_proxy', count(*) FILTER (WHERE estimated_occupancy_proxy IS NULL),
+    {_r('100.0 * count(*) FILTER (WHERE estimated_occupancy_proxy IS NULL) / count(*)')} FROM mv
+  UNION ALL SELECT 'detailed_review_count', count(*) FILTER (WHERE detailed_review_count IS NULL),
+    {_r('100.0 * count(*) FILTER (WHERE detailed_review_count IS NULL) / count(*)')} FROM mv
+  UNION ALL SELECT 'latitude', count(*) FILTER (WHERE latitude IS NULL),
+    {_r('100.0 * count(*) FILTER (WHERE latitude IS NULL) / count(*)')} FROM mv
+  UNION ALL SELECT 'longitude', count(*) FILTER (WHERE longitude IS NULL),
+    {_r('100.0 * count(*) FILTER (WHERE longitude IS NULL) / count(*)')} FROM mv)
+"""
+
+PERCENTILE_TRIM = _CHAIN + """
+SELECT id, room_type, price FROM enriched
+WHERE price IS NOT NULL AND price <= (SELECT quantile_cont(price, 0.99) FROM enriched)
+"""
+
+BOX_STATISTICS = _CHAIN + """
+, q AS (SELECT room_type, count(*) AS n, quantile_cont(price, 0.25) AS q1, median(price) AS med,
+          quantile_cont(price, 0.75) AS q3
+        FROM enriched WHERE room_type IS NOT NULL AND price IS NOT NULL GROUP BY room_type)
+SELECT q.room_type, CAST(q.n AS BIGINT) AS observations, q.q1, q.med AS median, q.q3,
+  min(e.price) FILTER (WHERE e.price >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+  max(e.price) FILTER (WHERE e.price <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+  CAST(count(*) FILTER (WHERE e.price < q.q1 - 1.5 * (q.q3 - q.q1) OR e.price > q.q3 + 1.5 * (q.q3 - q.q1)) AS BIGINT)
+    AS outlier_count
+FROM q JOIN enriched e ON e.room_type = q.room_type AND e.price IS NOT NULL
+GROUP BY q.room_type, q.n, q.q1, q.med, q.q3
+"""
+
+NEIGHBOURHOOD_SUMMARY = _CHAIN + """
+SELECT neighbourhood_cleansed, CAST(count(DISTINCT id) AS BIGINT) AS listing_count,
+  CAST(count(DISTINCT host_id) AS BIGINT) AS unique_host_count, round(median(price), 4) AS median_price,
+  round(avg(price), 4) AS average_price, round(avg(review_scores_rating), 4) AS average_review_rating,
+  round(avg(estimated_occupancy_proxy), 4) AS average_occupancy_proxy,
+  round(CAST(median(minimum_nights) AS DOUBLE), 4) AS median_minimum_nights,
+  round(100 * avg(CASE WHEN room_type IS NULL THEN NULL WHEN room_type = 'Entire home/apt' THEN 1.0 ELSE 0.0 END), 2)
+    AS entire_home_share_percentage,
+  round(100 * avg(CASE WHEN has_detailed_record THEN 1.0 ELSE 0.0 END), 2) AS detailed_record_share_percentage
+FROM enriched GROUP BY neighbourhood_cleansed
+"""
+
+GROUP_SUMMARY = _CHAIN + """
+, ratings AS (SELECT host_id, host_is_superhost, avg(review_scores_rating) AS r FROM enriched
+    WHERE host_id IS NOT NULL AND host_is_superhost IS NOT NULL AND review_scores_rating IS NOT NULL GROUP BY 1, 2),
+samples AS (
+  SELECT 'H1' AS hypothesis, room_type AS "group", price AS v FROM enriched
+    WHERE price IS NOT NULL AND room_type IN ('Entire home/apt', 'Private room')
+  UNION ALL
+  SELECT 'H2', CASE WHEN host_is_superhost THEN 'Superhost' ELSE 'Non-Superhost' END, round(r, 10) FROM ratings
+  UNION ALL
+  SELECT 'H3', CASE WHEN number_of_reviews > 10 THEN 'More than 10 reviews' ELSE '10 or fewer reviews' END, price
+    FROM enriched WHERE price IS NOT NULL AND number_of_reviews IS NOT NULL)
+SELECT hypothesis, "group", CAST(count(v) AS BIGINT) AS observations, round(avg(v), 4) AS mean,
+  round(median(v), 4) AS median, round(CASE WHEN count(v) >= 2 THEN stddev_samp(v) END, 4) AS standard_deviation,
+  round(quantile_cont(v, 0.25), 4) AS first_quartile, round(quantile_cont(v, 0.75), 4) AS third_quartile,
+  round(CASE WHEN count(v) >= 3 AND stddev_pop(v) > 0 THEN skewness(v) END, 4) AS skewness
+FROM samples GROUP BY 1, 2
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -603,4 +739,17 @@ ORACLES = {
     "host_concentration_curve": HOST_CONCENTRATION_CURVE,
     "validate_calendar": VALIDATE_CALENDAR,
     "validate_reviews": VALIDATE_REVIEWS,
+    "filtered_kpis": FILTERED_KPIS,
+    "filtered_room_prices": FILTERED_ROOM_PRICES,
+    "filtered_neighbourhoods": FILTERED_NEIGHBOURHOODS,
+    "filtered_host_segments": FILTERED_HOST_SEGMENTS,
+    "filtered_superhosts": FILTERED_SUPERHOSTS,
+    "filtered_top_price_areas": FILTERED_TOP_PRICE_AREAS,
+    "filtered_top_hosts": FILTERED_TOP_HOSTS,
+    "source_share": SOURCE_SHARE,
+    "key_field_missingness": KEY_FIELD_MISSINGNESS,
+    "percentile_trim": PERCENTILE_TRIM,
+    "box_statistics": BOX_STATISTICS,
+    "neighbourhood_summary": NEIGHBOURHOOD_SUMMARY,
+    "group_summary": GROUP_SUMMARY,
 }
