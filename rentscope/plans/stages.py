@@ -401,3 +401,33 @@ def relationship_report(raw: dict[str, DataFrame]) -> DataFrame:
             ("Summary review IDs missing from detailed listings", raw["review_summaries"], "listing_id", detailed, "id"),
         ]
     )
+
+
+def land_csv_sources(spark: SparkSession, files: dict[str, str], layers: Layers) -> DataFrame:
+    """Land raw CSV exports (plain or gzipped) in the raw layer with declared schemas.
+
+    `files` maps a source name (listing_details, calendar_days, ...) to its
+    CSV path. Quoted commas, quotes and newlines are kept, missing-value
+    tokens become null, and each source is spread once across the cores
+    before it is written, since gzipped multi-line files cannot be split.
+    The raw layer then reads like any snapshot folder.
+    """
+    from rentscope.sources.reports import read_csv_source
+
+    parts = []
+    for position, (name, path) in enumerate(files.items()):
+        schema = SOURCES[name]
+        multiline = name != "calendar_days"
+        landed = layers.write(spread(read_csv_source(spark, path, schema, multiline)), "raw", f"{name}.parquet")
+        parts.append(
+            landed.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+                F.lit(position).alias("_position"),
+                F.lit(name).alias("source"),
+                "row_count",
+                F.lit(len(schema.fields)).cast("int").alias("column_count"),
+            )
+        )
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report.orderBy("_position").drop("_position")

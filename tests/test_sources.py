@@ -68,3 +68,25 @@ def test_geojson_file_features(spark):
     ]
     assert rows[1].geometry_json == '{"type":"Polygon","coordinates":[[[0.0,0.0],[1.0,0.0],[0.0,1.0],[0.0,0.0]]]}'
     assert rows[0].neighbourhood_group is None
+
+
+def test_csv_exports_land_as_a_snapshot(spark):
+    from rentscope.plans.stages import land_csv_sources
+    from rentscope.sources.layers import Layers
+    from rentscope.sources.tables import read_source
+
+    folder = tempfile.mkdtemp(prefix="csv-landing-")
+    calendar = os.path.join(folder, "calendar.csv.gz")
+    with gzip.open(calendar, "wt") as handle:
+        handle.write("listing_id,date,available,minimum_nights,maximum_nights\n")
+        handle.write("1,2026-06-29,t,1,30\n1,2026-06-30,f,,30\n,2026-02-30,NA,2,-1\n")
+    reviews = os.path.join(folder, "reviews.csv")
+    with open(reviews, "w") as handle:
+        # Made-up review text for the test, with a quoted newline.
+        handle.write('listing_id,id,date,reviewer_id,reviewer_name,comments\n1,10,2026-01-02,5,Ann,"Great\nstay"\n')
+    layers = Layers(spark, os.path.join(folder, "out"))
+    report = land_csv_sources(spark, {"calendar_days": calendar, "review_details": reviews}, layers).collect()
+    assert [(r.source, r.row_count) for r in report] == [("calendar_days", 3), ("review_details", 1)]
+    landed = read_source(spark, layers.path("raw", ""), "calendar_days").orderBy("date").collect()
+    assert landed[0].available is None and landed[0].listing_id is None and landed[2].minimum_nights is None
+    assert read_source(spark, layers.path("raw", ""), "review_details").first().comments == "Great\nstay"
