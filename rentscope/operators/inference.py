@@ -17,6 +17,9 @@ from rentscope.operators.ranking import positions_within
 
 TEST_NAME = "Mann-Whitney U test"
 
+# Most bootstrap draws one task generates from a single (group, replicate) row.
+DRAW_CHUNK = 100_000
+
 # Hypotheses of the market study: label, first group, second group.
 HYPOTHESES = {
     "H1": ("Entire home/apt", "Private room"),
@@ -205,10 +208,16 @@ def bootstrap_median_difference(
     ).withColumn("_slot", F.col("_slot") - 1)
     sizes = indexed.groupBy("hypothesis", "group").agg(F.count(F.lit(1)).cast("long").alias("_n"))
     partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    replicates = sizes.withColumn("_rep", F.explode(F.sequence(F.lit(0), F.lit(iterations - 1)))).repartition(
-        partitions, "_rep"
-    )
-    draws = replicates.withColumn("_draw", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)))
+    # Draws are generated in chunks of bounded size, so no task expands one
+    # (group, replicate) row into a whole group's worth of draws.
+    chunk = F.lit(DRAW_CHUNK).cast("long")
+    replicates = sizes.withColumn("_rep", F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))))
+    chunks = replicates.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / chunk).cast("long")))
+    ).repartition(partitions, "_rep", "_chunk")
+    first = F.col("_chunk") * chunk
+    last = F.least(first + chunk, F.col("_n")) - 1
+    draws = chunks.withColumn("_draw", F.explode(F.sequence(first, last)))
     draws = draws.withColumn(
         "_slot",
         F.pmod(F.xxhash64(F.lit(seed), "hypothesis", "group", "_rep", "_draw"), F.col("_n")),
