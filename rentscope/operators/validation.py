@@ -157,26 +157,29 @@ def calendar_rule_names(columns: list[str]) -> list[str]:
 def validate_calendar(calendar: DataFrame, parents: DataFrame) -> DataFrame:
     """Tag cleaned calendar rows against the listing master's ids.
 
-    Copies of a (listing_id, date) pair all fail, nulls equal. The pair
-    counts and the parent marker are first resolved per distinct pair (a
-    small table), then joined back to the rows in a single shuffle.
+    Copies of a (listing_id, date) pair all fail, nulls equal. Only the
+    repeated pairs are kept from the pair count, so that table is small when
+    repeats are rare and adaptive execution broadcasts it; the parent check
+    joins listing ids, a table at listing grain.
     """
     columns = calendar.columns
     names = calendar_rule_names(columns)
     keys = [k for k in ("listing_id", "date") if k in columns]
     flagged = calendar
     if keys:
-        per_key = calendar.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-        if "listing_id" in keys:
-            per_key = _mark_parent(per_key, parent_keys(parents), "listing_id")
-        else:
-            per_key = per_key.withColumn("_has_parent", F.lit(None).cast("boolean"))
-        flagged = _null_safe_join(calendar, per_key, keys)
+        repeats = repeated_keys(calendar, keys).withColumnRenamed("_repeated", "_copies_repeated")
+        flagged = _null_safe_join(flagged, repeats, keys)
+    if "listing_id" in columns:
+        flagged = _mark_parent(flagged, parent_keys(parents), "listing_id")
+    else:
+        flagged = flagged.withColumn("_has_parent", F.lit(None).cast("boolean"))
+    if not keys:
+        flagged = flagged.withColumn("_copies_repeated", F.lit(None).cast("boolean"))
     rules_by_name = {
         "missing_listing_id": F.col("listing_id").isNull(),
         "orphan_listing_id": F.col("listing_id").isNotNull() & F.col("_has_parent").isNull(),
         "missing_calendar_date": F.col("date").isNull(),
-        "duplicate_listing_date": F.col("_copies") > 1,
+        "duplicate_listing_date": F.col("_copies_repeated"),
         "missing_availability_status": F.col("available").isNull(),
         "negative_calendar_price": F.col("price") < 0,
         "negative_adjusted_price": F.col("adjusted_price") < 0,
