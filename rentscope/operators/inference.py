@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rentscope.functions.numeric import round_to
 from rentscope.functions.probability import normal_two_sided_p, student_two_sided_p
 from rentscope.operators.ranking import positions_within
+from rentscope.session import shared_folder
 
 TEST_NAME = "Mann-Whitney U test"
 
@@ -206,6 +207,10 @@ def bootstrap_median_difference(
         [("value", True), ("unit_id", True)],
         position="_slot",
     ).withColumn("_slot", F.col("_slot") - 1)
+    # The numbered sample feeds both the group sizes and the draw lookup;
+    # a reliable checkpoint computes it once and cuts its lineage.
+    shared_folder(samples.sparkSession)
+    indexed = indexed.checkpoint(eager=True)
     sizes = indexed.groupBy("hypothesis", "group").agg(F.count(F.lit(1)).cast("long").alias("_n"))
     partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # Draws are generated in chunks of bounded size, so no task expands one

@@ -34,18 +34,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rents
     return builder.getOrCreate()
 
 
-def work_root(spark: SparkSession) -> str:
-    """A fresh folder for this run under the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, registered with the context.
 
-    The shared folder is read from `spark.checkpoint.dir`. Only a local
-    session without that setting gets a private folder under the system
-    temporary directory, which is then also registered as its checkpoint dir.
+    It is read from `spark.checkpoint.dir`. Only a local session without
+    that setting gets a private folder under the system temporary directory.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None)
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         shared = tempfile.mkdtemp(prefix="rentscope-")
         spark.conf.set("spark.checkpoint.dir", shared)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared)
-    return os.path.join(shared, f"run-{uuid.uuid4().hex[:12]}")
+    return shared
+
+
+def work_root(spark: SparkSession) -> str:
+    """A fresh folder for this run under the shared checkpoint folder."""
+    return os.path.join(shared_folder(spark), f"run-{uuid.uuid4().hex[:12]}")
