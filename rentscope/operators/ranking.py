@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from rentscope.session import shared_folder
+
 Order = list[tuple[str, bool]]
 
 # Sampled keys per range when choosing boundaries.
@@ -140,6 +142,10 @@ def positions_within(
         running={f"_g_{name}": F.col(f"_v_{name}") for name in running},
         partitions=partitions,
     )
+    # The numbered rows feed both the group starts and the final join; a
+    # reliable checkpoint in the shared folder computes them once.
+    shared_folder(df.sparkSession)
+    placed = placed.checkpoint(eager=True)
     starts = placed.groupBy(*[F.col(g).alias(f"_sg_{g}") for g in groups]).agg(
         (F.min("_gpos") - 1).alias("_start"),
         *[
