@@ -698,6 +698,81 @@ SELECT hypothesis, "group", CAST(count(v) AS BIGINT) AS observations, round(avg(
 FROM samples GROUP BY 1, 2
 """
 
+ENRICHMENT_COVERAGE = _CHAIN + """
+SELECT 'Validated listings' AS metric, CAST(count(*) AS BIGINT) AS value FROM valid_listings
+UNION ALL SELECT 'Calendar summary rows', count(*) FROM cal_summary
+UNION ALL SELECT 'Review summary rows', count(*) FROM rev_summary
+UNION ALL SELECT 'Listings with calendar records', count(*) FROM enriched WHERE calendar_days IS NOT NULL
+UNION ALL SELECT 'Listings with detailed reviews', count(*) FROM enriched WHERE detailed_review_count > 0
+UNION ALL SELECT 'Neighbourhood summary rows', count(DISTINCT coalesce(neighbourhood_cleansed, '<null>')) FROM enriched
+"""
+
+VALUE_COUNTS = _CHAIN + """
+, long AS (
+  SELECT 'room_type' AS column_name, room_type AS value FROM enriched
+  UNION ALL SELECT 'property_type', property_type FROM enriched
+  UNION ALL SELECT 'neighbourhood_cleansed', neighbourhood_cleansed FROM enriched
+  UNION ALL SELECT 'host_segment', host_segment FROM enriched
+  UNION ALL SELECT 'record_source', record_source FROM enriched),
+counted AS (SELECT column_name, value, CAST(count(*) AS BIGINT) AS listing_count FROM long GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name
+    ORDER BY listing_count DESC, value ASC NULLS FIRST) AS INTEGER) AS rank FROM counted)
+SELECT * FROM ranked WHERE rank <= 20
+"""
+
+NUMERIC_DESCRIBE = _CHAIN + """
+, long AS (
+  SELECT 0 AS p, 'price' AS column_name, price AS v FROM enriched
+  UNION ALL SELECT 1, 'review_scores_rating', review_scores_rating FROM enriched
+  UNION ALL SELECT 2, 'minimum_nights', minimum_nights FROM enriched
+  UNION ALL SELECT 3, 'number_of_reviews', number_of_reviews FROM enriched
+  UNION ALL SELECT 4, 'availability_365', availability_365 FROM enriched
+  UNION ALL SELECT 5, 'estimated_occupancy_proxy', estimated_occupancy_proxy FROM enriched
+  UNION ALL SELECT 6, 'detailed_review_count', detailed_review_count FROM enriched)
+SELECT column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean,
+  CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, CAST(min(v) AS DOUBLE) AS min,
+  quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75,
+  CAST(max(v) AS DOUBLE) AS max
+FROM long GROUP BY p, column_name ORDER BY p
+"""
+
+TOP_NEIGHBOURHOODS = _CHAIN + f"""
+, a AS (
+  SELECT neighbourhood_cleansed, CAST(count(DISTINCT id) AS BIGINT) AS listing_count,
+    {_r('median(price)')} AS median_price, {_r('100 * avg(estimated_occupancy_proxy)')} AS occ
+  FROM enriched GROUP BY neighbourhood_cleansed HAVING count(DISTINCT id) >= 10),
+r AS (
+  SELECT 'median_price' AS metric, CAST(row_number() OVER (ORDER BY median_price DESC,
+      neighbourhood_cleansed NULLS FIRST) AS INTEGER) AS rank, neighbourhood_cleansed, median_price AS value,
+    listing_count FROM a WHERE median_price IS NOT NULL
+  UNION ALL
+  SELECT 'occupancy_proxy_percentage', CAST(row_number() OVER (ORDER BY occ DESC,
+      neighbourhood_cleansed NULLS FIRST) AS INTEGER), neighbourhood_cleansed, occ, listing_count
+  FROM a WHERE occ IS NOT NULL)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+PRICE_HISTOGRAM = _CHAIN + """
+, kept AS (SELECT price AS v FROM enriched
+           WHERE price IS NOT NULL AND price <= (SELECT quantile_cont(price, 0.99) FROM enriched)),
+b AS (SELECT min(v) AS lo, max(v) AS hi FROM kept),
+bins AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * (hi - lo) / 40 AS lower, lo + i * (hi - lo) / 40 AS upper,
+           lo, hi FROM b, range(1, 41) t(i) WHERE lo IS NOT NULL AND (hi > lo OR i = 1))
+SELECT bin, CASE WHEN hi = lo THEN lo ELSE lower END AS lower, CASE WHEN hi = lo THEN hi ELSE upper END AS upper,
+  CAST((SELECT count(*) FROM kept WHERE hi = lo OR (v >= lower AND (v < upper OR (bin = 40 AND v <= hi))))
+    AS BIGINT) AS listing_count
+FROM bins ORDER BY bin
+"""
+
+COLUMN_OVERLAP = """
+WITH d AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'listing_details'),
+s AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'listing_summaries')
+SELECT coalesce(d.column_name, s.column_name) AS column_name,
+  CASE WHEN d.column_name IS NOT NULL AND s.column_name IS NOT NULL THEN 'shared'
+       WHEN d.column_name IS NOT NULL THEN 'detailed_only' ELSE 'summary_only' END AS presence
+FROM d FULL OUTER JOIN s ON d.column_name = s.column_name
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -752,4 +827,10 @@ ORACLES = {
     "box_statistics": BOX_STATISTICS,
     "neighbourhood_summary": NEIGHBOURHOOD_SUMMARY,
     "group_summary": GROUP_SUMMARY,
+    "enrichment_coverage": ENRICHMENT_COVERAGE,
+    "value_counts": VALUE_COUNTS,
+    "numeric_describe": NUMERIC_DESCRIBE,
+    "top_neighbourhoods": TOP_NEIGHBOURHOODS,
+    "price_histogram": PRICE_HISTOGRAM,
+    "column_overlap": COLUMN_OVERLAP,
 }

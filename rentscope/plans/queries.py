@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentscope.operators import (
     analyses,
@@ -509,7 +510,7 @@ def spearman_review_price(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def _single_test(hypothesis: str):
     def query(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-        samples = _samples(spark, snapshot_dir).where(f"hypothesis = '{hypothesis}'")
+        samples = _samples(spark, snapshot_dir).where(F.col("hypothesis") == hypothesis)
         chosen = {hypothesis: inference.HYPOTHESES[hypothesis]}
         return inference.hypothesis_tests(samples, chosen)
 

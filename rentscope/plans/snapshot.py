@@ -84,7 +84,7 @@ class Snapshot:
     def table(self, stage: str, name: str) -> DataFrame:
         """A written table of a stage, running that stage (and those before) if needed."""
         self._ensure(stage)
-        return self.layers.read(stage if stage != "reports" else "reports", name)
+        return self.layers.read(stage, name)
 
     # Cleaning layer.
     @property
