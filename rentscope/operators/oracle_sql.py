@@ -773,6 +773,53 @@ SELECT coalesce(d.column_name, s.column_name) AS column_name,
 FROM d FULL OUTER JOIN s ON d.column_name = s.column_name
 """
 
+MAPPABLE_LISTINGS = _CHAIN + """
+SELECT listing_id, latitude, longitude, room_type, price, neighbourhood_name FROM facts
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+"""
+
+HEX_DENSITY = _CHAIN + """
+, pts AS (SELECT latitude AS lat, longitude AS lon FROM facts
+          WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+            AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+bx AS (SELECT min(lon) AS x0, max(lon) AS x1, min(lat) AS y0, max(lat) AS y1 FROM pts),
+sc AS (SELECT CASE WHEN x1 > x0 THEN 45 * (lon - x0) / (x1 - x0) ELSE 0.0 END AS x,
+              CASE WHEN y1 > y0 THEN 25 * (lat - y0) / (y1 - y0) ELSE 0.0 END AS y, x0, x1, y0, y1
+       FROM pts, bx),
+c AS (SELECT *, round_even(x, 0) AS ax, round_even(y, 0) AS ay, floor(x) + 0.5 AS bx_, floor(y) + 0.5 AS by_ FROM sc),
+pick AS (SELECT CASE WHEN (x - bx_) ^ 2 + 3 * (y - by_) ^ 2 <= (x - ax) ^ 2 + 3 * (y - ay) ^ 2 THEN bx_ ELSE ax END AS cx,
+                CASE WHEN (x - bx_) ^ 2 + 3 * (y - by_) ^ 2 <= (x - ax) ^ 2 + 3 * (y - ay) ^ 2 THEN by_ ELSE ay END AS cy,
+                x0, x1, y0, y1 FROM c)
+SELECT x0 + cx * (x1 - x0) / 45 AS centre_lon, y0 + cy * (y1 - y0) / 25 AS centre_lat,
+  CAST(count(*) AS BIGINT) AS listing_count
+FROM pick GROUP BY cx, cy, x0, x1, y0, y1
+"""
+
+FACET_OPTIONS = _VIEW + """
+SELECT facet, value, CAST(NULL AS DOUBLE) AS numeric_value,
+  CAST(row_number() OVER (PARTITION BY facet ORDER BY value) AS INTEGER) AS position
+FROM (SELECT DISTINCT 'room_type' AS facet, room_type AS value FROM mv
+      UNION SELECT 'neighbourhood_name', neighbourhood_name FROM mv
+      UNION SELECT 'host_segment', host_segment FROM mv)
+UNION ALL SELECT 'min_price', NULL, coalesce(min(price), 0), 1 FROM mv
+UNION ALL SELECT 'max_price', NULL, coalesce(max(price), 0), 1 FROM mv
+"""
+
+RAW_INGEST = """
+SELECT t.source, CAST(t.row_count AS BIGINT) AS row_count, c.column_count FROM (
+  SELECT 0 AS p, 'listing_details' AS source, (SELECT count(*) FROM listing_details) AS row_count
+  UNION ALL SELECT 1, 'listing_summaries', (SELECT count(*) FROM listing_summaries)
+  UNION ALL SELECT 2, 'calendar_days', (SELECT count(*) FROM calendar_days)
+  UNION ALL SELECT 3, 'review_details', (SELECT count(*) FROM review_details)
+  UNION ALL SELECT 4, 'review_summaries', (SELECT count(*) FROM review_summaries)
+  UNION ALL SELECT 5, 'neighbourhood_list', (SELECT count(*) FROM neighbourhood_list)
+  UNION ALL SELECT 6, 'neighbourhood_shapes', (SELECT count(*) FROM neighbourhood_shapes)) t
+JOIN (SELECT table_name, CAST(count(*) AS INTEGER) AS column_count FROM information_schema.columns GROUP BY 1) c
+  ON c.table_name = t.source
+ORDER BY t.p
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -833,4 +880,8 @@ ORACLES = {
     "top_neighbourhoods": TOP_NEIGHBOURHOODS,
     "price_histogram": PRICE_HISTOGRAM,
     "column_overlap": COLUMN_OVERLAP,
+    "mappable_listings": MAPPABLE_LISTINGS,
+    "hex_density": HEX_DENSITY,
+    "facet_options": FACET_OPTIONS,
+    "raw_ingest": RAW_INGEST,
 }
