@@ -820,6 +820,30 @@ JOIN (SELECT table_name, CAST(count(*) AS INTEGER) AS column_count FROM informat
 ORDER BY t.p
 """
 
+FINDINGS_SUMMARY = _CHAIN + f"""
+, pairs AS (SELECT CAST(detailed_review_count AS DOUBLE) AS x, price AS y FROM enriched
+            WHERE detailed_review_count IS NOT NULL AND price IS NOT NULL),
+ranked AS (SELECT rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+                  rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry FROM pairs),
+rooms AS (SELECT room_type, {_r('median(price)')} AS m FROM enriched GROUP BY room_type),
+areas AS (SELECT neighbourhood_cleansed AS n, {_r('median(price)')} AS m,
+            {_r('100 * avg(estimated_occupancy_proxy)')} AS occ
+          FROM enriched GROUP BY neighbourhood_cleansed HAVING count(DISTINCT id) >= 10)
+SELECT finding, value FROM (
+  SELECT 0 AS p, 'Median listing price' AS finding, CAST({_r('median(price)')} AS VARCHAR) AS value FROM enriched
+  UNION ALL SELECT 1, 'Highest median-price room type',
+    (SELECT printf('%s (%.2f)', room_type, m) FROM rooms WHERE m IS NOT NULL ORDER BY m DESC, room_type NULLS FIRST LIMIT 1)
+  UNION ALL SELECT 2, 'Highest median-price neighbourhood with at least 10 listings',
+    (SELECT printf('%s (%.2f)', n, m) FROM areas WHERE m IS NOT NULL ORDER BY m DESC, n NULLS FIRST LIMIT 1)
+  UNION ALL SELECT 3, 'Highest occupancy-proxy neighbourhood with at least 10 listings',
+    (SELECT printf('%s (%.2f%%)', n, occ) FROM areas WHERE occ IS NOT NULL ORDER BY occ DESC, n NULLS FIRST LIMIT 1)
+  UNION ALL SELECT 4, 'Listings with detailed reviews',
+    CAST({_r('100 * avg(CASE WHEN detailed_review_count > 0 THEN 1.0 ELSE 0.0 END)')} AS VARCHAR) || '%' FROM enriched
+  UNION ALL SELECT 5, 'Review count and price Spearman correlation',
+    CAST(round(corr(rx, ry), 4) AS VARCHAR) FROM ranked)
+ORDER BY p
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -884,4 +908,5 @@ ORACLES = {
     "hex_density": HEX_DENSITY,
     "facet_options": FACET_OPTIONS,
     "raw_ingest": RAW_INGEST,
+    "findings_summary": FINDINGS_SUMMARY,
 }
