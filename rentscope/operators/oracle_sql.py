@@ -844,6 +844,17 @@ SELECT finding, value FROM (
 ORDER BY p
 """
 
+FACT_LISTING_SNAPSHOT = _CHAIN + """
+SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS listing_key,
+  CAST(strftime(analysis_snapshot_date, '%Y%m%d') AS INTEGER) AS snapshot_date_key,
+  price, minimum_nights, maximum_nights, number_of_reviews, review_scores_rating,
+  availability_30, availability_60, availability_90, availability_365,
+  estimated_occupancy_proxy, estimated_availability_rate, detailed_review_count, host_tenure_years,
+  price_per_bedroom, price_per_guest,
+  CASE WHEN host_tenure_years > 0 THEN detailed_review_count / host_tenure_years END AS reviews_per_host_year
+FROM enriched
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -909,4 +920,5 @@ ORACLES = {
     "facet_options": FACET_OPTIONS,
     "raw_ingest": RAW_INGEST,
     "findings_summary": FINDINGS_SUMMARY,
+    "fact_listing_snapshot": FACT_LISTING_SNAPSHOT,
 }
