@@ -855,6 +855,13 @@ SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS listing_key,
 FROM enriched
 """
 
+FACT_CALENDAR = _CHAIN + """
+, keys AS (SELECT id, row_number() OVER (ORDER BY id) AS listing_key FROM enriched)
+SELECT CAST(k.listing_key AS BIGINT) AS listing_key, CAST(strftime(c.date, '%Y%m%d') AS INTEGER) AS date_key,
+  c.available, c.minimum_nights, c.maximum_nights
+FROM valid_calendar c JOIN keys k ON k.id = c.listing_id
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -921,4 +928,5 @@ ORACLES = {
     "raw_ingest": RAW_INGEST,
     "findings_summary": FINDINGS_SUMMARY,
     "fact_listing_snapshot": FACT_LISTING_SNAPSHOT,
+    "fact_calendar": FACT_CALENDAR,
 }
