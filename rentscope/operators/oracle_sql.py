@@ -862,6 +862,22 @@ SELECT CAST(k.listing_key AS BIGINT) AS listing_key, CAST(strftime(c.date, '%Y%m
 FROM valid_calendar c JOIN keys k ON k.id = c.listing_id
 """
 
+SERVING_LISTINGS = _CHAIN + """
+, hosts AS (
+  SELECT host_id, max(host_name) AS host_name, max(host_is_superhost) AS host_is_superhost,
+    max(host_portfolio_size) AS host_portfolio_size, max(host_segment) AS host_segment
+  FROM enriched WHERE host_id IS NOT NULL GROUP BY host_id)
+SELECT e.id AS listing_id, e.name AS listing_name, e.property_type, e.room_type, e.accommodates, e.bedrooms,
+  e.beds, e.latitude, e.longitude, e.record_source, e.has_detailed_record, h.host_id, h.host_name,
+  h.host_is_superhost, h.host_portfolio_size, h.host_segment, e.neighbourhood_cleansed AS neighbourhood_name,
+  e.price, e.minimum_nights, e.maximum_nights, e.number_of_reviews, e.review_scores_rating, e.availability_30,
+  e.availability_60, e.availability_90, e.availability_365, e.estimated_occupancy_proxy,
+  e.estimated_availability_rate, e.detailed_review_count, e.host_tenure_years, e.price_per_bedroom,
+  e.price_per_guest,
+  CASE WHEN e.host_tenure_years > 0 THEN e.detailed_review_count / e.host_tenure_years END AS reviews_per_host_year
+FROM enriched e LEFT JOIN hosts h ON h.host_id = e.host_id
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -929,4 +945,5 @@ ORACLES = {
     "findings_summary": FINDINGS_SUMMARY,
     "fact_listing_snapshot": FACT_LISTING_SNAPSHOT,
     "fact_calendar": FACT_CALENDAR,
+    "serving_listings": SERVING_LISTINGS,
 }
