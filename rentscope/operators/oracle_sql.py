@@ -878,6 +878,20 @@ SELECT e.id AS listing_id, e.name AS listing_name, e.property_type, e.room_type,
 FROM enriched e LEFT JOIN hosts h ON h.host_id = e.host_id
 """
 
+MARKET_VIEW = """
+WITH served AS (""" + SERVING_LISTINGS.strip() + """)
+SELECT listing_id, listing_name, coalesce(property_type, 'Unknown') AS property_type,
+  coalesce(room_type, 'Unknown') AS room_type, accommodates, bedrooms, beds, latitude, longitude, record_source,
+  has_detailed_record, host_id, host_name, host_is_superhost, host_portfolio_size,
+  coalesce(host_segment, 'Unknown') AS host_segment, coalesce(neighbourhood_name, 'Unknown') AS neighbourhood_name,
+  price, minimum_nights, maximum_nights, number_of_reviews, review_scores_rating, availability_30, availability_60,
+  availability_90, availability_365, estimated_occupancy_proxy, estimated_availability_rate, detailed_review_count,
+  host_tenure_years, price_per_bedroom, price_per_guest, reviews_per_host_year,
+  CASE WHEN host_is_superhost THEN 'Superhost' WHEN NOT host_is_superhost THEN 'Non-Superhost' ELSE 'Unknown' END
+    AS superhost_status
+FROM served
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -946,4 +960,5 @@ ORACLES = {
     "fact_listing_snapshot": FACT_LISTING_SNAPSHOT,
     "fact_calendar": FACT_CALENDAR,
     "serving_listings": SERVING_LISTINGS,
+    "market_view": MARKET_VIEW,
 }
