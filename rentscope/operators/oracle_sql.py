@@ -892,6 +892,20 @@ SELECT listing_id, listing_name, coalesce(property_type, 'Unknown') AS property_
 FROM served
 """
 
+FILTER_LISTINGS = """
+SELECT * FROM (""" + MARKET_VIEW.strip() + """)
+WHERE room_type IN ('Entire home/apt', 'Private room') AND (price BETWEEN 50 AND 300 OR price IS NULL)
+"""
+
+FILTERED_TOP_OCCUPANCY_AREAS = _VIEW + """
+, a AS (SELECT neighbourhood_name, CAST(count(DISTINCT listing_id) AS BIGINT) AS listing_count,
+        100 * avg(estimated_occupancy_proxy) AS occupancy_proxy_percentage FROM f GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY occupancy_proxy_percentage DESC, neighbourhood_name) AS INTEGER) AS rank,
+  neighbourhood_name, listing_count, occupancy_proxy_percentage
+FROM a WHERE listing_count >= 10 AND occupancy_proxy_percentage IS NOT NULL
+ORDER BY rank LIMIT 15
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -961,4 +975,6 @@ ORACLES = {
     "fact_calendar": FACT_CALENDAR,
     "serving_listings": SERVING_LISTINGS,
     "market_view": MARKET_VIEW,
+    "filter_listings": FILTER_LISTINGS,
+    "filtered_top_occupancy_areas": FILTERED_TOP_OCCUPANCY_AREAS,
 }
