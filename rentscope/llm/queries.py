@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import bpe, ngram_model, packing, token_counts
+from rentscope.llm import bpe, chat, licences, line_dedup, ngram_model, packing, quality, token_counts
 from rentscope.session import work_root
 
 
@@ -80,3 +80,52 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "documents"), "doc_id", "text", tokenizer_file("piece_bpe_32k.model")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality measurements, failed rules and verdict."""
+    ledger = quality.quality_ledger(table(spark, folder, "documents"), "doc_id", "text")
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality.passes("base")).alias("base_failed"), quality.passes("prose").alias("kept"), "failures",
+    )
+
+
+def recurring_line_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lines that recur across the corpus and would be removed from it."""
+    documents = table(spark, folder, "documents")
+    removed = line_dedup.positions_by_document(documents, "doc_id", "text")
+    lines = documents.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    return lines.join(removed, "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("positions"), F.lit(0)).alias("n_removed"),
+        F.coalesce("positions", F.array().cast("array<int>")).alias("removed_lines"),
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, with the sentences that say so."""
+    return licences.licence_notices(table(spark, folder, "documents"), "doc_id", "text")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of all conversations' turns and learned text, read back from their training texts.
+
+    `turns` has one row per turn: conv_id, turn, role and text.
+    """
+    records = chat.canonical_turns(chat.gather_turns(turns, "conv_id", "turn", "role", "text"), "conv_id")
+    formatted = chat.format_turns(records, "conv_id")
+    read = formatted.select(
+        "conv_id",
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.read_learned(F.col("formatted"), F.col("loss_spans")).alias("learned"),
+    )
+    told = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(told, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
