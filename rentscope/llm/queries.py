@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import bpe, chat, licences, line_dedup, ngram_model, packing, quality, token_counts
+from rentscope.llm import bpe, chat, licences, line_dedup, near_duplicates, ngram_model, packing, quality, token_counts
 from rentscope.session import work_root
 
 
@@ -129,3 +129,8 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies and its number of links."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), "doc_id", "text")
