@@ -247,3 +247,14 @@ def near_duplicates(
     return signed.select("key", "class").join(described, "class", "left").select(
         F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
+
+
+def first_of_each_group(documents: DataFrame, key: str, text: str, **limits) -> DataFrame:
+    """One document of each group of near copies, with all its columns; see `near_duplicates`.
+
+    The document with the least key stays. Rows without a key go, and of rows
+    with the same key one stays.
+    """
+    groups = near_duplicates(documents, key, text, **limits)
+    kept = groups.where(F.col(key) == F.col("class_id")).select(key)
+    return documents.join(kept, key, "left_semi").dropDuplicates([key]).select(documents.columns)

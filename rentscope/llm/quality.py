@@ -127,3 +127,9 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     return each.groupBy("rule").agg(
         count(F.col("failed").bitwiseAND(F.col("bit")) != 0).alias("fails"), count(F.col("failed") == F.col("bit")).alias("fails_alone")
     )
+
+
+def passing_documents(documents: DataFrame, text: str, policy: str) -> DataFrame:
+    """The documents that pass a policy, with all their columns; nothing is shuffled."""
+    whole = documents.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+    return quality_ledger(whole, "document", "text").where(passes(policy)).select("document.*")

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import bpe, chat, licences, line_dedup, near_duplicates, ngram_model, packing, quality, token_counts
+from rentscope.llm import bpe, chat, licences, line_dedup, metric_search, near_duplicates, ngram_model, packing, quality, token_counts
 from rentscope.session import work_root
 
 
@@ -134,3 +134,12 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies and its number of links."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), "doc_id", "text")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products for every fiftieth embedding, in steps of 1/256."""
+    usable = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    steps = F.transform("embedding", lambda x: F.floor(F.lit(256) * x.cast("double")))
+    vectors = table(spark, folder, "embeddings").where(usable).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    found = metric_search.top_products(vectors, vectors.where("id % 50 = 0"), 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
