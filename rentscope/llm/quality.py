@@ -104,6 +104,9 @@ def quality_ledger(documents: DataFrame, key: str, text: str) -> DataFrame:
         F.size("windows") > 0, repeated_word_count(F.col("windows"), F.slice("windows", 2, F.greatest(F.size("windows") - 1, F.lit(0))))
     )
     counted = starts.withColumn("n_repeat_words", F.coalesce(repeated, F.lit(0)).cast("long")).drop("windows")
+    # A filter on the verdict must not slip below the measurements, where each mention of one would
+    # compute it anew; it cannot pass a generator.
+    counted = counted.select(F.explode(F.array(F.struct("*"))).alias("row")).select("row.*")
     failures = sum((F.when(F.expr(rule), BITS[name]).otherwise(0) for name, rule in RULES.items()), F.lit(0))
     return counted.withColumn("failures", failures.cast("long")).withColumnRenamed("key", key)
 
