@@ -179,7 +179,8 @@ def connected(edges: DataFrame) -> DataFrame:
     def least_neighbour(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("one").agg(F.min("other").alias("least"))
 
-    stars, before = edges.select(F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other")), None
+    ordered = edges.select(F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other"))
+    stars, before = ordered.distinct().checkpoint(), None
     while True:
         both = stars.union(stars.select("other", "one"))
         least = least_neighbour(both).select("one", F.least("one", "least").alias("least"))
