@@ -167,7 +167,9 @@ def decode_ids(encoded: DataFrame, key: str, ids: str, tokenizer: str) -> DataFr
         bpe = word_bpe(definition.value)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [bpe.decode(row.as_py() or []) for row in batch.column(1)]
+            lists = batch.column(1).fill_null([])
+            tokens, ends = lists.flatten().to_numpy().tolist(), np.cumsum(lists.value_lengths().to_numpy()).tolist()
+            texts = [bpe.decode(tokens[start:end]) for start, end in zip([0, *ends], ends)]
             return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
 
         return step

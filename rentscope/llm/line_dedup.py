@@ -29,6 +29,12 @@ def banded_distance(left: Column, right: Column, edits: int) -> Column:
     mark where the distance grows or falls from one row to the next. The
     distance follows the band's lowest bit row until the last row, then that row.
     """
+    both = F.struct(left.alias("left"), right.alias("right"))
+    return with_value(both, lambda texts: band_walk(texts["left"], texts["right"], edits))
+
+
+def band_walk(left: Column, right: Column, edits: int) -> Column:
+    """The walk of `banded_distance` over two arrays that have been computed already."""
     band, edge = F.lit((1 << (2 * edits + 1)) - 1).cast("long"), 1 << (2 * edits)
     rows = F.size(left)
 

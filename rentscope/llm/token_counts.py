@@ -60,7 +60,7 @@ class Transducer:
         self.fits = WordCache(self.keeps_border, 200_000)
         self.letters = re.compile(r"[^\W\d_]+|[\W\d_]+")
         self.separable = all(len(self.letters.findall(piece.lstrip(SPACE))) < 2 for piece in self.scores)
-        self.parts = WordCache(lambda part: self.walk(0, part)[1])
+        self.parts = WordCache(self.count_part)
         self.words = WordCache(self.count_word)
         self.restart()
 
@@ -87,18 +87,24 @@ class Transducer:
         before, token = pair.split("\0")
         return self.merge(before + token) == ([before, token] if before else [token])
 
-    def compile(self, state: int, character: str) -> tuple[int, int]:
-        """Build the transition for a character: the next state and the tokens gained."""
-        grown, last, change = [], "", None
+    def last_token(self, state: int, character: str) -> tuple[str, int]:
+        """The token that ends with the next character, and the tokens gained by it."""
         for text, before, gained in self.states[state]:
             text += character
-            if text in self.scores and change is None and self.fits[f"{before}\0{text}"]:
-                last, change = text, 1 - gained
-            if kept := self.prefixes.get(text):
-                grown.append((kept, before, gained))
-        if change is None:  # no piece has this character: it is spelled in bytes and merges with nothing
-            last, change, grown = "", len(character.encode("utf-8", "surrogatepass")), []
-        following = (*((text, before, gained + change) for text, before, gained in grown), ("", last, 0))
+            if text in self.scores and self.fits[f"{before}\0{text}"]:
+                return text, 1 - gained
+        # No piece has this character: it is spelled in bytes and merges with nothing.
+        return "", len(character.encode("utf-8", "surrogatepass"))
+
+    def compile(self, state: int, character: str) -> tuple[int, int]:
+        """Build the transition for a character: the next state and the tokens gained."""
+        last, change = self.last_token(state, character)
+        grown = []
+        if last:
+            for text, before, gained in self.states[state]:
+                if kept := self.prefixes.get(text + character):
+                    grown.append((kept, before, gained + change))
+        following = (*grown, ("", last, 0))
         if following not in self.ids:
             self.ids[following] = len(self.states)
             self.states.append(following)
@@ -106,6 +112,12 @@ class Transducer:
         move = self.moves[state][character] = self.ids[following], change
         return move
 
+    def count_part(self, part: str) -> int:
+        """Tokens of a stretch from the border of a word; the state at its end is not needed."""
+        state, total = self.walk(0, part[:-1])
+        move = self.moves[state].get(part[-1])
+        return total + (move[1] if move else self.last_token(state, part[-1])[1])
+
     def walk(self, state: int, text: str) -> tuple[int, int]:
         """The state after `text` and the tokens gained on the way."""
         total, moves = 0, self.moves
