@@ -96,12 +96,24 @@ def host_segment(size: Column) -> Column:
     )
 
 
+def join_key_checks(sides: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows and repeated keys of each side of a one-to-one join, nulls counting as one key."""
+    checks = None
+    for dataset, (df, key) in sides.items():
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        check = per_key.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
+            F.count_if(F.col("_rows") > 1).cast("long").alias("repeated_keys"),
+        ).select(F.lit(dataset).alias("dataset"), "row_count", "repeated_keys", (F.col("repeated_keys") == 0).alias("passed"))
+        checks = check if checks is None else checks.unionByName(check)
+    return checks
+
+
 def join_one_to_one(listings: DataFrame, summary: DataFrame, key: str = "listing_id") -> DataFrame:
     """Left-join a per-listing summary on id = key and drop the right key.
 
-    The summaries come out of a groupBy on the key and the listing master
-    keeps one row per id, so both sides are unique by construction; the
-    stage runner asserts it on the written tables.
+    `join_key_checks` tells whether both sides have unique keys; the stage
+    runner stops on a repeated one before it joins.
     """
     renamed = summary.withColumnRenamed(key, "_summary_key")
     joined = listings.join(renamed, listings["id"] == renamed["_summary_key"], "left")

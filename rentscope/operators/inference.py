@@ -91,8 +91,11 @@ def _design(samples: DataFrame, hypotheses: dict[str, tuple[str, str]]) -> DataF
     return spark.createDataFrame(rows, "hypothesis string, first_group string, second_group string, _order int")
 
 
-def group_summary(samples: DataFrame) -> DataFrame:
-    """Descriptive statistics per hypothesis and group, rounded to 4 decimals."""
+def group_summary(samples: DataFrame, hypotheses: dict[str, tuple[str, str]] = HYPOTHESES) -> DataFrame:
+    """Descriptive statistics per hypothesis and group, rounded to 4 decimals.
+
+    Every group of a registered hypothesis has a row, also one without values.
+    """
     n = F.count("value")
     corrected_skew = F.when(
         (n >= 3) & (F.stddev_pop("value") > 0),
@@ -107,7 +110,13 @@ def group_summary(samples: DataFrame) -> DataFrame:
         round_to(F.percentile("value", 0.75), 4).alias("third_quartile"),
         round_to(corrected_skew, 4).alias("skewness"),
     )
-    return summary.orderBy("hypothesis", "group")
+    rows = [(hypothesis, group) for hypothesis, groups in hypotheses.items() for group in groups]
+    registered = samples.sparkSession.createDataFrame(rows, "hypothesis string, group string")
+    return (
+        summary.join(registered, on=["hypothesis", "group"], how="full_outer")
+        .withColumn("observations", F.coalesce("observations", F.lit(0).cast("long")))
+        .orderBy("hypothesis", "group")
+    )
 
 
 def _effect_magnitude(effect: Column) -> Column:
@@ -157,8 +166,8 @@ def mann_whitney(samples: DataFrame, hypotheses: dict[str, tuple[str, str]] = HY
         "first_group",
         "second_group",
         "_order",
-        n1.cast("long").alias("first_group_n"),
-        n2.cast("long").alias("second_group_n"),
+        F.when(both, n1.cast("long")).alias("first_group_n"),
+        F.when(both, n2.cast("long")).alias("second_group_n"),
         F.when(both, F.col("u")).alias("u_statistic"),
         z.alias("z_statistic"),
         F.when(both & ~(variance > 0), F.lit(1.0)).alias("_p_flat"),

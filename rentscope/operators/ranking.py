@@ -1,71 +1,42 @@
 """Global positions and running totals without a single-partition window.
 
 `Window.orderBy(...)` with no partition moves every row into one task. Here
-the sort key is cut into ranges by boundaries sampled once from the data and
-frozen into the plan as literals, so every row's range is a pure function
-of its key and stays the same when a task is retried. Rows are numbered and
-summed inside their range, then shifted by the totals of all earlier
-ranges; that offsets table has one row per range, so broadcasting it is
-bounded by the range count, not by the data.
+Spark range-partitions and sorts the rows once, and a reliable checkpoint
+fixes the result: from then on a row's partition and place are facts that a
+retried task reads back. Positions follow from the place within the partition
+and the sizes of all earlier partitions. That offsets table has one row per
+partition, so broadcasting it is bounded by the partition count, not by the data.
 
 The order must be total (end it with a unique column) for the positions to
-be reproducible. Orders are (column, ascending) pairs; a descending column
-must be numeric. Nulls sort first.
+be reproducible. Orders are (column, ascending) pairs; nulls sort first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
 
 from rentscope.session import shared_folder
 
 Order = list[tuple[str, bool]]
 
-# Sampled keys per range when choosing boundaries.
-_SAMPLES_PER_RANGE = 64
-
-
-def _partition_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def _sort_key(df: DataFrame, order: Order) -> Column:
-    """A struct that compares like the requested order, nulls first."""
-    fields = []
-    types = {f.name: f.dataType for f in df.schema.fields}
-    for i, (name, ascending) in enumerate(order):
-        value = F.col(name)
-        if not ascending:
-            if not isinstance(types[name], NumericType):
-                raise ValueError(f"descending order needs a numeric column: {name}")
-            value = -value
-        fields.append(F.col(name).isNotNull().alias(f"p{i}"))
-        fields.append(value.alias(f"v{i}"))
-    return F.struct(*fields)
-
-
-def _range_of(df: DataFrame, key: Column, ranges: int) -> Column:
-    """Range index of each row, from boundaries sampled once and frozen."""
-    keyed = df.select(key.alias("_key"))
-    rows = keyed.count()
-    if rows == 0 or ranges <= 1:
-        return F.lit(0)
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / rows)
-    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=17).collect()
-    points = sorted(tuple(r["_key"]) for r in sample)
-    if not points:
-        return F.lit(0)
-    cuts = sorted({points[(len(points) * i) // ranges] for i in range(1, ranges)})
-    key_type: StructType = keyed.schema["_key"].dataType
-    index = F.lit(0)
-    for cut in cuts:
-        literal = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(cut, key_type.fields)])
-        index = index + F.when(key >= literal, F.lit(1)).otherwise(F.lit(0))
-    return index
+# monotonically_increasing_id() holds the partition above this bit and the row's place below it.
+_PLACE_BITS = 33
+
+
+def _sorted_rows(df: DataFrame, order: Order, partitions: int | None) -> DataFrame:
+    """The rows in global order, checkpointed, with `_range` and `_local` (from 1)."""
+    count = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [F.asc_nulls_first(name) if ascending else F.desc_nulls_first(name) for name, ascending in order]
+    shared_folder(df.sparkSession)
+    placed = df.repartitionByRange(count, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    numbered = placed.withColumn("_place", F.monotonically_increasing_id())
+    return numbered.withColumns(
+        {
+            "_range": F.shiftright("_place", _PLACE_BITS),
+            "_local": F.col("_place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)) + 1,
+        }
+    ).drop("_place")
 
 
 def ordered_positions(
@@ -81,12 +52,8 @@ def ordered_positions(
     the sum of the expression over all rows up to and including this one.
     """
     running = running or {}
-    key = _sort_key(df, order)
-    ranged = df.withColumn("_key", key)
-    ranged = ranged.withColumn("_range", _range_of(ranged, F.col("_key"), _partition_count(df, partitions)))
-    within = Window.partitionBy("_range").orderBy("_key")
-    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local", F.row_number().over(within).cast("long"))
+    local = ranged = _sorted_rows(df, order, partitions)
+    upto = Window.partitionBy("_range").orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name, expr in running.items():
         local = local.withColumn(f"_local_{name}", F.sum(expr).over(upto))
 
@@ -108,7 +75,7 @@ def ordered_positions(
     for name in running:
         outputs[name] = F.col(f"_local_{name}") + F.col(f"_offset_{name}")
     placed = placed.withColumns(outputs)
-    helpers = ["_key", "_range", "_local", "_offset"] + [
+    helpers = ["_range", "_local", "_offset"] + [
         f"{prefix}{name}" for name in running for prefix in ("_local_", "_offset_")
     ]
     return placed.drop(*helpers)

@@ -23,7 +23,7 @@ def serving_listings(model: dict[str, DataFrame]) -> DataFrame:
     wide = (
         model["dim_listing"]
         .join(hosts, on="host_key", how="left")
-        .join(F.broadcast(areas), on="neighbourhood_key", how="left")
+        .join(areas, on="neighbourhood_key", how="left")
         .join(model["fact_listing_snapshot"], on="listing_key", how="inner")
     )
     return wide.select(*SERVING_COLUMNS)

@@ -9,8 +9,6 @@ return its report, so they always do the stage's work.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ from rentscope.session import work_root
 from rentscope.sources.geojson import geojson_features as geojson_feature_rows
 from rentscope.sources.layers import Layers
 from rentscope.sources.reports import read_csv_report, write_csv_report
-from rentscope.sources.tables import DATASET_LABELS, read_source
+from rentscope.sources.tables import DATASET_LABELS, read_source, source_path
 
 # Categorical and numeric listing columns the exploratory profiles describe.
 CATEGORICAL_COLUMNS = ["room_type", "property_type", "neighbourhood_cleansed", "host_segment", "record_source"]
@@ -117,6 +115,19 @@ def quarantine_reasons(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     ).orderBy("dataset", "validation_errors")
 
 
+def cleaning_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Clean every source in a new run folder; rows and columns of each table written."""
+    snap = _fresh(spark, snapshot_dir)
+    report = None
+    for name, df in stages.cleaning_run(spark, snapshot_dir, snap.layers).items():
+        label = name if name == "listing_master" else f"{name}_clean"
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(label).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count")
+        )
+        report = row if report is None else report.unionByName(row)
+    return report
+
+
 def validation_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Clean and validate in a new run folder; the per-rule report."""
     return _fresh(spark, snapshot_dir).upto("validated").validation_report
@@ -138,6 +149,25 @@ def enrichment_run(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return _snapshot(spark, snapshot_dir).enriched
 
 
+def enrichment_join_checks(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Whether listings and their summaries had unique keys when they were joined."""
+    return _snapshot(spark, snapshot_dir).upto("enriched").layers.read("reports", "enrichment_join_checks")
+
+
+def staging_views(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Register the enriched and validated tables as SQL views and count their rows."""
+    snap = _snapshot(spark, snapshot_dir)
+    views = {
+        "stg_listing_enriched": snap.enriched,
+        "stg_calendar": snap.valid("calendar"),
+        "stg_reviews": snap.valid("reviews_detailed"),
+        "stg_neighbourhoods": snap.valid("neighbourhoods"),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(" union all ".join(f"select '{name}' as view_name, count(*) as row_count from {name}" for name in views))
+
+
 def neighbourhood_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Per-neighbourhood profile of the enriched listings."""
     from rentscope.operators import enrichment
@@ -178,19 +208,8 @@ def star_schema_build(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def table_metadata(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Row and column counts of the staging, dimension and fact tables."""
-    from rentscope.operators import model as star
-
-    snap = _snapshot(spark, snapshot_dir)
-    tables = snap.model
-    staged = {
-        "stg_listing_enriched": snap.enriched,
-        "stg_calendar": snap.valid("calendar"),
-        "stg_reviews": snap.valid("reviews_detailed"),
-        "stg_neighbourhoods": snap.valid("neighbourhoods"),
-        **tables,
-    }
-    return star.table_metadata(staged, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    """Row and column counts of the staging, dimension and fact tables, as of their build."""
+    return _snapshot(spark, snapshot_dir).upto("model").layers.read("reports", "database_metadata")
 
 
 # The twelve market analyses.
@@ -441,8 +460,8 @@ def summary_only_listings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def column_overlap(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Columns shared by the two listing sources or found on one side."""
-    raw = _raw(spark, snapshot_dir)
-    return profiling.column_overlap(raw["listing_details"], raw["listing_summaries"])
+    delivered = [spark.read.parquet(source_path(snapshot_dir, name)) for name in ("listing_details", "listing_summaries")]
+    return profiling.column_overlap(*delivered)
 
 
 def value_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rentscope.operators import analyses, cleaning, enrichment, model, validation
 from rentscope.sources.layers import Layers
 from rentscope.sources.reports import write_csv_report
-from rentscope.sources.tables import SOURCES, read_source, spread
+from rentscope.sources.tables import SOURCES, read_source
 
 VALIDATED_DATASETS = ["listing_master", "calendar", "reviews_detailed", "neighbourhoods"]
 
@@ -62,13 +62,13 @@ def cleaning_run(spark: SparkSession, snapshot_dir: str, layers: Layers) -> dict
         "listing_master",
     )
     outputs["calendar"] = layers.write(
-        cleaning.clean_calendar(spread(read_source(spark, snapshot_dir, "calendar_days"))), "processed", "calendar"
+        cleaning.clean_calendar(read_source(spark, snapshot_dir, "calendar_days")), "processed", "calendar"
     )
     outputs["reviews_detailed"] = layers.write(
-        cleaning.clean_reviews(spread(read_source(spark, snapshot_dir, "review_details"))), "processed", "reviews_detailed"
+        cleaning.clean_reviews(read_source(spark, snapshot_dir, "review_details")), "processed", "reviews_detailed"
     )
     outputs["reviews_summary"] = layers.write(
-        cleaning.clean_reviews(spread(read_source(spark, snapshot_dir, "review_summaries"))), "processed", "reviews_summary"
+        cleaning.clean_reviews(read_source(spark, snapshot_dir, "review_summaries")), "processed", "reviews_summary"
     )
     outputs["neighbourhoods"] = layers.write(
         cleaning.clean_neighbourhoods(read_source(spark, snapshot_dir, "neighbourhood_list")),
@@ -139,6 +139,11 @@ def enrichment_run(layers: Layers, snapshot_date: str | dt.date = enrichment.DEF
     review_summary = layers.write(
         enrichment.review_summary(layers.read("validated", "reviews_detailed_valid")), "enriched", "review_summary"
     )
+    joined = {"listings": (listings, "id"), "calendar_summary": (calendar_summary, "listing_id"), "review_summary": (review_summary, "listing_id")}
+    checks = layers.write(enrichment.join_key_checks(joined), "reports", "enrichment_join_checks")
+    repeated = [row.dataset for row in checks.where(~F.col("passed")).collect()]
+    if repeated:
+        raise ValueError("repeated keys before the enrichment joins: " + ", ".join(repeated))
     enriched = layers.write(
         enrichment.enrich_listings(listings, calendar_summary, review_summary, snapshot_date),
         "enriched",
@@ -151,12 +156,6 @@ def enrichment_run(layers: Layers, snapshot_date: str | dt.date = enrichment.DEF
     return coverage
 
 
-def _assert_unique(df: DataFrame, key: str, label: str) -> None:
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
-        raise ValueError(f"{label}: key {key} is not unique")
-
-
 class SchemaCheckFailed(RuntimeError):
     """Raised after the check report is saved, when a model check failed."""
 
@@ -173,8 +172,6 @@ def star_schema_build(
     calendar = layers.read("validated", "calendar_valid")
     reviews = layers.read("validated", "reviews_detailed_valid")
     neighbourhoods = layers.read("validated", "neighbourhoods_valid")
-    _assert_unique(layers.read("enriched", "calendar_summary"), "listing_id", "calendar summary")
-    _assert_unique(layers.read("enriched", "review_summary"), "listing_id", "review summary")
 
     tables: dict[str, DataFrame] = {}
     tables["dim_host"] = layers.write(model.dim_host(enriched), "model", "dim_host")
@@ -206,7 +203,7 @@ def star_schema_build(
         "stg_neighbourhoods": neighbourhoods,
         **tables,
     }
-    metadata = model.table_metadata(staged, built_at)
+    metadata = layers.write(model.table_metadata(staged, built_at), "reports", "database_metadata")
     write_csv_report(metadata, layers.path("reports", "database_metadata.csv"))
     checks = layers.write(model.schema_checks(tables), "reports", "database_schema_checks")
     write_csv_report(checks, layers.path("reports", "database_schema_checks.csv"))
@@ -261,11 +258,12 @@ def analysis_export_run(layers: Layers) -> DataFrame:
 
 
 def timed(label: str, step: Callable[[], object], durations: list[tuple[str, float]]) -> object:
-    """Run one stage and record its wall-clock duration."""
+    """Run one stage and record its wall-clock duration, also if it fails."""
     started = time.perf_counter()
-    result = step()
-    durations.append((label, time.perf_counter() - started))
-    return result
+    try:
+        return step()
+    finally:
+        durations.append((label, time.perf_counter() - started))
 
 
 def full_refresh(
@@ -281,15 +279,17 @@ def full_refresh(
     """
     durations: list[tuple[str, float]] = []
     raw_root = layers.path("raw", "")
-    timed("raw_ingest", lambda: raw_ingest(spark, snapshot_dir, layers), durations)
-    timed("cleaning", lambda: cleaning_run(spark, raw_root, layers), durations)
-    timed("validation", lambda: validation_run(layers), durations)
-    timed("enrichment", lambda: enrichment_run(layers, snapshot_date), durations)
-    timed("star_schema", lambda: star_schema_build(layers), durations)
-    if not skip_analyses:
-        timed("analyses", lambda: analysis_export_run(layers), durations)
-    log = spark.createDataFrame(durations, "stage string, seconds double")
-    write_csv_report(log, layers.path("reports", "stage_durations.csv"))
+    try:
+        timed("raw_ingest", lambda: raw_ingest(spark, snapshot_dir, layers), durations)
+        timed("cleaning", lambda: cleaning_run(spark, raw_root, layers), durations)
+        timed("validation", lambda: validation_run(layers), durations)
+        timed("enrichment", lambda: enrichment_run(layers, snapshot_date), durations)
+        timed("star_schema", lambda: star_schema_build(layers), durations)
+        if not skip_analyses:
+            timed("analyses", lambda: analysis_export_run(layers), durations)
+    finally:
+        log = spark.createDataFrame(durations, "stage string, seconds double")
+        write_csv_report(log, layers.path("reports", "stage_durations.csv"))
     return layers.read("reports", "database_table_counts")
 
 
@@ -408,8 +408,8 @@ def land_csv_sources(spark: SparkSession, files: dict[str, str], layers: Layers)
 
     `files` maps a source name (listing_details, calendar_days, ...) to its
     CSV path. Quoted commas, quotes and newlines are kept, missing-value
-    tokens become null, and each source is spread once across the cores
-    before it is written, since gzipped multi-line files cannot be split.
+    tokens become null. Gzipped and multi-line files cannot be split, so
+    each is landed by one task.
     The raw layer then reads like any snapshot folder.
     """
     from rentscope.sources.reports import read_csv_source
@@ -418,7 +418,7 @@ def land_csv_sources(spark: SparkSession, files: dict[str, str], layers: Layers)
     for position, (name, path) in enumerate(files.items()):
         schema = SOURCES[name]
         multiline = name != "calendar_days"
-        landed = layers.write(spread(read_csv_source(spark, path, schema, multiline)), "raw", f"{name}.parquet")
+        landed = layers.write(read_csv_source(spark, path, schema, multiline), "raw", f"{name}.parquet")
         parts.append(
             landed.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
                 F.lit(position).alias("_position"),

@@ -37,18 +37,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rents
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, registered with the context.
 
-    It is read from `spark.checkpoint.dir`. Only a local session without
-    that setting gets a private folder under the system temporary directory.
+    It is read from `spark.checkpoint.dir`, or else is the one that the
+    application has set on its context. Only a local session with neither
+    gets a private folder under the system temporary directory.
     """
+    context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None)
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        if not shared and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        shared = tempfile.mkdtemp(prefix="rentscope-")
-        spark.conf.set("spark.checkpoint.dir", shared)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared)
-    return shared
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="rentscope-"))
+    return shared or context.getCheckpointDir()
 
 
 def work_root(spark: SparkSession) -> str:

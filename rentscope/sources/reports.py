@@ -25,6 +25,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -65,7 +67,7 @@ def read_csv_source(spark: SparkSession, path: str, schema: StructType, multilin
     Quoted fields may hold commas, doubled quotes and newlines. Text columns
     are read as text and the missing-value tokens become null. Gzipped or
     multi-line files cannot be split, so parallelism comes from the number
-    of files; callers spread the rows once after reading.
+    of files.
     """
     from pyspark.sql import functions as F
     from pyspark.sql.types import StringType

@@ -132,19 +132,11 @@ def source_path(snapshot_dir: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
-    """Read one raw source with its declared schema."""
-    return spark.read.schema(SOURCES[name]).parquet(source_path(snapshot_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a source that arrived in fewer splits than the cluster has cores.
-
-    A source delivered as one unsplittable file or row group is read by a
-    single task; one round-robin repartition lets cleaning and every later
-    stage use the whole cluster. Sources that already arrive in enough
-    splits are left alone, so large inputs are not shuffled for nothing.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    """Read one raw source; raise if its columns are not the declared ones."""
+    found = spark.read.parquet(source_path(snapshot_dir, name))
+    delivered = {field.name: field.dataType.simpleString() for field in found.schema}
+    declared = {field.name: field.dataType.simpleString() for field in SOURCES[name]}
+    if delivered != declared:
+        drifted = sorted(column for column, _ in set(delivered.items()) ^ set(declared.items()))
+        raise ValueError(f"{name} does not have its declared columns; see {', '.join(dict.fromkeys(drifted))}")
+    return found.select(*declared)
