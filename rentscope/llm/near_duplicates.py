@@ -37,7 +37,7 @@ def band_shape(threshold: float, recall: float, hashes: int) -> tuple[int, int]:
     """
     shapes = []
     for rows in range(1, hashes + 1):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-(threshold**rows)))
         if bands * rows <= hashes:
             shapes.append((bands, rows))
     return max(shapes, key=lambda shape: shape[1])

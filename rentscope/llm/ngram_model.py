@@ -269,7 +269,7 @@ def score_hashes(model: Model, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     total, *classes = search(model, words, words, pair_shard, 2, [3, 4, 5, 6])
     (contexts,) = search(model, words, words, word_shard, 0, [1])
     left = sum(column * off for column, off in zip(classes, model.pair_discounts))
-    chance = model.unseen / (model.words + 1)
+    chance = np.full(len(words), model.unseen / (model.words + 1))
     if model.pairs:
         chance = chance + (contexts - taken_off(contexts, model.word_discounts)) / model.pairs
 
