@@ -690,7 +690,10 @@ samples AS (
   SELECT 'H2', CASE WHEN host_is_superhost THEN 'Superhost' ELSE 'Non-Superhost' END, round(r, 10) FROM ratings
   UNION ALL
   SELECT 'H3', CASE WHEN number_of_reviews > 10 THEN 'More than 10 reviews' ELSE '10 or fewer reviews' END, price
-    FROM enriched WHERE price IS NOT NULL AND number_of_reviews IS NOT NULL)
+    FROM enriched WHERE price IS NOT NULL AND number_of_reviews IS NOT NULL
+  UNION ALL  -- every group has a row, also one without values
+  SELECT hypothesis, label, NULL FROM (VALUES ('H1', 'Entire home/apt'), ('H1', 'Private room'), ('H2', 'Superhost'),
+    ('H2', 'Non-Superhost'), ('H3', 'More than 10 reviews'), ('H3', '10 or fewer reviews')) AS g(hypothesis, label))
 SELECT hypothesis, "group", CAST(count(v) AS BIGINT) AS observations, round(avg(v), 4) AS mean,
   round(median(v), 4) AS median, round(CASE WHEN count(v) >= 2 THEN stddev_samp(v) END, 4) AS standard_deviation,
   round(quantile_cont(v, 0.25), 4) AS first_quartile, round(quantile_cont(v, 0.75), 4) AS third_quartile,
