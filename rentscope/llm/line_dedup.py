@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE = ["line_a", "line_b"]  # a line's two 64-bit hashes
-FREQUENT = "etaoinsr"  # letters whose counts tell different lines apart
+COUNTED = "abcdefghijklmnopqrstuvwxyz ."  # characters whose counts tell different lines apart
 
 
 def with_value(value: Column, use) -> Column:
@@ -66,7 +66,8 @@ def band_walk(left: Column, right: Column, edits: int) -> Column:
                 (state["distance"] + change).alias("distance"),
             )
 
-        return with_value(diagonal, across)
+        # From above three times the edits at the edge, no way leads back into reach.
+        return F.when(state["distance"] > 3 * edits, state).otherwise(with_value(diagonal, across))
 
     before = F.struct(
         F.lit((1 << (2 * edits + 1)) - (1 << edits)).cast("long").alias("up"),
@@ -113,13 +114,17 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     shorter = lines.select(*LINE, F.col("line").alias("shorter"))
     longer = lines.select(*(F.col(name).alias(f"other_{name}") for name in LINE), F.col("line").alias("longer"))
     texts = met.join(shorter, LINE).join(longer, other)
-    # An edit changes at most two of the letter counts by one.
-    differing = sum(
-        (F.abs(F.length(F.replace("shorter", F.lit(c))) - F.length("shorter") - F.length(F.replace("longer", F.lit(c))) + F.length("longer")) for c in FREQUENT),
+    # An edit changes at most two of the counts by one. The most frequent letters go first.
+    differing = lambda characters: sum(
+        (
+            F.abs(F.length(F.replace("shorter", F.lit(c))) - F.length("shorter") - F.length(F.replace("longer", F.lit(c))) + F.length("longer"))
+            for c in characters
+        ),
         F.lit(0),
     )
+    alike = F.when(differing("etaoinsr") <= 2 * edits, differing(COUNTED) <= 2 * edits).otherwise(False)
     distance = banded_distance(F.split("shorter", ""), F.split("longer", ""), edits)
-    near = texts.where(F.when(differing <= 2 * edits, distance <= edits).otherwise(False)).select(*LINE, *other)
+    near = texts.where(F.when(alike, distance <= edits).otherwise(False)).select(*LINE, *other)
     return near.union(near.select(*other, *LINE))
 
 
