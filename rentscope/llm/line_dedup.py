@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE = ["line_a", "line_b"]  # a line's two 64-bit hashes
+CLASSES = ["e", "t", "a", "o", "i", "n", "s", "r", "h", "d", "lm", "ucg", "wpb", "fyv", " ", ".,ETAOINS"]
 COUNTED = "abcdefghijklmnopqrstuvwxyz ."  # characters whose counts tell different lines apart
 
 
@@ -84,6 +85,24 @@ def segment(length: Column, number: int, segments: int) -> tuple[Column, Column]
     return number * size + F.greatest(F.lit(0), number - short), size + F.when(number >= short, 1).otherwise(0)
 
 
+def letter_counts(line: Column) -> Column:
+    """Counts of sixteen classes of characters, each modulo 16, in one integer."""
+    counts = (F.length(line) - F.length(F.translate(line, characters, "")) for characters in CLASSES)
+    packed = F.lit(0).cast("long")
+    for place, count in enumerate(counts):
+        packed = packed.bitwiseOR(F.shiftleft((count % 16).cast("long"), 4 * place))
+    return packed
+
+
+def count_difference(one: Column, other: Column) -> Column:
+    """At least how much two lines' letter counts differ in all, from `letter_counts`."""
+    total = F.lit(0)
+    for place in range(len(CLASSES)):
+        apart = F.abs(F.shiftrightunsigned(one, 4 * place).bitwiseAND(F.lit(15)) - F.shiftrightunsigned(other, 4 * place).bitwiseAND(F.lit(15)))
+        total = total + F.least(apart, F.lit(16) - apart)
+    return total
+
+
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs of distinct lines within `edits` edits: their hashes, once in each direction.
 
@@ -102,29 +121,32 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
             for shift in range(max(-left, shorter - right), min(left, shorter + right) + 1):
                 text = F.substring("line", start + shift + 1, size)
                 probes.append(F.xxhash64(length - shorter, F.lit(number), text))
-    index = lines.select(*LINE, length.alias("length"), F.explode(F.array(*stored)).alias("segment"))
+    counts = letter_counts(F.col("line"))
+    index = lines.select(*LINE, length.alias("length"), counts.alias("counts"), F.explode(F.array(*stored)).alias("segment"))
     probe = lines.select(
         *(F.col(name).alias(f"other_{name}") for name in LINE),
         length.alias("other_length"),
+        counts.alias("other_counts"),
         F.explode(F.array(*probes)).alias("segment"),
     )
     other = [f"other_{name}" for name in LINE]
     once = (F.col("length") < F.col("other_length")) | (F.struct(*LINE) < F.struct(*other))
-    met = probe.join(index, "segment").where(once).select(*LINE, *other).distinct()
+    # An edit changes at most two counts by one. As part of the join this keeps a group of many lines
+    # with a common segment from becoming rows for all its pairs.
+    alike = count_difference(F.col("counts"), F.col("other_counts")) <= 2 * edits
+    met = probe.join(index, "segment").where(once & alike).select(*LINE, *other).distinct()
     shorter = lines.select(*LINE, F.col("line").alias("shorter"))
     longer = lines.select(*(F.col(name).alias(f"other_{name}") for name in LINE), F.col("line").alias("longer"))
     texts = met.join(shorter, LINE).join(longer, other)
-    # An edit changes at most two of the counts by one. The most frequent letters go first.
-    differing = lambda characters: sum(
+    differing = sum(
         (
             F.abs(F.length(F.replace("shorter", F.lit(c))) - F.length("shorter") - F.length(F.replace("longer", F.lit(c))) + F.length("longer"))
-            for c in characters
+            for c in COUNTED
         ),
         F.lit(0),
     )
-    alike = F.when(differing("etaoinsr") <= 2 * edits, differing(COUNTED) <= 2 * edits).otherwise(False)
     distance = banded_distance(F.split("shorter", ""), F.split("longer", ""), edits)
-    near = texts.where(F.when(alike, distance <= edits).otherwise(False)).select(*LINE, *other)
+    near = texts.where(F.when(differing <= 2 * edits, distance <= edits).otherwise(False)).select(*LINE, *other)
     return near.union(near.select(*other, *LINE))
 
 
