@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINE = ["line_a", "line_b"]  # a line's two 64-bit hashes
+LINE = ["line_a", "line_b"]  # a line's hashes of 64 and 32 bits
 COUNTED = "abcdefghijklmnopqrstuvwxyz ."  # characters whose counts tell different lines apart
 
 
@@ -77,11 +77,22 @@ def band_walk(left: Column, right: Column, edits: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.size(right)), before, column, lambda state: state["distance"])
 
 
-def segment(length: Column, number: int, segments: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of a segment; the last ones take the remainder."""
-    short = segments - length % segments
-    size = F.floor(length / segments).cast("int")
-    return number * size + F.greatest(F.lit(0), number - short), size + F.when(number >= short, 1).otherwise(0)
+def segment_hash(edits: int) -> Column:
+    """Hash of one segment of a line `shorter` characters shorter, read `shift` characters to the right.
+
+    `wide` holds four bytes for every character, so that a substring is a plain
+    copy. The last segments take the remainder of the length.
+    """
+    segments, length, number = edits + 1, F.col("length") - F.col("shorter"), F.col("number")
+    size, short = F.expr(f"(length - shorter) div {segments}").cast("int"), segments - length % segments
+    start = number * size + F.greatest(F.lit(0), number - short) + F.col("shift")
+    text = F.substring("wide", 4 * start + 1, 4 * (size + F.when(number >= short, 1).otherwise(0)))
+    return F.xxhash64(length, number, text)
+
+
+def letter_counts(line: Column) -> Column:
+    """How often each of the counted characters occurs in a line."""
+    return F.array(*(F.length(line) - F.length(F.replace(line, F.lit(c))) for c in COUNTED))
 
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -89,43 +100,50 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
 
     `lines` has the two hash columns and `line`. A probing line looks for lines
     as long as itself or shorter, at offsets that leave enough edits for the
-    segments on either side.
+    segments on either side. First the index and the probes are reduced to
+    entries that meet at all; only those take their texts along. Lines whose
+    letter counts differ too much for the edits never become a pair.
     """
-    segments, length = edits + 1, F.length("line")
-    stored, probes = [], []
-    for number in range(segments):
-        start, size = segment(length, number, segments)
-        stored.append(F.xxhash64(length, F.lit(number), F.substring("line", start + 1, size)))
-        for shorter in range(segments):
-            start, size = segment(length - shorter, number, segments)
-            left, right = number, edits - number
-            for shift in range(max(-left, shorter - right), min(left, shorter + right) + 1):
-                text = F.substring("line", start + shift + 1, size)
-                probes.append(F.xxhash64(length - shorter, F.lit(number), text))
-    index = lines.select(*LINE, length.alias("length"), F.explode(F.array(*stored)).alias("segment"))
-    probe = lines.select(
-        *(F.col(name).alias(f"other_{name}") for name in LINE),
-        length.alias("other_length"),
-        F.explode(F.array(*probes)).alias("segment"),
-    )
-    other = [f"other_{name}" for name in LINE]
-    once = (F.col("length") < F.col("other_length")) | (F.struct(*LINE) < F.struct(*other))
-    met = probe.join(index, "segment").where(once).select(*LINE, *other).distinct()
-    shorter = lines.select(*LINE, F.col("line").alias("shorter"))
-    longer = lines.select(*(F.col(name).alias(f"other_{name}") for name in LINE), F.col("line").alias("longer"))
-    texts = met.join(shorter, LINE).join(longer, other)
-    # An edit changes at most two of the counts by one. The most frequent letters go first.
-    differing = lambda characters: sum(
-        (
-            F.abs(F.length(F.replace("shorter", F.lit(c))) - F.length("shorter") - F.length(F.replace("longer", F.lit(c))) + F.length("longer"))
-            for c in characters
-        ),
-        F.lit(0),
-    )
-    alike = F.when(differing("etaoinsr") <= 2 * edits, differing(COUNTED) <= 2 * edits).otherwise(False)
-    distance = banded_distance(F.split("shorter", ""), F.split("longer", ""), edits)
-    near = texts.where(F.when(alike, distance <= edits).otherwise(False)).select(*LINE, *other)
-    return near.union(near.select(*other, *LINE))
+    stored = [(number, 0, 0) for number in range(edits + 1)]
+    probes = [
+        (number, shorter, shift)
+        for number in range(edits + 1)
+        for shorter in range(edits + 1)
+        for shift in range(max(-number, shorter - edits + number), min(number, shorter + edits - number) + 1)
+    ]
+    wide = lines.select(*LINE, F.encode("line", "UTF-32").alias("wide"))
+    measured = wide.withColumn("length", (F.octet_length("wide") / 4).cast("int"))
+
+    def entries(places: list[tuple[int, int, int]]) -> DataFrame:
+        """A row for each line and place, with the segment's hash."""
+        listed = F.array(*(F.struct(*(F.lit(n).alias(name) for n, name in zip(place, ("number", "shorter", "shift")))) for place in places))
+        return measured.select("*", F.inline(listed)).select(*LINE, segment_hash(edits).alias("segment"))
+
+    index, probe = entries(stored), entries(probes)
+
+    def meeting(some: DataFrame, others: DataFrame) -> DataFrame:
+        """Those of `some` entries whose segment another line has among `others`, with text, length and letter counts."""
+        here, there = (F.struct(*(f"{side}.{name}" for name in LINE)) for side in ("here", "there"))
+        same = (F.col("here.segment") == F.col("there.segment")) & (here != there)
+        met = some.alias("here").join(others.alias("there"), same, "left_semi").join(lines, LINE)
+        return met.select(
+            "segment", F.struct(*LINE).alias("id"), "line", F.length("line").alias("length"), letter_counts(F.col("line")).alias("counts")
+        )
+
+    shorter, longer = meeting(index, probe).alias("shorter"), meeting(probe, index).alias("longer")
+    # An edit changes at most two of the counts by one.
+    differences = F.zip_with("shorter.counts", "longer.counts", lambda a, b: F.abs(a - b))
+    pairs = longer.join(
+        shorter,
+        (F.col("shorter.segment") == F.col("longer.segment"))
+        & ((F.col("shorter.length") < F.col("longer.length")) | (F.col("shorter.id") < F.col("longer.id")))
+        & (F.aggregate(differences, F.lit(0), lambda total, difference: total + difference) <= 2 * edits),
+    ).select(*(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("shorter", "longer") for name in ("id", "line")))
+    distance = banded_distance(F.split("shorter_line", ""), F.split("longer_line", ""), edits)
+    near = pairs.dropDuplicates(["shorter_id", "longer_id"]).where(distance <= edits)
+    pair = lambda one, other: F.struct(F.col(one).alias("one"), F.col(other).alias("other"))
+    ends = near.select(F.inline(F.array(pair("shorter_id", "longer_id"), pair("longer_id", "shorter_id"))))
+    return ends.select("one.*", *(F.col(f"other.{name}").alias(f"other_{name}") for name in LINE))
 
 
 def recurring_lines(documents: DataFrame, key: str, text: str, edits: int = 2, shortest: int = 20, copies: int = 6) -> DataFrame:
@@ -141,7 +159,7 @@ def recurring_lines(documents: DataFrame, key: str, text: str, edits: int = 2, s
         raise ValueError("lines must be longer than twice the edits")
     found = documents.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("position", "line"))
     found = found.where(F.length("line") >= shortest).select(
-        "key", "position", "line", F.xxhash64("line").alias(LINE[0]), F.xxhash64(F.lit(1), "line").alias(LINE[1])
+        "key", "position", "line", F.xxhash64("line").alias(LINE[0]), F.hash("line").alias(LINE[1])
     )
     places = found.select("key", "position", *LINE)
     seen = places.groupBy(*LINE).agg(F.min(F.struct("key", "position")).alias("first"), F.count("*").alias("seen"))
