@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 LINE = ["line_a", "line_b"]  # a line's hashes of 64 and 32 bits
 COUNTED = "abcdefghijklmnopqrstuvwxyz ."  # characters whose counts tell different lines apart
+SHARES = 16  # tasks that the places of one line are dealt to
 
 
 def with_value(value: Column, use) -> Column:
@@ -171,7 +172,10 @@ def recurring_lines(documents: DataFrame, key: str, text: str, edits: int = 2, s
         .where(F.col("seen") + F.coalesce("near_seen", F.lit(0)) > copies)
         .select(*LINE, F.least("first", "near_first").alias("kept"))
     )
-    repeats = places.join(recurring, LINE).where(~F.struct("key", "position").eqNullSafe(F.col("kept")))
+    # One line may hold a large share of all places: deal them to several tasks.
+    dealt = places.withColumn("share", F.pmod(F.xxhash64("key", "position"), F.lit(SHARES)).cast("int"))
+    recurring = recurring.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    repeats = dealt.join(recurring, [*LINE, "share"]).where(~F.struct("key", "position").eqNullSafe(F.col("kept")))
     return repeats.select(F.col("key").alias(key), "position")
 
 
