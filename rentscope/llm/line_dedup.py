@@ -147,14 +147,18 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     return ends.select("one.*", *(F.col(f"other.{name}").alias(f"other_{name}") for name in LINE))
 
 
-def recurring_lines(documents: DataFrame, key: str, text: str, edits: int = 2, shortest: int = 20, copies: int = 6) -> DataFrame:
+def recurring_lines(
+    documents: DataFrame, key: str, text: str, edits: int = 2, shortest: int = 20, long: int = 40, copies: int = 6
+) -> DataFrame:
     """Lines to remove: one row for each, with `key` and the line's `position` from 0.
 
-    A line recurs if it and the lines within `edits` edits of it occur more
-    than `copies` times in the corpus. Its first occurrence, by key and
-    position, stays; all others are listed. Lines of fewer than `shortest`
-    characters stay, as do null and empty texts. Documents that share a key
-    are treated alike; null keys come first.
+    A line of `long` characters or more recurs if it, or a line within `edits`
+    edits of it, occurs a second time in the corpus. Shorter lines may be alike
+    by chance: they recur if they and the lines near them, all shorter than
+    `long`, occur more than `copies` times. The first of these occurrences, by
+    key and position, stays; all others are listed. Lines of fewer than
+    `shortest` characters stay, as do null and empty texts. Documents that
+    share a key are treated alike; null keys come first.
     """
     if shortest <= 2 * edits:
         raise ValueError("lines must be longer than twice the edits")
@@ -163,13 +167,15 @@ def recurring_lines(documents: DataFrame, key: str, text: str, edits: int = 2, s
         "key", "position", "line", F.xxhash64("line").alias(LINE[0]), F.hash("line").alias(LINE[1])
     )
     places = found.select("key", "position", *LINE)
-    seen = places.groupBy(*LINE).agg(F.min(F.struct("key", "position")).alias("first"), F.count("*").alias("seen"))
+    seen = found.groupBy(*LINE).agg(
+        F.min(F.struct("key", "position")).alias("first"), F.count("*").alias("seen"), F.max(F.length("line") >= long).alias("long")
+    )
     near = similar_lines(found.groupBy(*LINE).agg(F.first("line").alias("line")), edits)
-    others = near.join(seen.select(*(F.col(name).alias(f"other_{name}") for name in LINE), "first", "seen"), [f"other_{n}" for n in LINE])
-    others = others.groupBy(*LINE).agg(F.min("first").alias("near_first"), F.sum("seen").alias("near_seen"))
+    others = near.join(seen.select(*(F.col(name).alias(f"other_{name}") for name in LINE), "first", "seen", "long"), [f"other_{n}" for n in LINE])
+    others = others.groupBy(*LINE).agg(F.min("first").alias("near_first"), F.sum("seen").alias("near_seen"), F.max("long").alias("near_long"))
     recurring = (
         seen.join(others, LINE, "left")
-        .where(F.col("seen") + F.coalesce("near_seen", F.lit(0)) > copies)
+        .where(F.col("seen") + F.coalesce("near_seen", F.lit(0)) > F.when(F.col("long") | F.col("near_long"), 1).otherwise(copies))
         .select(*LINE, F.least("first", "near_first").alias("kept"))
     )
     # One line may hold a large share of all places: deal them to several tasks.

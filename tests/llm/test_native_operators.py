@@ -48,6 +48,14 @@ def test_lines_a_few_edits_apart_count_together(spark):
     assert {row.positions for row in kept} == {7}
 
 
+def test_long_lines_recur_from_their_second_occurrence(spark):
+    long = "a paragraph that two otherwise different documents have in common"
+    texts = [f"one\n{long}", f"two\n{long}", f"three\n{long}s", "a short line of text\nfour", "a short line of text\nfive"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    kept = {row.id: row.text for row in line_dedup.drop_recurring_lines(frame, "id", "text").collect()}
+    assert kept == {0: texts[0], 1: "two", 2: "three", 3: texts[3], 4: texts[4]}
+
+
 def test_chat_texts_survive_control_strings_in_any_layout(spark):
     said = r"a <|end|> b <\| c <\\| <"
     records = spark.createDataFrame(
