@@ -8,6 +8,8 @@ claim them again.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,12 +82,37 @@ RULES = (
     ("All-Rights-Reserved", ("reserved",)),
 )
 
+SENTENCE_END = r"(?<=[.;:!?])\s+"
+
 
 def normalised(sentence: str) -> str:
     """Lower-case letters and digits, with single spaces for all else."""
     return " ".join("".join(c if c.isascii() and c.isalnum() else " " for c in sentence.lower()).split())
 
 
+def known_parts() -> dict[str, str]:
+    """Identifiers of the known sentences by their normalised text.
+
+    A sentence with marks inside is several parts, as it is in a text; these
+    are numbered from 1.
+    """
+    found = {}
+    for name, sentence in SENTENCES.items():
+        parts = re.split(SENTENCE_END, sentence)
+        for number, part in enumerate(parts, 1):
+            found.setdefault(normalised(part), name if len(parts) == 1 else f"{name}-{number}")
+    return found
+
+
+def rules_by_part() -> list[tuple[str, list[str]]]:
+    """The rules, with the identifiers of their sentences' parts."""
+    known = known_parts()
+    return [
+        (licence, [known[normalised(part)] for name in names for part in re.split(SENTENCE_END, SENTENCES[name])])
+        for licence, names in RULES
+    ]
+
+
 def licence_notices(documents: DataFrame, key: str, text: str) -> DataFrame:
     """The licences each text names: `key`, `licences` (distinct, in rule order) and `sentences`.
 
@@ -95,18 +122,18 @@ def licence_notices(documents: DataFrame, key: str, text: str) -> DataFrame:
     Null and empty texts name none. Rows are looked at one by one, so repeated
     and null keys are kept; other columns are left out.
     """
-    known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (normalised(sentence), name)))
+    known = F.create_map(*(F.lit(x) for known_part in known_parts().items() for x in known_part))
     words = lambda part: F.trim(F.regexp_replace(F.lower(part), "[^a-z0-9]+", " "))
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), r"(?<=[.;:!?])\s+|\n")
+    lines = F.split(F.coalesce(F.col(text), F.lit("")), rf"{SENTENCE_END}|\n")
     # A wrapped sentence is found in the text as a whole, where line ends count as spaces.
-    whole = F.split(F.coalesce(F.col(text), F.lit("")), r"(?<=[.;:!?])\s+|\n\s*\n")
+    whole = F.split(F.coalesce(F.col(text), F.lit("")), rf"{SENTENCE_END}|\n\s*\n")
     look_up = lambda parts: F.filter(F.transform(parts, lambda part: F.try_element_at(known, words(part))), lambda name: name.isNotNull())
     found = documents.select(F.col(key), look_up(lines).alias("by_line"), look_up(whole).alias("sentences"))
     found = found.select(
         F.col(key), F.when(F.size("by_line") > F.size("sentences"), F.col("by_line")).otherwise(F.col("sentences")).alias("sentences")
     )
     rules = F.array(
-        *(F.struct(F.lit(licence).alias("licence"), F.lit(f" {'  '.join(names)} ").alias("names")) for licence, names in RULES)
+        *(F.struct(F.lit(licence).alias("licence"), F.lit(f" {'  '.join(names)} ").alias("names")) for licence, names in rules_by_part())
     )
     before = F.struct(
         F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("licences")

@@ -75,3 +75,9 @@ def test_longer_licence_rules_take_their_sentences(spark):
     texts = [bsd, "text\nReleased under the  MIT license.\nAll rights reserved.", "This mentions a licence.", None]
     rows = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text").collect()
     assert [row.licences for row in sorted(rows)] == [["BSD-3-Clause"], ["MIT", "All-Rights-Reserved"], [], []]
+
+
+def test_every_licence_rule_finds_its_own_notice(spark):
+    texts = [" ".join(licences.SENTENCES[name] for name in names) for _, names in licences.RULES]
+    rows = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text").collect()
+    assert [row.licences for row in sorted(rows)] == [[licence] for licence, _ in licences.RULES]
