@@ -8,9 +8,9 @@ claim them again.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Known sentences of licence notices, by identifier.
@@ -90,50 +90,39 @@ def normalised(sentence: str) -> str:
     return " ".join("".join(c if c.isascii() and c.isalnum() else " " for c in sentence.lower()).split())
 
 
-def known_parts() -> dict[str, str]:
-    """Identifiers of the known sentences by their normalised text.
+def marked_words(text: Column) -> Column:
+    """The text's words in lower case, with S between sentences, L between lines and spaces elsewhere."""
+    marked = F.translate(F.regexp_replace(F.lower(text), SENTENCE_END, "S"), "\n", "L")
+    return F.trim(F.regexp_replace(F.regexp_replace(marked, "[^a-z0-9SL]+", " "), " ?([SL]) ?", "$1"))
 
-    A sentence with marks inside is several parts, as it is in a text; these
-    are numbered from 1.
-    """
-    found = {}
-    for name, sentence in SENTENCES.items():
-        parts = re.split(SENTENCE_END, sentence)
-        for number, part in enumerate(parts, 1):
-            found.setdefault(normalised(part), name if len(parts) == 1 else f"{name}-{number}")
-    return found
 
+def any_sentence(sentences: Iterable[str]) -> str:
+    """A pattern for normalised sentences in marked words, from the start of a line or sentence to an end of one.
 
-def rules_by_part() -> list[tuple[str, list[str]]]:
-    """The rules, with the identifiers of their sentences' parts."""
-    known = known_parts()
-    return [
-        (licence, [known[normalised(part)] for name in names for part in re.split(SENTENCE_END, SENTENCES[name])])
-        for licence, names in RULES
-    ]
+    Lines and sentence marks may also end inside a known sentence, as notices are wrapped and some hold a
+    semicolon or colon. Where one sentence begins like another, the longer one is taken.
+    """
+    longest_first = sorted(sentences, key=len, reverse=True)
+    return f"(?<![a-z0-9 ])(?:{'|'.join(sentence.replace(' ', '[ LS]') for sentence in longest_first)})(?![a-z0-9 ])"
 
 
 def licence_notices(documents: DataFrame, key: str, text: str) -> DataFrame:
     """The licences each text names: `key`, `licences` (distinct, in rule order) and `sentences`.
 
     `sentences` lists the identifiers of all known sentences in the order of
-    the text. A notice may be wrapped over several lines if its sentence is
-    known; empty lines, and sentence marks before white space, end a sentence.
-    Null and empty texts name none. Rows are looked at one by one, so repeated
-    and null keys are kept; other columns are left out.
+    the text. A sentence begins and ends with a line, or at a sentence mark
+    before white space, and may be wrapped over several lines, but not across
+    empty ones. Null and empty texts name none. Rows are looked at one by one,
+    so repeated and null keys are kept; other columns are left out.
     """
-    known = F.create_map(*(F.lit(x) for known_part in known_parts().items() for x in known_part))
-    words = lambda part: F.trim(F.regexp_replace(F.lower(part), "[^a-z0-9]+", " "))
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), rf"{SENTENCE_END}|\n")
-    # A wrapped sentence is found in the text as a whole, where line ends count as spaces.
-    whole = F.split(F.coalesce(F.col(text), F.lit("")), rf"{SENTENCE_END}|\n\s*\n")
-    look_up = lambda parts: F.filter(F.transform(parts, lambda part: F.try_element_at(known, words(part))), lambda name: name.isNotNull())
-    found = documents.select(F.col(key), look_up(lines).alias("by_line"), look_up(whole).alias("sentences"))
-    found = found.select(
-        F.col(key), F.when(F.size("by_line") > F.size("sentences"), F.col("by_line")).otherwise(F.col("sentences")).alias("sentences")
+    names = {normalised(sentence): name for name, sentence in SENTENCES.items()}
+    known = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    hits = F.regexp_extract_all(marked_words(F.coalesce(F.col(text), F.lit(""))), F.lit(any_sentence(names)), F.lit(0))
+    found = documents.select(
+        F.col(key), F.transform(hits, lambda hit: F.try_element_at(known, F.translate(hit, "LS", "  "))).alias("sentences")
     )
     rules = F.array(
-        *(F.struct(F.lit(licence).alias("licence"), F.lit(f" {'  '.join(names)} ").alias("names")) for licence, names in rules_by_part())
+        *(F.struct(F.lit(licence).alias("licence"), F.lit(f" {'  '.join(names)} ").alias("names")) for licence, names in RULES)
     )
     before = F.struct(
         F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("licences")

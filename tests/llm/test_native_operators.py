@@ -1,6 +1,7 @@
 """Quality rules, line removal, chat formatting and licence notices on small made-up rows."""
 
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -81,3 +82,17 @@ def test_every_licence_rule_finds_its_own_notice(spark):
     texts = [" ".join(licences.SENTENCES[name] for name in names) for _, names in licences.RULES]
     rows = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text").collect()
     assert [row.licences for row in sorted(rows)] == [[licence] for licence, _ in licences.RULES]
+
+
+def test_wrapped_and_single_line_notices_are_found_together(spark):
+    bsd = [licences.SENTENCES[name] for name in ("bsd-permit", "bsd-source", "bsd-binary")]
+    wrapped = "\n".join(" * " + line for sentence in bsd for line in textwrap.wrap(sentence, 50))
+    texts = [
+        f"{wrapped}\n\nPictures\nLicensed under CC BY 4.0.\nmore text",
+        f"Pictures\nLicensed under CC BY 4.0.\nCode\n{wrapped}",
+        "Licensed under\n\nCC BY 4.0.",
+        "Not licensed under CC BY 4.0.",
+    ]
+    rows = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text").collect()
+    assert [row.licences for row in sorted(rows)] == [["CC-BY-4.0", "BSD-2-Clause"]] * 2 + [[], []]
+    assert [row.sentences[0] for row in sorted(rows)[:2]] == ["bsd-permit", "cc-by-name"]
