@@ -33,12 +33,6 @@ SENTENCES = {
     "apache-2-name": "Licensed under the Apache License, Version 2.0.",
     "apache-2-the-license": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-2-comply": "you may not use this file except in compliance with the License.",
-    "gpl-3-name": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."
-    ),
     "cc-by-name": "Licensed under CC BY 4.0.",
     "cc-by-sa-name": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-name": "Licensed under CC BY-NC 4.0.",
@@ -59,9 +53,72 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission."
     ),
+    "mpl-2-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl-1.1-subject": 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");',
+    "isc-title": "ISC License",
+    "isc-permit": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "isc-permit-and": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "0bsd-permit": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."
+    ),
+    "cc0-name": "Licensed under CC0 1.0.",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-dedicated": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights "
+        "to this software to the public domain worldwide."
+    ),
+    "unlicense-free": "This is free and unencumbered software released into the public domain.",
+    "boost-name": "Distributed under the Boost Software License, Version 1.0.",
+    "epl-2-terms": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0"
+    ),
+    "zlib-permit": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions:"
+    ),
     "reserved": "All rights reserved.",
 }
 
+# The other Creative Commons licences, as their notices name them.
+CC_KINDS = {
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for kind, title in CC_KINDS.items():
+    SENTENCES[f"cc-{kind.lower()}-work"] = f"This work is licensed under a Creative Commons {title} 4.0 International License."
+
+# The GNU licences share their wording. A notice's first words differ with the work: "This library is free software;".
+GNU_RULES = []
+for family, title, versions in (
+    ("GPL", "General", ("2", "3")),
+    ("LGPL", "Library General", ("2",)),
+    ("LGPL", "Lesser General", ("2.1", "3")),
+    ("AGPL", "Affero General", ("3",)),
+):
+    for version in versions:
+        licence, name = f"{family}-{version if '.' in version else version + '.0'}", f"{family.lower()}-{version}"
+        terms = f"you can redistribute it and/or modify it under the terms of the GNU {title} Public License"
+        published = "as published by the Free Software Foundation"
+        SENTENCES |= {
+            f"{name}-later": f"{terms} {published}, either version {version} of the License, or (at your option) any later version.",
+            f"{name}-of-the-license": f"{terms} {published}, version {version} of the License.",
+            f"{name}-only": f"{terms} {published}, version {version}.",
+            f"{name}-kernel": f"{terms} version {version} {published}.",
+            f"{name}-name": f"This work is licensed under the GNU {title} Public License, version {version}.",
+        }
+        GNU_RULES.append((f"{licence}-or-later", (f"{name}-later",)))
+        GNU_RULES += [(f"{licence}-only", (f"{name}-{form}",)) for form in ("of-the-license", "only", "kernel", "name")]
+
 # Licences and the sentences that, in this order, give them away. Earlier rules go first.
 RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
@@ -71,12 +128,25 @@ RULES = (
     ("MIT", ("mit-title-short",)),
     ("Apache-2.0", ("apache-2-the-license", "apache-2-comply")),
     ("Apache-2.0", ("apache-2-name",)),
-    ("GPL-3.0-or-later", ("gpl-free",)),
-    ("GPL-3.0-only", ("gpl-3-name",)),
+    *GNU_RULES,
+    ("MPL-2.0", ("mpl-2-subject",)),
+    ("MPL-1.1", ("mpl-1.1-subject",)),
+    ("ISC", ("isc-permit",)),
+    ("ISC", ("isc-permit-and",)),
+    ("ISC", ("isc-title",)),
+    ("0BSD", ("0bsd-permit",)),
+    ("CC0-1.0", ("cc0-dedicated",)),
+    ("CC0-1.0", ("cc0-name",)),
+    ("CC0-1.0", ("cc0-title",)),
+    ("Unlicense", ("unlicense-free",)),
+    ("BSL-1.0", ("boost-name",)),
+    ("EPL-2.0", ("epl-2-terms",)),
+    ("Zlib", ("zlib-permit",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-name",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-name",)),
     ("CC-BY-4.0", ("cc-by-name",)),
     ("CC-BY-4.0", ("cc-by-work",)),
+    *((f"CC-{kind}-4.0", (f"cc-{kind.lower()}-work",)) for kind in CC_KINDS),
     ("BSD-3-Clause", ("bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-permit", "bsd-source", "bsd-binary")),
     ("All-Rights-Reserved", ("reserved",)),

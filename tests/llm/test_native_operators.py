@@ -96,3 +96,20 @@ def test_wrapped_and_single_line_notices_are_found_together(spark):
     rows = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text").collect()
     assert [row.licences for row in sorted(rows)] == [["CC-BY-4.0", "BSD-2-Clause"]] * 2 + [[], []]
     assert [row.sentences[0] for row in sorted(rows)[:2]] == ["bsd-permit", "cc-by-name"]
+
+
+def test_notices_of_common_licences_are_recognised(spark):
+    gnu = "free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n"
+    later = "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version."
+    notices = {
+        "GPL-2.0-or-later": "This program is " + gnu.format(";", "General") + later.format(";", 2),
+        "GPL-3.0-or-later": "This program is " + gnu.format(":", "General") + later.format(",", 3),
+        "LGPL-2.1-or-later": "This library is " + gnu.format(";", "Lesser General") + later.format(";", 2.1),
+        "AGPL-3.0-or-later": "This program is " + gnu.format(":", "Affero General") + later.format(",", 3),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not",
+        "ISC": "ISC License\n\nCopyright (c) 2020, A. Name",
+        "CC0-1.0": "CC0 1.0 Universal\n\nStatement of Purpose",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+    }
+    rows = licences.licence_notices(spark.createDataFrame(list(notices.items()), "id string, text string"), "id", "text").collect()
+    assert {row.id: row.licences for row in rows} == {licence: [licence] for licence in notices}
