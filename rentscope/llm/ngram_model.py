@@ -1,13 +1,17 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Training counts word pairs inside tasks, ships them as blocks of sorted
-hashes, and merges them by the first word's hash range. Each range becomes one
-file of sorted hash arrays in a folder that all workers share. Scoring tasks
-map these files into memory and search them in batches, so a worker's own
-memory does not grow with the model.
+Training counts word sequences inside tasks, ships them as blocks sorted by
+the hash of their context, the words before the last, and merges them by hash
+range. Each merge hands on the sequences without their first word, down to
+single words. Each range becomes one file of sorted hash arrays for every
+length, in a folder that all workers share. Scoring tasks map these files into
+memory and search them in batches, so a worker's own memory does not grow with
+the model.
 
 A text is its words, lower-cased in ASCII and split at ASCII white space, and
-then one end mark. The first word's context is a start mark.
+then one end mark. Start marks fill the first words' contexts. Shorter
+sequences count the distinct words before them; those that begin with a start
+mark have no other word before them and keep their occurrences.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 
 from rentscope.llm.batches import WordCache, map_slices
 
-TASK_TOKENS = 3_000_000  # tokens a task counts before it ships its pairs
+TASK_TOKENS = 3_000_000  # tokens a task counts before it ships its sequences
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that no bit of the first word is lost
 
 hash_word = WordCache(lambda word: xxhash.xxh3_64_digest(word)[::-1])
@@ -38,12 +42,11 @@ class Model(NamedTuple):
 
     folder: str
     shards: int
+    order: int  # words in the longest sequences
     tokens: int
     words: int
-    documents: int
     pairs: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
+    discounts: tuple[tuple[float, float, float], ...]  # for single words, pairs and so on
     unseen: float  # share of the word distribution spread evenly over all words
 
 
@@ -58,26 +61,46 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def sequence_keys(words: np.ndarray) -> np.ndarray:
+    """One hash for each column of words."""
+    return reduce(pair_keys, words)
+
+
+def context_keys(words: np.ndarray) -> np.ndarray:
+    """One hash for all but the last word of each column; a single word stands for itself."""
+    return sequence_keys(words[:-1] if len(words) > 1 else words)
+
+
 def borders(shards: int) -> np.ndarray:
     """The least hash of every shard but the first."""
     return np.array([(n << 64) // shards for n in range(1, shards)], np.uint64)
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, the place of one row of each, and their summed counts."""
+    """Distinct keys in order, the place of one column of each, and their summed counts."""
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    sums = np.add.reduceat(counts[order], first, dtype=counts.dtype) if len(keys) else counts
+    sums = np.add.reduceat(counts[:, order], first, axis=1, dtype=counts.dtype) if len(keys) else counts
     return keys[first], order[first], sums
 
 
-def blocks(shards: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """Rows of packed columns, one for each shard that has keys; `keys` are sorted."""
-    cuts = [0, *np.searchsorted(keys, borders(shards)), len(keys)]
+def blocks(shards: int, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+    """Distinct sequences, one to a column, with their summed counts: a packed row for each shard that has any."""
+    _, place, counts = summed(sequence_keys(words), counts)
+    words = words[:, place]
+    contexts = context_keys(words)
+    order = np.argsort(contexts)
+    words, counts = words[:, order], counts[:, order]
+    cuts = [0, *np.searchsorted(contexts[order], borders(shards)), len(order)]
     for shard, (low, high) in enumerate(zip(cuts, cuts[1:])):
         if low < high:
-            yield shard, *(column[low:high].tobytes() for column in (keys, *columns))
+            yield shard, words[:, low:high].tobytes(), counts[:, low:high].tobytes()
+
+
+def unpacked(column: pa.ChunkedArray, rows: int) -> np.ndarray:
+    """The packed blocks of a column side by side."""
+    return np.concatenate([np.frombuffer(block, "<u8").reshape(rows, -1) for block in column.to_pylist()], axis=1)
 
 
 def write_arrays(folder: str, name: str, *arrays: np.ndarray) -> None:
@@ -105,34 +128,32 @@ def map_arrays(folder: str, name: str, *kinds: str) -> list[np.ndarray]:
     return arrays
 
 
-@lru_cache(maxsize=400)
-def pair_shard(folder: str, shard: int) -> list[np.ndarray]:
-    """Pair keys and counts, then words with their counts and the mass their followers leave."""
-    return map_arrays(folder, f"pairs-{shard:05}", "u8", "u4", "u8", "u8", "u4", "u4", "u4")
+@lru_cache(maxsize=450)
+def sequence_shard(length: int, folder: str, shard: int) -> list[np.ndarray]:
+    """Sequence keys and counts, then contexts with their counts and how many followers count 1, 2 and more."""
+    return map_arrays(folder, f"sequences-{length}-{shard:05}", "u8", "u4", "u8", "u8", "u4", "u4", "u4")
 
 
-@lru_cache(maxsize=400)
+@lru_cache(maxsize=250)
 def word_shard(folder: str, shard: int) -> list[np.ndarray]:
-    """Words and the number of distinct words seen before each."""
-    return map_arrays(folder, f"words-{shard:05}", "u8", "u8")
+    """Words, the number of distinct words seen before each, and their occurrences."""
+    return map_arrays(folder, f"words-{shard:05}", "u8", "u8", "u8")
 
 
-def count_pairs(shards: int):
-    """Word pairs of each task's texts, summed and cut into blocks by the first word."""
-    names = ["shard", "first", "second", "count"]
+def count_sequences(shards: int, order: int):
+    """Sequences of `order` words of each task's texts, summed and cut into blocks by their context."""
 
     def ship(texts: list[bytes]) -> pa.RecordBatch:
-        hashes = np.frombuffer(b"".join(START + text + END for text in texts), "<u8")
-        inner = np.ones(len(hashes), bool)
-        inner[np.cumsum([len(text) // 8 + 2 for text in texts]) - 1] = False
-        first = hashes[inner]
-        second = hashes[np.flatnonzero(inner) + 1]
-        _, place, counts = summed(pair_keys(first, second), np.ones(len(first), np.uint32))
-        order = np.argsort(first[place])
-        place, counts = place[order], counts[order]
-        columns = zip(*blocks(shards, first[place], second[place], counts))
-        kinds = [pa.int32(), *[pa.binary()] * 3]
-        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
+        hashes = np.frombuffer(b"".join(START * (order - 1) + text + END for text in texts), "<u8")
+        ends = np.cumsum([len(text) // 8 + order for text in texts])
+        whole = np.ones(len(hashes), bool)
+        for back in range(1, order):
+            whole[ends - back] = False
+        at = np.flatnonzero(whole)
+        words = np.stack([hashes[at + n] for n in range(order)])
+        columns = zip(*blocks(shards, words, np.ones((2, len(at)), np.uint64)))
+        kinds = [pa.int32(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], ["shard", "words", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, held = [], 0
@@ -155,46 +176,40 @@ def count_classes(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=5)[1:5].tolist()
 
 
-def merge_pairs(folder: str, shards: int):
-    """Write one range's pairs and hand on, for each second word, how many words it follows."""
-    names = ["shard", "word", "contexts", "figures"]
-
-    def run(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        first, second, counts = (
-            np.frombuffer(b"".join(table[name].to_pylist()), kind)
-            for name, kind in (("first", "u8"), ("second", "u8"), ("count", "u4"))
-        )
-        keys, place, counts = summed(pair_keys(first, second), counts)
-        first, second = first[place], second[place]
-        words, word = np.unique(first, return_inverse=True)
-        total = np.bincount(word, counts, len(words)).astype(np.uint64)
-        classes = [np.bincount(word[chosen], minlength=len(words)).astype(np.uint32) for chosen in (counts == 1, counts == 2, counts > 2)]
-        write_arrays(folder, f"pairs-{shard:05}", keys, counts.astype(np.uint32), words, total, *classes)
-        starts = int(total[words == np.frombuffer(START, "<u8")].sum())
-        followers, _, contexts = summed(second, np.ones(len(second), np.uint64))
-        rows = [(*row, None) for row in blocks(shards, followers, contexts)]
-        # The figures of all ranges meet in a group of their own.
-        rows.append((-1, None, None, [*count_classes(counts), int(total.sum()), len(keys), starts]))
-        kinds = [pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
-        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
+def merge_sequences(folder: str, shards: int, order: int, length: int):
+    """Write one range's sequences of `length` words and hand on those without their first word.
 
-    return run
-
-
-def merge_words(folder: str):
-    """Write one range's words with the number of distinct words before each."""
+    `counts` holds the count that the model uses and the occurrences in the
+    texts. The figures of all ranges meet in a group of their own: four count
+    classes for each length, then words, pairs and tokens.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         if shard < 0:
-            figures = np.sum(table["figures"].to_pylist(), axis=0).tolist()
+            figures, rows = np.sum(table["figures"].to_pylist(), axis=0), []
         else:
-            words, contexts = (np.frombuffer(b"".join(table[name].to_pylist()), "u8") for name in ("word", "contexts"))
-            words, _, contexts = summed(words, contexts)
-            write_arrays(folder, f"words-{shard:05}", words, contexts)
-            figures = [*count_classes(contexts), len(words), 0, 0]
-        return pa.table([pa.array([shard < 0]), pa.array([figures], pa.list_(pa.int64()))], ["of_pairs", "figures"])
+            figures, rows = np.zeros(4 * order + 3, np.int64), []
+            words, counts = unpacked(table["words"], length), unpacked(table["counts"], 2)
+            keys, place, (counts, occurrences) = summed(sequence_keys(words), counts)
+            words = words[:, place]
+            if length == 1:
+                write_arrays(folder, f"words-{shard:05}", keys, counts, occurrences)
+                figures[-3:] = len(keys), counts.sum(), occurrences.sum()
+            else:
+                counts = np.where(words[0] == np.frombuffer(START, "<u8"), occurrences, counts)
+                contexts, context = np.unique(context_keys(words), return_inverse=True)
+                total = np.bincount(context, counts, len(contexts)).astype(np.uint64)
+                classes = [
+                    np.bincount(context[chosen], minlength=len(contexts)).astype(np.uint32)
+                    for chosen in (counts == 1, counts == 2, counts > 2)
+                ]
+                write_arrays(folder, f"sequences-{length}-{shard:05}", keys, counts.astype(np.uint32), contexts, total, *classes)
+                rows = [(*row, None) for row in blocks(shards, words[1:], np.stack([np.ones_like(occurrences), occurrences]))]
+            figures[4 * length - 4 : 4 * length] = count_classes(counts)
+        rows.append((-1, None, None, figures.tolist()))
+        kinds = [pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], ["shard", "words", "counts", "figures"])
 
     return run
 
@@ -208,33 +223,32 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> tuple[float, flo
     return tuple(min(max(value, 0.1), n) for n, value in enumerate(estimates, 1))
 
 
-def train(texts: DataFrame, text: str, folder: str, shards: int) -> Model:
+def train(texts: DataFrame, text: str, folder: str, shards: int, order: int = 3) -> Model:
     """Count the texts into `folder`, an empty folder mounted on every machine.
 
-    `shards` is the number of hash ranges; raise it with the corpus, as one
-    task merges one range. Null texts count as empty. Without rows the model
-    gives every word the same chance.
+    The model looks at `order` words at a time, two at least. `shards` is the
+    number of hash ranges; raise it with the corpus, as one task merges one
+    range. Null texts count as empty. Without rows the model gives every word
+    the same chance.
     """
+    if order < 2:
+        raise ValueError("the model needs sequences of two words at least")
     os.makedirs(folder, exist_ok=True)
-    counted = texts.select(text).mapInArrow(count_pairs(shards), "shard int, first binary, second binary, count binary")
-    pairs = counted.groupBy("shard").applyInArrow(
-        merge_pairs(folder, shards), "shard int, word binary, contexts binary, figures array<long>"
-    )
-    words = pairs.groupBy("shard").applyInArrow(merge_words(folder), "of_pairs boolean, figures array<long>")
-    sums = [F.sum(F.col("figures")[n]).alias(f"sum_{n}") for n in range(7)]
-    found = {row["of_pairs"]: list(row)[1:] for row in words.groupBy("of_pairs").agg(*sums).collect()}
-    of_pairs, of_words = found.get(True, [0] * 7), found.get(False, [0] * 7)
-    off = discounts(*of_words[:4])
-    ones, twos = of_words[:2]
-    taken = ones * off[0] + twos * off[1] + (of_words[4] - ones - twos) * off[2]
-    return Model(
-        folder, shards, of_pairs[4], of_words[4], of_pairs[6], of_pairs[5],
-        discounts(*of_pairs[:4]), off, taken / of_pairs[5] if of_pairs[5] else 1.0,
-    )
+    merged = texts.select(text).mapInArrow(count_sequences(shards, order), "shard int, words binary, counts binary")
+    for length in range(order, 0, -1):
+        merged = merged.groupBy("shard").applyInArrow(
+            merge_sequences(folder, shards, order, length), "shard int, words binary, counts binary, figures array<long>"
+        )
+    sums = merged.agg(*(F.sum(F.col("figures")[n]).alias(f"sum_{n}") for n in range(4 * order + 3))).first()
+    *classes, words, pairs, tokens = (value or 0 for value in sums)
+    off = tuple(discounts(*classes[at : at + 4]) for at in range(0, 4 * order, 4))
+    ones, twos = classes[:2]
+    taken = ones * off[0][0] + twos * off[0][1] + (words - ones - twos) * off[0][2]
+    return Model(folder, shards, order, tokens, words, pairs, off, taken / pairs if pairs else 1.0)
 
 
 def search(model: Model, keys: np.ndarray, homes: np.ndarray, open_shard, key: int, values: list[int]) -> list[np.ndarray]:
-    """Values of sorted `keys`, each in the shard of its word in `homes`; 0 where missing."""
+    """Values of sorted `keys`, each in the shard of its context in `homes`; 0 where missing."""
     found = [np.zeros(len(keys), np.float64) for _ in values]
     shard_of = np.searchsorted(borders(model.shards), homes, "right")
     order = np.argsort(shard_of, kind="stable")
@@ -258,35 +272,31 @@ def taken_off(counts: np.ndarray, off: tuple[float, float, float]) -> np.ndarray
 def score_hashes(model: Model, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """For each text: tokens, known tokens, and both models' log10 probabilities."""
     lengths = np.array([len(text) // 8 + 1 for text in texts])
-    hashes = np.frombuffer(b"".join(text + END for text in texts), "<u8")
-    ends = np.cumsum(lengths)
-    before = np.empty_like(hashes)
-    before[1:] = hashes[:-1]
-    before[ends - lengths] = np.frombuffer(START, "<u8")
-
-    words, word = np.unique(np.concatenate([hashes, before]), return_inverse=True)
-    word, context = word[: len(hashes)], word[len(hashes) :]
-    total, *classes = search(model, words, words, pair_shard, 2, [3, 4, 5, 6])
-    (contexts,) = search(model, words, words, word_shard, 0, [1])
-    left = sum(column * off for column, off in zip(classes, model.pair_discounts))
+    hashes = np.frombuffer(b"".join(START * (model.order - 1) + text + END for text in texts), "<u8")
+    starts = np.cumsum(lengths) - lengths
+    at = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * (model.order - 1), lengths)
+    sequences = np.stack([hashes[at - back] for back in range(model.order - 1, -1, -1)])
+
+    words, word = np.unique(sequences[-1], return_inverse=True)
+    before, known = search(model, words, words, word_shard, 0, [1, 2])
     chance = np.full(len(words), model.unseen / (model.words + 1))
     if model.pairs:
-        chance = chance + (contexts - taken_off(contexts, model.word_discounts)) / model.pairs
-
-    keys, pair = np.unique(pair_keys(before, hashes), return_index=True, return_inverse=True)[::2]
-    first = np.zeros(len(keys), np.int64)
-    first[pair] = context
-    (counts,) = search(model, keys, words[first], pair_shard, 0, [1])
-    counts = counts[pair]
-    seen = total[context]
-    scale = np.where(seen > 0, seen, 1)
-    probability = (counts - taken_off(counts, model.pair_discounts)) / scale
-    probability += np.where(seen > 0, left[context] / scale, 1.0) * chance[word]
-
-    known = total.copy()
-    known[words == np.frombuffer(END, "<u8")] = model.documents
+        chance = chance + (before - taken_off(before, model.discounts[0])) / model.pairs
+    probability = chance[word]
+
+    for length, off in enumerate(model.discounts[1:], 2):
+        open_shard = partial(sequence_shard, length)
+        homes = context_keys(sequences[-length:])
+        contexts, context = np.unique(homes, return_inverse=True)
+        total, *classes = search(model, contexts, contexts, open_shard, 2, [3, 4, 5, 6])
+        left = sum(column * share for column, share in zip(classes, off))
+        keys, place, sequence = np.unique(sequence_keys(sequences[-length:]), return_index=True, return_inverse=True)
+        (counts,) = search(model, keys, homes[place], open_shard, 0, [1])
+        scale = np.where(total > 0, total, 1)
+        share = np.where(total > 0, left / scale, 1.0)
+        probability = (counts - taken_off(counts, off))[sequence] / scale[context] + share[context] * probability
+
     base = np.log10((known + 0.5) / (model.tokens + 0.5 * (model.words + 1)))[word]
-    starts = ends - lengths
     return (
         lengths,
         np.add.reduceat((known[word] > 0).astype(np.int64), starts),

@@ -5,57 +5,72 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from rentscope.llm import metric_search, near_duplicates, ngram_model
 
 
-def brute_force_model(texts):
-    """Interpolated modified Kneser-Ney over word pairs, from its definition."""
-    pairs = Counter()
+def brute_force_model(texts, order):
+    """Interpolated modified Kneser-Ney over sequences of `order` words, from its definition."""
+    counts = {order: Counter()}
     for text in texts:
-        words = ["<start>", *text.lower().split(), "<end>"]
-        pairs.update(zip(words, words[1:]))
-    before = Counter(word for _, word in pairs)
-    total, classes = Counter(), defaultdict(Counter)
-    for (first, _), count in pairs.items():
-        total[first] += count
-        classes[first][min(count, 3)] += 1
-
-    def discounts(counts):
-        n = Counter(counts)
-        return [0.0, *ngram_model.discounts(n[1], n[2], n[3], n[4])]
-
-    of_pairs, of_words = discounts(pairs.values()), discounts(before.values())
-    spread = sum(of_words[min(count, 3)] for count in before.values()) / len(pairs)
-
-    def chance(first, word):
-        alone = (before[word] - of_words[min(before[word], 3)]) / len(pairs) + spread / (len(before) + 1)
-        if not total[first]:
-            return alone
-        count = pairs[first, word]
-        left = sum(of_pairs[kind] * number for kind, number in classes[first].items())
-        return (count - of_pairs[min(count, 3)] + left * alone) / total[first]
+        words = [*["<start>"] * (order - 1), *text.lower().split(), "<end>"]
+        counts[order].update(tuple(words[at : at + order]) for at in range(len(words) - order + 1))
+    occurrences = counts[order]
+    for length in range(order - 1, 0, -1):
+        distinct, shorter = Counter(words[1:] for words in counts[length + 1]), Counter()
+        for words, count in occurrences.items():
+            shorter[words[1:]] += count
+        occurrences = shorter
+        counts[length] = {words: occurrences[words] if length > 1 and words[0] == "<start>" else distinct[words] for words in distinct}
+
+    off, followers = {}, defaultdict(list)
+    for length, found in counts.items():
+        n = Counter(found.values())
+        off[length] = [0.0, *ngram_model.discounts(n[1], n[2], n[3], n[4])]
+        for words, count in found.items():
+            followers[words[:-1], length].append(count)
+
+    def chance(words):
+        length = len(words)
+        if not length:
+            return 1 / (len(counts[1]) + 1)
+        seen = followers.get((words[:-1], length))
+        if not seen:
+            return chance(words[1:])
+        count = counts[length].get(words, 0)
+        left = sum(off[length][min(other, 3)] for other in seen)
+        return (count - off[length][min(count, 3)] + left * chance(words[1:])) / sum(seen)
 
     def score(text):
-        words = ["<start>", *text.lower().split(), "<end>"]
-        return sum(math.log10(chance(*pair)) for pair in zip(words, words[1:]))
+        words = [*["<start>"] * (order - 1), *text.lower().split(), "<end>"]
+        return sum(math.log10(chance(tuple(words[at : at + order]))) for at in range(len(words) - order + 1))
 
     return score
 
 
-def test_scores_match_a_model_counted_in_memory(spark, tmp_path):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_a_model_counted_in_memory(spark, tmp_path, order):
     choose = random.Random(3)
     words = [f"w{n}" for n in range(40)]
     texts = [" ".join(choose.choices(words, range(1, 41), k=choose.randint(0, 60))) for _ in range(80)] + [None, ""]
     frame = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
-    model = ngram_model.train(frame.where("id % 4 > 0"), "text", str(tmp_path / "model"), 5)
-    expected = brute_force_model([text or "" for n, text in enumerate(texts) if n % 4])
+    model = ngram_model.train(frame.where("id % 4 > 0"), "text", str(tmp_path / "model"), 5, order)
+    expected = brute_force_model([text or "" for n, text in enumerate(texts) if n % 4], order)
     for row in ngram_model.score(frame, "id", "text", model).collect():
         assert math.isclose(row.score, expected(texts[row.id] or ""), rel_tol=1e-9)
-    empty = ngram_model.train(frame.limit(0), "text", str(tmp_path / "none"), 5)
+    empty = ngram_model.train(frame.limit(0), "text", str(tmp_path / "none"), 5, order)
     assert ngram_model.score(frame, "id", "text", empty).where("isnan(score) or score > 0").count() == 0
 
 
+def test_scores_look_at_more_than_one_word_before(spark, tmp_path):
+    texts = ["a b c", "d b e"] * 5
+    model = ngram_model.train(spark.createDataFrame([(text,) for text in texts], "text string"), "text", str(tmp_path / "model"), 3)
+    told = ngram_model.score(spark.createDataFrame([(1, "a b c"), (2, "a b e")], "id long, text string"), "id", "text", model)
+    scores = {row.id: row.score for row in told.collect()}
+    assert scores[1] > scores[2] + 0.3
+
+
 def near_copies():
     """Made-up texts: a chain of ever more altered copies, exact copies, short and empty ones."""
     choose = random.Random(1)
