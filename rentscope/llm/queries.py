@@ -8,7 +8,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import bpe, chat, licences, line_dedup, metric_search, near_duplicates, ngram_model, packing, quality, token_counts
+from rentscope.llm import bpe, chat, collocations, licences, line_dedup, metric_search, near_duplicates, ngram_model
+from rentscope.llm import packing, quality, token_counts, token_files, whitening
 from rentscope.session import work_root
 
 
@@ -136,10 +137,33 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), "doc_id", "text")
 
 
-def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The five highest inner products for every fiftieth embedding, in steps of 1/256."""
+def whole_number_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings without missing or endless components, in steps of 1/256: `id` and `vector`."""
     usable = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     steps = F.transform("embedding", lambda x: F.floor(F.lit(256) * x.cast("double")))
-    vectors = table(spark, folder, "embeddings").where(usable).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return table(spark, folder, "embeddings").where(usable).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products for every fiftieth embedding, in steps of 1/256."""
+    vectors = whole_number_vectors(spark, folder)
     found = metric_search.top_products(vectors, vectors.where("id % 50 = 0"), 5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, fitted to each distinct vector once."""
+    found = whitening.whiten(whole_number_vectors(spark, folder), "id", "vector", work_root(spark))
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and digest of every document's token ids, read back from files written in document order."""
+    files, tokenizer = work_root(spark), tokenizer_file("byte_bpe_50k.json")
+    token_files.write_tokens(table(spark, folder, "documents"), "doc_id", "text", tokenizer, files, end=2)
+    return token_files.read_tokens(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations.top_collocations(table(spark, folder, "documents"), "lang", "text", work_root(spark))
