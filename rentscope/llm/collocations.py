@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE = 4 << 20  # bytes of text that a task counts together
+SLICE = 1 << 20  # bytes of text that a task counts together
 SLOT_BITS = 26  # the bitmap of frequent phrases has this many bits in its addresses
 OPEN_SHARE = 1000  # words above one thousandth of a language's words wait for the second round
 MOST_WAITING = 100_000  # no more words than this can wait, over all languages
@@ -48,10 +49,10 @@ COUNTS = "lang string, phrase string, times long, code long"
 class Growth(NamedTuple):
     """What the tasks of one counting job need to know."""
 
-    length: int  # words of the phrases to count
+    lengths: tuple[int, ...]  # words of the phrases to count
     turn: int  # the round: 1 or 2
     opens: dict[str, dict[bytes, int]]  # words that open later than in round 1, by language
-    frequent: np.ndarray | None  # bitmap of the frequent phrases one word shorter
+    frequent: dict[int, tuple[int, np.ndarray]]  # by length: rounds counted so far, bitmap of frequent phrases
 
 
 def slots(codes: np.ndarray) -> np.ndarray:
@@ -59,55 +60,65 @@ def slots(codes: np.ndarray) -> np.ndarray:
     return (codes * STEP) >> np.uint64(64 - SLOT_BITS)
 
 
-def count_phrases(growth: Growth, lang: str, texts: list[bytes]) -> pa.RecordBatch | None:
-    """Phrases of one length in some texts of one language, with counts and codes.
+def marked(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    place = slots(codes)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def count_phrases(growth: Growth, lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Phrases in some texts of one language, with counts and codes.
 
     Counted are phrases whose first or last word opens in this round, and
-    whose two shorter parts are frequent as far as they have been counted.
+    whose shorter parts are frequent as far as they have been counted.
     """
-    length, turn = growth.length, growth.turn
     numbers: defaultdict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     numbers[b"."]  # the end of a piece is number 0
     found = b".".join(texts).translate(FOLDING).replace(b".", b" . ").split()
     ids = np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
-    starts = len(ids) - length + 1
-    if starts < 1:
-        return None
+    del found
     seed = xxhash.xxh32_intdigest(lang)
     hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in numbers), np.uint64, len(numbers))
     words = pa.array(list(numbers), pa.string())
-
-    if length == 1:
-        times = np.bincount(ids, minlength=len(numbers))[1:]
-        return rows(lang, words[1:], times, hashes[1:])
+    if growth.lengths == (1,):
+        yield rows(lang, words[1:], np.bincount(ids, minlength=len(numbers))[1:], hashes[1:])
+        return
 
     later = growth.opens.get(lang, {})
     opening = np.fromiter((later.get(word, 1) for word in numbers), np.int8, len(numbers))[ids]
-    codes = hashes[ids[: starts + 1]]  # of the parts that are one word shorter
-    inside = ids[:starts] > 0
-    for at in range(1, length):
-        inside &= ids[at : at + starts] > 0
-        if at < length - 1:
-            codes = codes * STEP + hashes[ids[at : at + starts + 1]]
-    place = slots(codes)
-    frequent = (growth.frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-    if length > 2:
-        frequent |= np.minimum(opening[: starts + 1], opening[length - 2 :]) > turn
-    chosen = inside & frequent[:-1] & frequent[1:]
-    chosen &= np.minimum(opening[:starts], opening[length - 1 :]) == turn
-    places = np.flatnonzero(chosen)
-    if not len(places):
-        return None
+    codes, inside, known = hashes[ids], ids > 0, {}
+    for length in range(1, max(growth.lengths) + 1):
+        if length > len(ids):
+            return
+        starts = len(ids) - length + 1
+        if length > 1:
+            codes = codes[:-1] * STEP + hashes[ids[length - 1 :]]
+            inside = inside[:-1] & (ids[length - 1 :] > 0)
+        opened = np.minimum(opening[:starts], opening[length - 1 :])
+        if length in growth.lengths:
+            part, usable = max(known.items())
+            chosen = inside & (opened == growth.turn)
+            for at in range(length - part + 1):
+                chosen &= usable[at : at + starts]
+            places = np.flatnonzero(chosen)
+            if len(places):
+                places, times = distinct_phrases(ids, places, length, len(numbers))
+                each = [words.take(pa.array(ids[places + at])) for at in range(length)]
+                yield rows(lang, pc.binary_join_element_wise(*each, " "), times, codes[places])
+        if length in growth.frequent:
+            turns, bits = growth.frequent[length]
+            known[length] = marked(bits, codes) | (opened > turns)
+
+
+def distinct_phrases(ids: np.ndarray, places: np.ndarray, length: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each different phrase among those that begin at `places`, and how many there are."""
     keys = ids[places]
     for at in range(1, length):
-        keys = keys * len(numbers) + ids[places + at]
+        keys = keys * words + ids[places + at]
         if at < length - 1:
             keys = np.unique(keys, return_inverse=True)[1]
     _, first, times = np.unique(keys, return_index=True, return_counts=True)
-    places = places[first]
-    phrases = pc.binary_join_element_wise(*[words.take(pa.array(ids[places + at])) for at in range(length)], " ")
-    return rows(lang, phrases, times, codes[places] * STEP + hashes[ids[places + length - 1]])
+    return places[first], times
 
 
 def rows(lang: str, phrases: pa.Array, times: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
@@ -116,7 +127,7 @@ def rows(lang: str, phrases: pa.Array, times: np.ndarray, codes: np.ndarray) ->
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    """The texts of a batch by language, a few megabytes at a time."""
+    """The texts of a batch by language, about a megabyte at a time."""
     waiting, size = defaultdict(list), defaultdict(int)
     for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
         waiting[lang].append(text)
@@ -128,7 +139,7 @@ def slices(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
 
 
 def frequent_phrases(texts: DataFrame, growth: Growth, least: int, path: str) -> DataFrame:
-    """Count one length of phrases in all texts, and keep those with `least` occurrences at `path`."""
+    """Count phrases in all texts, and keep those with `least` occurrences at `path`."""
     shared = texts.sparkSession.sparkContext.broadcast(growth)
 
     def run(batches):
@@ -136,9 +147,7 @@ def frequent_phrases(texts: DataFrame, growth: Growth, least: int, path: str) ->
         for batch in batches:
             for lang, part in slices(batch):
                 if growth.turn == 1 or lang in growth.opens:
-                    counted = count_phrases(growth, lang, part)
-                    if counted:
-                        yield counted
+                    yield from count_phrases(growth, lang, part)
 
     counted = texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("times").alias("times"), F.max("code").alias("code"))
     counted.where(F.col("times") >= least).write.parquet(path)
@@ -219,7 +228,7 @@ def top_collocations(
     """
     spark = texts.sparkSession
     texts = texts.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    all_words = frequent_phrases(texts, Growth(1, 1, {}, None), 1, f"{folder}/words")
+    all_words = frequent_phrases(texts, Growth((1,), 1, {}, {}), 1, f"{folder}/words")
     sizes = all_words.groupBy("lang").agg(F.sum("times").alias("n"))
     total = all_words.agg(F.sum("times")).first()[0] or 0
     words = all_words.where(F.col("times") >= least)
@@ -229,19 +238,28 @@ def top_collocations(
         .where((F.col("times") * OPEN_SHARE > F.col("n")) & (F.col("times") * MOST_WAITING > total))
         .select("lang", "phrase", F.expr("1000 * n div times").alias("bound"))
     )
-    frequent = {1: [words]}
-
-    def grow(turn: int, opens: dict) -> DataFrame:
-        for length in range(2, longest + 1):
-            shorter = bitmap(union(frequent[length - 1]))
-            found = frequent_phrases(texts, Growth(length, turn, opens, shorter), least, f"{folder}/phrases-{turn}-{length}")
-            frequent.setdefault(length, []).append(found)
-        return union([part for length in range(2, longest + 1) for part in frequent[length]])
-
+    # Phrases counted so far, by length; words are all counted from the start.
+    frequent = {1: (2, words)}
+    counted = []
+
+    def grow(turn: int, opens: dict, steps: list[tuple[int, ...]]) -> DataFrame:
+        for step in steps:
+            lengths = tuple(length for length in step if length <= longest)
+            if lengths:
+                shorter = {n: (turns, bitmap(found)) for n, (turns, found) in frequent.items() if lengths[0] - 1 <= n < lengths[-1]}
+                path = f"{folder}/phrases-{turn}-{lengths[0]}"
+                counted.append(frequent_phrases(texts, Growth(lengths, turn, opens, shorter), least, path))
+                for length in lengths:
+                    earlier = frequent.get(length)
+                    frequent[length] = turn, earlier[1].union(counted[-1]) if earlier else counted[-1]
+        return reduce(DataFrame.union, counted)
+
+    # Longer phrases are few once triples are known, and so are those between common words.
+    longer = tuple(range(4, longest + 1))
     waiting = defaultdict(dict)
     for row in common.collect():
         waiting[row.lang][row.phrase.encode()] = 2
-    phrases = grow(1, waiting)
+    phrases = grow(1, waiting, [(2,), (3,), longer])
     if not waiting:
         return scored(phrases, words, sizes, common, limit)
 
@@ -253,12 +271,6 @@ def top_collocations(
         waiting[row.lang][row.phrase.encode()] = 3
     reopened = {name: later for name, later in waiting.items() if 2 in later.values()}
     if reopened:
-        phrases = grow(2, reopened)
+        phrases = grow(2, reopened, [(2, 3), longer])
     return scored(phrases, words, sizes, closed, limit)
 
-
-def union(parts: list[DataFrame]) -> DataFrame:
-    whole, *others = parts
-    for part in others:
-        whole = whole.union(part)
-    return whole
