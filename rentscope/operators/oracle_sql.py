@@ -909,6 +909,34 @@ FROM a WHERE listing_count >= 10 AND occupancy_proxy_percentage IS NOT NULL
 ORDER BY rank LIMIT 15
 """
 
+BLOCKED_STRETCHES = "WITH" + _DETAILED + _CALENDAR + """
+blocked AS (
+  SELECT listing_id, date, date - CAST(row_number() OVER (PARTITION BY listing_id ORDER BY date) AS INTEGER) AS stretch
+  FROM valid_calendar WHERE NOT available
+)
+SELECT listing_id, min(date) AS first_night, max(date) AS last_night, count(*) AS nights
+FROM blocked GROUP BY listing_id, stretch
+"""
+
+LISTING_PRICE_HISTORY = f"""
+WITH shown AS (
+  SELECT id, {_date('last_scraped')} AS scraped, max({_price('price')}) AS price
+  FROM listing_details WHERE id IS NOT NULL AND {_date('last_scraped')} IS NOT NULL GROUP BY ALL
+),
+numbered AS (
+  SELECT *, row_number() OVER w AS place, lag(price) OVER w AS earlier FROM shown WINDOW w AS (PARTITION BY id ORDER BY scraped)
+),
+begun AS (SELECT * FROM numbered WHERE place = 1 OR price IS DISTINCT FROM earlier)
+SELECT id, scraped AS valid_from, lead(scraped) OVER w AS valid_to, price, lead(scraped) OVER w IS NULL AS is_current
+FROM begun WINDOW w AS (PARTITION BY id ORDER BY scraped)
+"""
+
+REVIEW_STREAM_INTAKE = "WITH" + _REVIEWS.split("rev_tagged AS")[0].rstrip().rstrip(",") + """
+SELECT DISTINCT * FROM rev
+WHERE id IS NOT NULL AND date IS NOT NULL
+  AND (listing_id IN (SELECT id FROM listing_details) OR listing_id IN (SELECT id FROM listing_summaries))
+"""
+
 # Query name to oracle SQL, for every query restated above.
 ORACLES = {
     "room_type_performance": ROOM_TYPE_PERFORMANCE,
@@ -980,4 +1008,7 @@ ORACLES = {
     "market_view": MARKET_VIEW,
     "filter_listings": FILTER_LISTINGS,
     "filtered_top_occupancy_areas": FILTERED_TOP_OCCUPANCY_AREAS,
+    "blocked_stretches": BLOCKED_STRETCHES,
+    "listing_price_history": LISTING_PRICE_HISTORY,
+    "review_stream_intake": REVIEW_STREAM_INTAKE,
 }

@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import (
+    amenities,
     analyses,
+    boundaries,
     cleaning,
     exploration,
     inference,
     market_views,
+    price_history,
+    price_model,
     profiling,
     serving,
+    stays,
     validation,
 )
 from rentscope.plans import stages
@@ -29,6 +34,7 @@ from rentscope.sources.geojson import geojson_features as geojson_feature_rows
 from rentscope.sources.layers import Layers
 from rentscope.sources.reports import read_csv_report, write_csv_report
 from rentscope.sources.tables import DATASET_LABELS, read_source, source_path
+from rentscope.streaming import reviews as review_stream
 
 # Categorical and numeric listing columns the exploratory profiles describe.
 CATEGORICAL_COLUMNS = ["room_type", "property_type", "neighbourhood_cleansed", "host_segment", "record_source"]
@@ -566,3 +572,42 @@ def csv_report_roundtrip(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Every stage from raw sources to exported analyses; model table sizes."""
     return stages.full_refresh(spark, snapshot_dir, Layers(spark, work_root(spark)))
+
+
+# Stays, prices and places.
+def blocked_stretches(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Unbroken stretches of unavailable nights per listing."""
+    return stays.blocked_stretches(_snapshot(spark, snapshot_dir).valid("calendar"))
+
+
+def listing_price_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Each listing's prices with the scrapes between which they held."""
+    return price_history.listing_price_history(read_source(spark, snapshot_dir, "listing_details"))
+
+
+def amenity_prices(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How common each amenity is, and median prices with and without it."""
+    return amenities.amenity_prices(_snapshot(spark, snapshot_dir).valid("listing_master").where("has_detailed_record"))
+
+
+def listing_boundary_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Whether each listing lies within its stated neighbourhood's boundary."""
+    shapes = read_source(spark, snapshot_dir, "neighbourhood_shapes")
+    return boundaries.listing_boundary_check(_snapshot(spark, snapshot_dir).valid("listing_master"), shapes)
+
+
+def price_prediction(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Every listing's price as its other attributes suggest it."""
+    return price_model.predicted_prices(_snapshot(spark, snapshot_dir).valid("listing_master"))
+
+
+def review_stream_intake(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The reviews stored after the whole delivery was read as a stream."""
+    folder = work_root(spark)
+    listing_ids = read_source(spark, snapshot_dir, "listing_details").select("id").union(
+        read_source(spark, snapshot_dir, "listing_summaries").select("id")
+    )
+    # A pattern, since a stream takes a single file by pattern only.
+    deliveries = review_stream.delivered_reviews(spark, source_path(snapshot_dir, "review_details") + "*")
+    review_stream.take_in(deliveries, listing_ids, folder)
+    return review_stream.stored_reviews(spark, folder)

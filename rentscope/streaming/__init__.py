@@ -1,5 +1 @@
-"""Streaming entry points.
-
-The refresh works on one complete snapshot at a time, so every job in this
-package family is a batch job; nothing here reads or writes streams.
-"""
+"""Jobs that read deliveries as streams instead of whole snapshots."""
