@@ -8,19 +8,17 @@ sum, never from sorting a group inside one task.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.numeric import round_to
 from rentscope.functions.probability import normal_two_sided_p, student_two_sided_p
 from rentscope.operators.ranking import positions_within
-from rentscope.session import shared_folder
 
 TEST_NAME = "Mann-Whitney U test"
 
-# Most bootstrap draws one task generates from a single (group, replicate) row.
-DRAW_CHUNK = 100_000
-
 # Hypotheses of the market study: label, first group, second group.
 HYPOTHESES = {
     "H1": ("Entire home/apt", "Private room"),
@@ -91,6 +89,34 @@ def _design(samples: DataFrame, hypotheses: dict[str, tuple[str, str]]) -> DataF
     return spark.createDataFrame(rows, "hypothesis string, first_group string, second_group string, _order int")
 
 
+def value_ranks(samples: DataFrame) -> DataFrame:
+    """Each group's distinct values with `up_to`, the number of its values up to and including this one.
+
+    Values are counted before they are ordered, and the order is split by
+    ranges, so no task holds a whole group.
+    """
+    counts = samples.where("value is not null").groupBy("hypothesis", "group", "value").agg(F.count(F.lit(1)).alias("times"))
+    running = {"up_to": F.col("times")}
+    return positions_within(counts, ["hypothesis", "group"], [("value", True)], "_rank", running).drop("_rank")
+
+
+def group_quantiles(ranked: DataFrame, quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles of each group, interpolated linearly between neighbouring values."""
+    sizes = ranked.groupBy("hypothesis", "group").agg(F.max("up_to").alias("_n"))
+    found = []
+    for name, quantile in quantiles.items():
+        at = (F.col("_n") - 1) * F.lit(quantile)
+        for side, place in (("low", F.floor(at)), ("high", F.ceil(at))):
+            found.append(F.min(F.when(F.col("up_to") > place, F.col("value"))).alias(f"_{side}_{name}"))
+    near = ranked.join(sizes, ["hypothesis", "group"]).groupBy("hypothesis", "group", "_n").agg(*found)
+    columns = []
+    for name, quantile in quantiles.items():
+        at, low, high = (F.col("_n") - 1) * F.lit(quantile), F.col(f"_low_{name}"), F.col(f"_high_{name}")
+        between = (F.ceil(at) - at) * low + (at - F.floor(at)) * high
+        columns.append(F.when(low == high, low).otherwise(between).alias(name))
+    return near.select("hypothesis", "group", *columns)
+
+
 def group_summary(samples: DataFrame, hypotheses: dict[str, tuple[str, str]] = HYPOTHESES) -> DataFrame:
     """Descriptive statistics per hypothesis and group, rounded to 4 decimals.
 
@@ -104,17 +130,26 @@ def group_summary(samples: DataFrame, hypotheses: dict[str, tuple[str, str]] = H
     summary = samples.groupBy("hypothesis", "group").agg(
         n.cast("long").alias("observations"),
         round_to(F.avg("value"), 4).alias("mean"),
-        round_to(F.median("value"), 4).alias("median"),
         round_to(F.when(n >= 2, F.stddev_samp("value")), 4).alias("standard_deviation"),
-        round_to(F.percentile("value", 0.25), 4).alias("first_quartile"),
-        round_to(F.percentile("value", 0.75), 4).alias("third_quartile"),
         round_to(corrected_skew, 4).alias("skewness"),
     )
+    quartiles = group_quantiles(value_ranks(samples), {"first_quartile": 0.25, "median": 0.5, "third_quartile": 0.75})
     rows = [(hypothesis, group) for hypothesis, groups in hypotheses.items() for group in groups]
     registered = samples.sparkSession.createDataFrame(rows, "hypothesis string, group string")
     return (
-        summary.join(registered, on=["hypothesis", "group"], how="full_outer")
-        .withColumn("observations", F.coalesce("observations", F.lit(0).cast("long")))
+        summary.join(quartiles, on=["hypothesis", "group"], how="left")
+        .join(registered, on=["hypothesis", "group"], how="full_outer")
+        .select(
+            "hypothesis",
+            "group",
+            F.coalesce("observations", F.lit(0).cast("long")).alias("observations"),
+            "mean",
+            round_to(F.col("median"), 4).alias("median"),
+            "standard_deviation",
+            round_to(F.col("first_quartile"), 4).alias("first_quartile"),
+            round_to(F.col("third_quartile"), 4).alias("third_quartile"),
+            "skewness",
+        )
         .orderBy("hypothesis", "group")
     )
 
@@ -191,6 +226,41 @@ def mann_whitney(samples: DataFrame, hypotheses: dict[str, tuple[str, str]] = HY
     ).orderBy("_order").drop("_order")
 
 
+def resampled_median_places(size: int, iterations: int, rng: np.random.Generator) -> np.ndarray:
+    """Where the medians of resamples of `size` ordered values lie: two places per resample, from 1.
+
+    A resample of n values with replacement is n uniform draws of places. Its
+    k-th smallest draw follows a beta distribution with parameters k and
+    n + 1 - k, and the next one is the smallest of n - k draws above it, so both
+    are drawn directly, without the other n - 2.
+    """
+    middle = (size + 1) // 2
+    low = rng.beta(middle, size + 1 - middle, iterations)
+    high = low if size % 2 else low + (1 - low) * rng.beta(1, size - middle, iterations)
+    return np.minimum((np.column_stack([low, high]) * size).astype(np.int64), size - 1) + 1
+
+
+def values_at(ranked: DataFrame, places: dict[tuple[str, str], np.ndarray]) -> DataFrame:
+    """The values at given places of each group: `replicate` is the place's row in `places`."""
+    orders = {group: np.argsort(wanted, axis=None, kind="stable") for group, wanted in places.items()}
+    ordered = {group: wanted.ravel()[orders[group]] for group, wanted in places.items()}
+
+    def look_up(batches):
+        for batch in batches:
+            columns = {name: [] for name in ("hypothesis", "group", "replicate", "value")}
+            for hypothesis, group, value, times, up_to in zip(*(column.to_pylist() for column in batch.columns)):
+                wanted = ordered.get((hypothesis, group), ())
+                first, last = np.searchsorted(wanted, [up_to - times, up_to], side="right")
+                for at in orders[hypothesis, group][first:last] if last > first else ():
+                    for name, cell in zip(columns, (hypothesis, group, int(at) // 2, value)):
+                        columns[name].append(cell)
+            yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+
+    arrow_schema = pa.schema({"hypothesis": pa.string(), "group": pa.string(), "replicate": pa.int32(), "value": pa.float64()})
+    rows = ranked.select("hypothesis", "group", "value", "times", "up_to")
+    return rows.mapInArrow(look_up, "hypothesis string, group string, replicate int, value double")
+
+
 def bootstrap_median_difference(
     samples: DataFrame,
     hypotheses: dict[str, tuple[str, str]] = HYPOTHESES,
@@ -201,73 +271,47 @@ def bootstrap_median_difference(
     """Percentile bootstrap interval of (first median - second median).
 
     Each replicate resamples both groups independently, with replacement, at
-    their own sizes: draw j of replicate r picks the value at position
-    hash(seed, hypothesis, group, r, j) mod n. Draws are counted per
-    position first, joined to the values, and each replicate's median is an
-    exact weighted percentile, so no replicate is ever materialised as a list.
+    their own sizes. Only the places of its medians are drawn, so the work
+    depends on the number of replicates and not on the groups' sizes.
     """
     design = _design(samples, hypotheses)
-    labelled = samples.join(F.broadcast(design), on="hypothesis", how="inner").where(
-        (F.col("group") == F.col("first_group")) | (F.col("group") == F.col("second_group"))
-    )
-    indexed = positions_within(
-        labelled.select("hypothesis", "group", "unit_id", "value"),
-        ["hypothesis", "group"],
-        [("value", True), ("unit_id", True)],
-        position="_slot",
-    ).withColumn("_slot", F.col("_slot") - 1)
-    # The numbered sample feeds both the group sizes and the draw lookup;
-    # a reliable checkpoint computes it once and cuts its lineage.
-    shared_folder(samples.sparkSession)
-    indexed = indexed.checkpoint(eager=True)
-    sizes = indexed.groupBy("hypothesis", "group").agg(F.count(F.lit(1)).cast("long").alias("_n"))
-    partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    # Draws are generated in chunks of bounded size, so no task expands one
-    # (group, replicate) row into a whole group's worth of draws.
-    chunk = F.lit(DRAW_CHUNK).cast("long")
-    replicates = sizes.withColumn("_rep", F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))))
-    chunks = replicates.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / chunk).cast("long")))
-    ).repartition(partitions, "_rep", "_chunk")
-    first = F.col("_chunk") * chunk
-    last = F.least(first + chunk, F.col("_n")) - 1
-    draws = chunks.withColumn("_draw", F.explode(F.sequence(first, last)))
-    draws = draws.withColumn(
-        "_slot",
-        F.pmod(F.xxhash64(F.lit(seed), "hypothesis", "group", "_rep", "_draw"), F.col("_n")),
-    )
-    weights = draws.groupBy("hypothesis", "group", "_rep", "_slot").agg(F.count(F.lit(1)).alias("_weight"))
-    weighted = weights.join(indexed.select("hypothesis", "group", "_slot", "value"), on=["hypothesis", "group", "_slot"])
-    medians = weighted.groupBy("hypothesis", "group", "_rep").agg(
-        F.percentile(F.col("value"), 0.5, F.col("_weight")).alias("_median")
-    )
-    medians = medians.join(F.broadcast(design), on="hypothesis", how="inner")
-    paired = medians.groupBy("hypothesis", "_rep").agg(
-        F.max(F.when(F.col("group") == F.col("first_group"), F.col("_median"))).alias("_m1"),
-        F.max(F.when(F.col("group") == F.col("second_group"), F.col("_median"))).alias("_m2"),
-    )
-    differences = paired.where(F.col("_m1").isNotNull() & F.col("_m2").isNotNull()).withColumn(
-        "_diff", F.col("_m1") - F.col("_m2")
-    )
+    ranked = value_ranks(samples)
+    sizes = {(row.hypothesis, row.group): row.n for row in ranked.groupBy("hypothesis", "group").agg(F.max("up_to").alias("n")).collect()}
+    places = {
+        (hypothesis, group): resampled_median_places(
+            sizes[hypothesis, group], iterations, np.random.default_rng([seed, *hypothesis.encode(), side])
+        )
+        for hypothesis, groups in hypotheses.items()
+        for side, group in enumerate(groups)
+        if (hypothesis, group) in sizes
+    }
+
+    def difference(medians: DataFrame, column: str, *keys: str) -> DataFrame:
+        sides = [F.max(F.when(F.col("group") == F.col(side), F.col(column))) for side in ("first_group", "second_group")]
+        return medians.join(design, "hypothesis").groupBy("hypothesis", *keys).agg((sides[0] - sides[1]).alias("difference"))
+
+    # One row per replicate and group from here on.
+    medians = values_at(ranked, places).groupBy("hypothesis", "group", "replicate").agg(F.avg("value").alias("median"))
+    differences = difference(medians, "median", "replicate").where("difference is not null")
     tail = (1.0 - confidence) / 2.0
     interval = differences.groupBy("hypothesis").agg(
-        F.percentile("_diff", tail).alias("ci_lower"),
-        F.percentile("_diff", 1.0 - tail).alias("ci_upper"),
-        F.count(F.lit(1)).cast("long").alias("replicates"),
+        F.percentile("difference", tail).alias("ci_lower"),
+        F.percentile("difference", 1.0 - tail).alias("ci_upper"),
+        F.count(F.lit(1)).alias("replicates"),
     )
-    point = labelled.groupBy("hypothesis").agg(
-        F.percentile(F.when(F.col("group") == F.col("first_group"), F.col("value")), 0.5).alias("_p1"),
-        F.percentile(F.when(F.col("group") == F.col("second_group"), F.col("value")), 0.5).alias("_p2"),
+    point = difference(group_quantiles(ranked, {"median": 0.5}), "median")
+    return (
+        design.join(point, "hypothesis", "left")
+        .join(interval, "hypothesis", "left")
+        .orderBy("_order")
+        .select(
+            "hypothesis",
+            F.col("difference").alias("median_difference"),
+            "ci_lower",
+            "ci_upper",
+            F.coalesce("replicates", F.lit(0)).cast("long").alias("replicates"),
+        )
     )
-    result = design.join(point, on="hypothesis", how="left").join(interval, on="hypothesis", how="left")
-    return result.select(
-        "hypothesis",
-        (F.col("_p1") - F.col("_p2")).alias("median_difference"),
-        "ci_lower",
-        "ci_upper",
-        F.coalesce(F.col("replicates"), F.lit(0)).cast("long").alias("replicates"),
-        "_order",
-    ).orderBy("_order").drop("_order")
 
 
 def holm_adjust(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -363,10 +407,9 @@ def hypothesis_tests(
 ) -> DataFrame:
     """Group medians, bootstrap interval and Mann-Whitney test, one row per hypothesis."""
     design = _design(samples, hypotheses)
-    labelled = samples.join(F.broadcast(design), on="hypothesis", how="inner")
-    medians = labelled.groupBy("hypothesis").agg(
-        F.percentile(F.when(F.col("group") == F.col("first_group"), F.col("value")), 0.5).alias("first_group_median"),
-        F.percentile(F.when(F.col("group") == F.col("second_group"), F.col("value")), 0.5).alias("second_group_median"),
+    found = group_quantiles(value_ranks(samples), {"median": 0.5}).join(design, "hypothesis")
+    medians = found.groupBy("hypothesis").agg(
+        *[F.max(F.when(F.col("group") == F.col(side), F.col("median"))).alias(f"{side}_median") for side in ("first_group", "second_group")]
     )
     tests = mann_whitney(samples, hypotheses)
     interval = bootstrap_median_difference(samples, hypotheses, iterations=iterations, seed=seed)

@@ -115,3 +115,23 @@ def test_bootstrap_interval_is_seeded_and_brackets_the_difference(spark):
     low, high = np.percentile(boots, [1.0, 4.0]), np.percentile(boots, [96.0, 99.0])
     assert low[0] <= first.ci_lower <= low[1]
     assert high[0] <= first.ci_upper <= high[1]
+
+
+def test_places_of_resampled_medians_follow_plain_resampling():
+    for size in (1, 2, 7, 30):
+        places = inference.resampled_median_places(size, 40_000, np.random.default_rng(2)).mean(axis=1)
+        drawn = np.median(np.random.default_rng(3).integers(1, size + 1, (40_000, size)), axis=1)
+        for quantile in (0.05, 0.3, 0.5, 0.9):
+            assert abs(np.mean(places <= np.quantile(drawn, quantile)) - np.mean(drawn <= np.quantile(drawn, quantile))) < 0.015
+        assert places.min() >= 1 and places.max() <= size
+
+
+def test_quantiles_interpolate_between_counted_values(spark):
+    rng = np.random.default_rng(8)
+    groups = {"T": (rng.integers(0, 9, 50).tolist(), rng.normal(size=31).tolist()), "U": ([4], [])}
+    wanted = {"low": 0.1, "median": 0.5, "high": 0.77}
+    rows = inference.group_quantiles(inference.value_ranks(_samples(spark, groups)), wanted).collect()
+    assert len(rows) == 3
+    for row in rows:
+        values = groups[row.hypothesis]["ab".index(row.group)]
+        assert np.allclose([row[name] for name in wanted], np.quantile(values, list(wanted.values())))
