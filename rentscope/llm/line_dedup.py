@@ -9,12 +9,16 @@ matrix in the bits of one integer. Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINE = ["line_a", "line_b"]  # a line's hashes of 64 and 32 bits
+from rentscope.session import shared_folder
+
+LINE = ["line_a", "line_b"]  # a line's hashes of 64 and 16 bits
 COUNTED = "abcdefghijklmnopqrstuvwxyz ."  # characters whose counts tell different lines apart
-SHARES = 16  # tasks that the places of one line are dealt to
+SHARES = 8  # tasks that the places of one line are dealt to
 
 
 def with_value(value: Column, use) -> Column:
@@ -111,6 +115,7 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
         for number in range(edits + 1)
         for shorter in range(edits + 1)
         for shift in range(max(-number, shorter - edits + number), min(number, shorter + edits - number) + 1)
+        if shorter or shift  # the others are the line's own segments, which the index holds
     ]
     wide = lines.select(*LINE, F.encode("line", "UTF-32").alias("wide"))
     measured = wide.withColumn("length", (F.octet_length("wide") / 4).cast("int"))
@@ -122,16 +127,16 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
 
     index, probe = entries(stored), entries(probes)
 
-    def meeting(some: DataFrame, others: DataFrame) -> DataFrame:
+    def meeting(some: DataFrame, *others: DataFrame) -> DataFrame:
         """Those of `some` entries whose segment another line has among `others`, with text, length and letter counts."""
         here, there = (F.struct(*(f"{side}.{name}" for name in LINE)) for side in ("here", "there"))
         same = (F.col("here.segment") == F.col("there.segment")) & (here != there)
-        met = some.alias("here").join(others.alias("there"), same, "left_semi").join(lines, LINE)
-        return met.select(
+        met = reduce(DataFrame.union, [some.alias("here").join(other.alias("there"), same, "left_semi") for other in others])
+        return met.distinct().join(lines, LINE).select(
             "segment", F.struct(*LINE).alias("id"), "line", F.length("line").alias("length"), letter_counts(F.col("line")).alias("counts")
         )
 
-    shorter, longer = meeting(index, probe).alias("shorter"), meeting(probe, index).alias("longer")
+    shorter, longer = meeting(index, probe, index).alias("shorter"), meeting(probe, index).union(meeting(index, index)).alias("longer")
     # An edit changes at most two of the counts by one.
     differences = F.zip_with("shorter.counts", "longer.counts", lambda a, b: F.abs(a - b))
     pairs = longer.join(
@@ -155,28 +160,46 @@ def recurring_lines(
     A line of `long` characters or more recurs if it, or a line within `edits`
     edits of it, occurs a second time in the corpus. Shorter lines may be alike
     by chance: they recur if they and the lines near them, all shorter than
-    `long`, occur more than `copies` times. The first of these occurrences, by
-    key and position, stays; all others are listed. Lines of fewer than
-    `shortest` characters stay, as do null and empty texts. Documents that
-    share a key are treated alike; null keys come first.
+    `long`, occur more than `copies` times.
+
+    Of the lines near each other, one that occurs before all lines near it is
+    an original: its first occurrence, by key and position, stays. Recurring
+    lines near an original go altogether. Any other recurring line keeps its
+    first occurrence, so nothing goes unless a line within `edits` edits stays.
+    Lines of fewer than `shortest` characters stay, as do null and empty texts.
+    Documents that share a key are treated alike; null keys come first.
     """
     if shortest <= 2 * edits:
         raise ValueError("lines must be longer than twice the edits")
     found = documents.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("position", "line"))
     found = found.where(F.length("line") >= shortest).select(
-        "key", "position", "line", F.xxhash64("line").alias(LINE[0]), F.hash("line").alias(LINE[1])
+        "key", "position", "line", F.xxhash64("line").alias(LINE[0]), F.hash("line").bitwiseAND(F.lit(0xFFFF)).alias(LINE[1])
     )
     places = found.select("key", "position", *LINE)
     seen = found.groupBy(*LINE).agg(
         F.min(F.struct("key", "position")).alias("first"), F.count("*").alias("seen"), F.max(F.length("line") >= long).alias("long")
     )
     near = similar_lines(found.groupBy(*LINE).agg(F.first("line").alias("line")), edits)
-    others = near.join(seen.select(*(F.col(name).alias(f"other_{name}") for name in LINE), "first", "seen", "long"), [f"other_{n}" for n in LINE])
-    others = others.groupBy(*LINE).agg(F.min("first").alias("near_first"), F.sum("seen").alias("near_seen"), F.max("long").alias("near_long"))
+    shared_folder(documents.sparkSession)
+    near = near.checkpoint()
+    other = [f"other_{name}" for name in LINE]
+    met = seen.join(near.select(*LINE).distinct(), LINE, "left_semi").checkpoint()
+    around = (
+        near.join(met.select(*(F.col(name).alias(f"other_{name}") for name in met.columns)), other)
+        .join(met, LINE)
+        .groupBy(*LINE)
+        .agg(
+            F.sum("other_seen").alias("near_seen"),
+            F.max("other_long").alias("near_long"),
+            F.max(F.col("other_first") < F.col("first")).alias("later"),
+        )
+    )
+    originals = around.where("not later").select(*(F.col(name).alias(f"other_{name}") for name in LINE))
+    copied = near.join(originals, other).select(*LINE).distinct().withColumn("copied", F.lit(True))
     recurring = (
-        seen.join(others, LINE, "left")
+        seen.join(around.join(copied, LINE, "left"), LINE, "left")
         .where(F.col("seen") + F.coalesce("near_seen", F.lit(0)) > F.when(F.col("long") | F.col("near_long"), 1).otherwise(copies))
-        .select(*LINE, F.least("first", "near_first").alias("kept"))
+        .select(*LINE, F.when(~(F.coalesce("later", F.lit(False)) & F.coalesce("copied", F.lit(False))), F.col("first")).alias("kept"))
     )
     # One line may hold a large share of all places: deal them to several tasks.
     dealt = places.withColumn("share", F.pmod(F.xxhash64("key", "position"), F.lit(SHARES)).cast("int"))

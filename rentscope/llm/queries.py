@@ -97,8 +97,8 @@ def recurring_line_positions(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     removed = line_dedup.positions_by_document(documents, "doc_id", "text")
     lines = documents.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
-    return lines.join(removed, "doc_id", "left").select(
-        "doc_id", "n_lines", F.coalesce(F.size("positions"), F.lit(0)).alias("n_removed"),
+    return lines.join(removed, lines["doc_id"].eqNullSafe(removed["doc_id"]), "left").select(
+        lines["doc_id"], "n_lines", F.coalesce(F.size("positions"), F.lit(0)).alias("n_removed"),
         F.coalesce("positions", F.array().cast("array<int>")).alias("removed_lines"),
     )
 

@@ -1,7 +1,9 @@
 """Quality rules, line removal, chat formatting and licence notices on small made-up rows."""
 
+import random
 import re
 import textwrap
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -113,3 +115,45 @@ def test_notices_of_common_licences_are_recognised(spark):
     }
     rows = licences.licence_notices(spark.createDataFrame(list(notices.items()), "id string, text string"), "id", "text").collect()
     assert {row.id: row.licences for row in rows} == {licence: [licence] for licence in notices}
+
+
+def edit_distance(one, other):
+    """Levenshtein distance from its definition."""
+    above = list(range(len(other) + 1))
+    for row, left in enumerate(one, 1):
+        line = [row]
+        for column, right in enumerate(other, 1):
+            line.append(min(above[column] + 1, line[-1] + 1, above[column - 1] + (left != right)))
+        above = line
+    return above[-1]
+
+
+def test_removed_lines_equal_those_of_comparing_all_lines(spark):
+    chance = random.Random(9)
+    base = ["Measured value at the station: 1000", "a line that stands in many texts, here and there", "twenty characters ok"]
+    lines = []
+    for _ in range(160):
+        line = chance.choice([*base, *lines[-20:]])  # chains of ever more distant lines
+        for _ in range(chance.randrange(3)):
+            at = chance.randrange(len(line))
+            line = line[:at] + chance.choice(["", "x", "7", line[at] + "y"]) + line[at + 1 :]
+        lines.append(line)
+    texts = [(n // 4, at, line) for n, line in enumerate(lines) for at in [n % 4]]
+    rows = [(key, "\n".join(line for other, _, line in texts if other == key)) for key in range(40)]
+    first, count = {}, Counter(lines)
+    for key, at, line in texts:
+        first.setdefault(line, (key, at))
+    near = {a: [b for b in first if b != a and edit_distance(a, b) <= 2] for a in first if len(a) >= 20}
+    near = {a: [b for b in others if len(b) >= 20] for a, others in near.items()}
+    originals = {a for a, others in near.items() if all(first[a] < first[b] for b in others)}
+    expected = set()
+    for key, at, line in texts:
+        if line in near:
+            long = any(len(a) >= 40 for a in [line, *near[line]])
+            recurs = count[line] + sum(count[b] for b in near[line]) > (1 if long else 6)
+            copied = line not in originals and any(b in originals for b in near[line])
+            if recurs and (copied or (key, at) != first[line]):
+                expected.add((key, at))
+    frame = spark.createDataFrame(rows, "id long, text string").repartition(3)
+    assert {tuple(row) for row in line_dedup.recurring_lines(frame, "id", "text").collect()} == expected
+    assert len(expected) > 50 and any(a not in originals and not set(near[a]) & originals for a in near)
