@@ -15,10 +15,11 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentscope.operators import analyses, cleaning, enrichment, model, validation
 from rentscope.sources.layers import Layers
-from rentscope.sources.reports import write_csv_report
+from rentscope.sources.reports import read_csv_report, write_csv_report
 from rentscope.sources.tables import SOURCES, read_source
 
 VALIDATED_DATASETS = ["listing_master", "calendar", "reviews_detailed", "neighbourhoods"]
@@ -61,6 +62,9 @@ def cleaning_run(spark: SparkSession, snapshot_dir: str, layers: Layers) -> dict
         "processed",
         "listing_master",
     )
+    # How many listings each file contributed to the master.
+    sources = outputs["listing_master"].groupBy("record_source").agg(F.count(F.lit(1)).alias("row_count"))
+    write_csv_report(sources.orderBy("record_source"), layers.path("reports", "listing_master_sources.csv"))
     outputs["calendar"] = layers.write(
         cleaning.clean_calendar(read_source(spark, snapshot_dir, "calendar_days")), "processed", "calendar"
     )
@@ -339,8 +343,21 @@ def statistics_run(layers: Layers, iterations: int = 2000, seed: int = 42, alpha
     return results
 
 
+# Exported monthly analyses that the exploration picks up if they have been written.
+MONTHLY_REPORTS = {
+    "monthly_review_activity": "year_number int, month_number int, month_name string, review_count bigint, "
+    "listings_reviewed bigint, unique_reviewers bigint, average_review_length double",
+    "monthly_availability": "year_number int, month_number int, month_name string, calendar_observations bigint, "
+    "available_days bigint, unavailable_days bigint, availability_rate_percentage double, occupancy_proxy_percentage double",
+}
+
+
 def eda_run(layers: Layers) -> DataFrame:
-    """Write the exploratory tables as CSV reports and return the findings."""
+    """Write the exploratory tables as CSV reports and return the findings.
+
+    The monthly series come from the exported analyses; without an export
+    they are written empty.
+    """
     from rentscope.operators import exploration, inference
 
     enriched = layers.read("enriched", "listing_enriched")
@@ -353,6 +370,9 @@ def eda_run(layers: Layers) -> DataFrame:
         "spearman_review_price": inference.spearman_review_price(enriched),
         "findings_summary": exploration.findings_summary(enriched),
     }
+    for name, columns in MONTHLY_REPORTS.items():
+        monthly = read_csv_report(layers.spark, layers.path("reports", f"sql_analysis/{name}.csv"), StructType.fromDDL(columns))
+        tables[f"{name}_series"] = exploration.monthly_series(monthly)
     for name, df in tables.items():
         write_csv_report(df, layers.path("reports", f"eda/{name}.csv"))
     return layers.write(tables["findings_summary"], "reports", "findings_summary")
