@@ -17,12 +17,15 @@ from rentscope.operators import (
     analyses,
     boundaries,
     cleaning,
+    comparables,
     exploration,
+    host_groups,
     inference,
     market_views,
     price_history,
     price_model,
     profiling,
+    retention,
     serving,
     stays,
     validation,
@@ -33,6 +36,7 @@ from rentscope.session import work_root
 from rentscope.sources.geojson import geojson_features as geojson_feature_rows
 from rentscope.sources.layers import Layers
 from rentscope.sources.reports import read_csv_report, write_csv_report
+from rentscope.sources import tables
 from rentscope.sources.tables import DATASET_LABELS, read_source, source_path
 from rentscope.streaming import reviews as review_stream
 
@@ -611,3 +615,23 @@ def review_stream_intake(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     deliveries = review_stream.delivered_reviews(spark, source_path(snapshot_dir, "review_details") + "*")
     review_stream.take_in(deliveries, listing_ids, folder)
     return review_stream.stored_reviews(spark, folder)
+
+
+def source_schema_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Every delivered or declared column of the tabular sources, and whether it can be accepted."""
+    return tables.source_schema_check(spark, snapshot_dir, list(DATASET_LABELS))
+
+
+def comparable_prices(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Each listing's price against those of its nearest comparable listings."""
+    return comparables.comparable_prices(_snapshot(spark, snapshot_dir).valid("listing_master"))
+
+
+def operator_groups(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Hosts whose listings share licences, and how much of the market each group holds."""
+    return host_groups.operator_groups(_snapshot(spark, snapshot_dir).valid("listing_master"))
+
+
+def guest_retention(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The share of each year's new guests that reviews again in later years."""
+    return retention.guest_retention(_snapshot(spark, snapshot_dir).valid("reviews_detailed"))

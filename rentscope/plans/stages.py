@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from rentscope.operators import analyses, cleaning, enrichment, model, validation
 from rentscope.sources.layers import Layers
 from rentscope.sources.reports import read_csv_report, write_csv_report
-from rentscope.sources.tables import SOURCES, read_source
+from rentscope.sources.tables import DATASET_LABELS, SOURCES, read_source
 
 VALIDATED_DATASETS = ["listing_master", "calendar", "reviews_detailed", "neighbourhoods"]
 
@@ -29,18 +29,20 @@ def raw_ingest(spark: SparkSession, snapshot_dir: str, layers: Layers) -> DataFr
     """Land every source unchanged in the raw layer and report what was read.
 
     Each source is read with its declared schema and written as is: no
-    trimming, typing or de-duplication. The raw layer keeps the source file
+    trimming, typing or de-duplication. Extra columns are kept. All sources are
+    checked before the first is written. The raw layer keeps the source file
     names, so it is itself a readable snapshot folder.
     """
+    delivered = {name: read_source(spark, snapshot_dir, name, extras=True) for name in SOURCES}
     parts = []
-    for position, (name, schema) in enumerate(SOURCES.items()):
-        landed = layers.write(read_source(spark, snapshot_dir, name), "raw", f"{name}.parquet")
+    for position, (name, source) in enumerate(delivered.items()):
+        landed = layers.write(source, "raw", f"{name}.parquet")
         parts.append(
             landed.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
                 F.lit(position).alias("_position"),
                 F.lit(name).alias("source"),
                 "row_count",
-                F.lit(len(schema.fields)).cast("int").alias("column_count"),
+                F.lit(len(source.columns)).cast("int").alias("column_count"),
             )
         )
     report = parts[0]
@@ -50,9 +52,13 @@ def raw_ingest(spark: SparkSession, snapshot_dir: str, layers: Layers) -> DataFr
 
 
 def cleaning_run(spark: SparkSession, snapshot_dir: str, layers: Layers) -> dict[str, DataFrame]:
-    """Type every source, build the listing master, write the processed layer."""
-    detailed = cleaning.clean_listings(read_source(spark, snapshot_dir, "listing_details"))
-    summary = cleaning.clean_listings(read_source(spark, snapshot_dir, "listing_summaries"))
+    """Type every source, build the listing master, write the processed layer.
+
+    All sources are checked before the first table is written.
+    """
+    raw = {name: read_source(spark, snapshot_dir, name) for name in DATASET_LABELS}
+    detailed = cleaning.clean_listings(raw["listing_details"])
+    summary = cleaning.clean_listings(raw["listing_summaries"])
     outputs = {
         "listings_detailed": layers.write(detailed, "processed", "listings_detailed"),
         "listings_summary": layers.write(summary, "processed", "listings_summary"),
@@ -66,16 +72,16 @@ def cleaning_run(spark: SparkSession, snapshot_dir: str, layers: Layers) -> dict
     sources = outputs["listing_master"].groupBy("record_source").agg(F.count(F.lit(1)).alias("row_count"))
     write_csv_report(sources.orderBy("record_source"), layers.path("reports", "listing_master_sources.csv"))
     outputs["calendar"] = layers.write(
-        cleaning.clean_calendar(read_source(spark, snapshot_dir, "calendar_days")), "processed", "calendar"
+        cleaning.clean_calendar(raw["calendar_days"]), "processed", "calendar"
     )
     outputs["reviews_detailed"] = layers.write(
-        cleaning.clean_reviews(read_source(spark, snapshot_dir, "review_details")), "processed", "reviews_detailed"
+        cleaning.clean_reviews(raw["review_details"]), "processed", "reviews_detailed"
     )
     outputs["reviews_summary"] = layers.write(
-        cleaning.clean_reviews(read_source(spark, snapshot_dir, "review_summaries")), "processed", "reviews_summary"
+        cleaning.clean_reviews(raw["review_summaries"]), "processed", "reviews_summary"
     )
     outputs["neighbourhoods"] = layers.write(
-        cleaning.clean_neighbourhoods(read_source(spark, snapshot_dir, "neighbourhood_list")),
+        cleaning.clean_neighbourhoods(raw["neighbourhood_list"]),
         "processed",
         "neighbourhoods",
     )
@@ -381,7 +387,6 @@ def eda_run(layers: Layers) -> DataFrame:
 def profiling_run(spark: SparkSession, snapshot_dir: str, layers: Layers) -> DataFrame:
     """Profile the six raw sources and write the profiling reports."""
     from rentscope.operators import profiling
-    from rentscope.sources.tables import DATASET_LABELS
 
     raw = {name: read_source(spark, snapshot_dir, name) for name in DATASET_LABELS}
     for name, label in DATASET_LABELS.items():

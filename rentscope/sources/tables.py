@@ -2,8 +2,9 @@
 
 The scraper delivers ids, counts and measures typed, and prices,
 percentages, flags and dates as text. Reading with a declared schema keeps
-the raw layer stable: a file whose columns drift fails loudly at read time
-instead of silently changing types downstream.
+the raw layer stable: a file that lacks a required column or has one of
+another type is refused. A missing optional column reads as null, and extra
+columns do no harm.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
@@ -115,6 +117,18 @@ SOURCES: dict[str, StructType] = {
     "neighbourhood_shapes": NEIGHBOURHOOD_SHAPES,
 }
 
+# Columns without which a source is of no use.
+REQUIRED: dict[str, set[str]] = {
+    "listing_details": {
+        "id", "price", "latitude", "longitude", "minimum_nights", "number_of_reviews", "availability_365",
+        "neighbourhood_cleansed",
+    },
+    "listing_summaries": {"id"},
+    "calendar_days": {"listing_id", "date"},
+    "review_details": {"id", "listing_id", "date"},
+    "neighbourhood_shapes": {"properties", "geometry"},
+}
+
 # Report names of the six tabular sources, as the profiling reports show them.
 DATASET_LABELS: dict[str, str] = {
     "listing_details": "Detailed Listings",
@@ -131,12 +145,48 @@ def source_path(snapshot_dir: str, name: str) -> str:
     return os.path.join(snapshot_dir, f"{name}.parquet")
 
 
-def read_source(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
-    """Read one raw source; raise if its columns are not the declared ones."""
-    found = spark.read.parquet(source_path(snapshot_dir, name))
-    delivered = {field.name: field.dataType.simpleString() for field in found.schema}
+def column_checks(name: str, delivered: StructType) -> list[tuple[str, str, bool, str, bool]]:
+    """Compare a source's delivered columns with the declared ones.
+
+    One row per column of either: source, column, whether it is required, its
+    status (as_declared, missing, extra or other_type) and whether that is
+    acceptable. Names compare exactly; order and nullability do not matter.
+    """
+    found = {field.name: field.dataType.simpleString() for field in delivered}
     declared = {field.name: field.dataType.simpleString() for field in SOURCES[name]}
-    if delivered != declared:
-        drifted = sorted(column for column, _ in set(delivered.items()) ^ set(declared.items()))
-        raise ValueError(f"{name} does not have its declared columns; see {', '.join(dict.fromkeys(drifted))}")
-    return found.select(*declared)
+    checks = []
+    for column in {**declared, **found}:
+        required = column in REQUIRED.get(name, ())
+        if column not in found:
+            status = "missing"
+        elif column not in declared:
+            status = "extra"
+        else:
+            status = "as_declared" if found[column] == declared[column] else "other_type"
+        checks.append((name, column, required, status, status != "other_type" and not (required and status == "missing")))
+    return checks
+
+
+def source_schema_check(spark: SparkSession, snapshot_dir: str, names: list[str]) -> DataFrame:
+    """The column checks of several sources as a table."""
+    checks = [row for name in names for row in column_checks(name, spark.read.parquet(source_path(snapshot_dir, name)).schema)]
+    return spark.createDataFrame(checks, "source string, column_name string, required boolean, status string, accepted boolean")
+
+
+def read_source(spark: SparkSession, snapshot_dir: str, name: str, extras: bool = False) -> DataFrame:
+    """Read one raw source in its declared columns, and then any extra ones if `extras` is set.
+
+    A missing optional column is null. Raises and names the columns if one has
+    another type or a required one is missing.
+    """
+    found = spark.read.parquet(source_path(snapshot_dir, name))
+    checks = column_checks(name, found.schema)
+    refused = [f"{column} ({status})" for _, column, _, status, accepted in checks if not accepted]
+    if refused:
+        raise ValueError(f"{name} cannot be used because of its columns {', '.join(refused)}")
+    status = {column: status for _, column, _, status, _ in checks}
+    columns = [
+        F.lit(None).cast(field.dataType).alias(field.name) if status[field.name] == "missing" else F.col(field.name)
+        for field in SOURCES[name]
+    ]
+    return found.select(*columns, *(found[f"`{column}`"] for column in status if extras and status[column] == "extra"))

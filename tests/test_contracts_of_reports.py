@@ -1,12 +1,10 @@
 """Reports keep their promises on empty groups, repeated keys, small numbers and drifting files."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators import enrichment, exploration, inference
 from rentscope.operators.ranking import ordered_positions
 from rentscope.sources.reports import read_csv_report, write_csv_report
-from rentscope.sources.tables import read_source
 
 
 def test_positions_hold_with_many_more_partitions_than_rows(spark):
@@ -41,9 +39,3 @@ def test_csv_reports_keep_outer_spaces(spark, tmp_path):
     df = spark.createDataFrame([(" pad ", 1)], "name string, n int")
     write_csv_report(df, str(tmp_path / "r"))
     assert read_csv_report(spark, str(tmp_path / "r"), df.schema).first().name == " pad "
-
-
-def test_a_drifting_source_is_refused(spark, tmp_path):
-    spark.createDataFrame([(1, "x")], "listing_id long, other string").write.parquet(str(tmp_path / "review_summaries.parquet"))
-    with pytest.raises(ValueError, match="date, other|other, date"):
-        read_source(spark, str(tmp_path), "review_summaries")
