@@ -4,7 +4,8 @@ The vectors are dealt to trees of bounded size, each built by one task and
 kept as pages. Every page lists its entries with their distances to the page's
 own routing vector; inner pages also have each child's covering radius. A
 search opens the most promising page first, and passes over entries whose
-stored distances already rule them out by the triangle inequality.
+stored distances already rule them out by the triangle inequality. Queries
+that search the same tree do so together.
 
 Inner products are no metric. Each vector gets one more coordinate that gives
 all vectors of a tree the same length; then the nearest vector to a query, by
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 TREE = 4096  # vectors of a tree, about
 PAGE = 64  # entries of a page
 QUERIES = 2048  # queries that search a tree together, about
+NOTHING = -(2**62)  # below any score
 SLACK = 1e-6  # for rounding in distances; scores are whole numbers
 
 PAGES = "tree int, page int, leaf boolean, length double, ids binary, vectors binary, toward binary, radii binary"
@@ -95,29 +97,48 @@ class Tree:
             if row["page"] >= 0
         }
 
-    def search(self, query: np.ndarray, own: int, count: int) -> list[tuple[int, int]]:
-        """The `count` best (-score, id) for a query, without the id `own`."""
-        query = np.resize(np.append(query, np.zeros(len(self.root), np.int64)), len(self.root))
-        reach = float(query @ query) + self.length
-        distance = lambda scores: np.sqrt(np.maximum(reach - 2.0 * scores, 0))
-        best, limit = [], np.inf
-        queue = [(0.0, 0, float(distance(self.root @ query)))]
-        while queue and queue[0][0] <= limit + SLACK:
-            _, number, away = heapq.heappop(queue)
+    def search(self, queries: np.ndarray, own: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the `count` best vectors for each query, without its id in `own`.
+
+        All queries go down the tree together: a page is opened once, for
+        those that it may still help. Missing vectors score `NOTHING`.
+        """
+        largest = max(float(np.abs(part).max(initial=0)) for part in (queries, *(page[2] for page in self.pages.values())))
+        kind = np.float64 if largest**2 * len(self.root) < 2**53 else np.int64  # both are exact; the first is faster
+        queries = queries[:, : len(self.root)].astype(kind)
+        reach = (queries.astype(float) ** 2).sum(axis=1) + self.length
+        best, found = np.full((len(queries), count), NOTHING, kind), np.zeros((len(queries), count), np.int64)
+        limit = np.full(len(queries), np.inf)  # how far the last of the best is away
+        away = np.sqrt(np.maximum(reach - 2.0 * (queries @ self.root.astype(kind)), 0))
+        queue = [(0.0, 0, np.arange(len(queries)), np.zeros(len(queries)), away)]
+        while queue:
+            _, number, rows, bounds, away = heapq.heappop(queue)
+            open_rows = bounds <= limit[rows] + SLACK
+            rows, away = rows[open_rows], away[open_rows]
             leaf, ids, vectors, toward, radii = self.pages[number]
-            open_entries = np.flatnonzero(np.abs(away - toward) - radii <= limit + SLACK)
-            scores = vectors[open_entries] @ query
+            useful = np.abs(away[:, None] - toward) - radii <= limit[rows, None] + SLACK
+            entries = np.flatnonzero(useful.any(axis=0))
+            scores = queries[rows] @ vectors[entries].T.astype(kind)
             if leaf:
-                found = [(-int(s), int(i)) for s, i in zip(scores, ids[open_entries]) if i != own and (len(best) < count or -s <= best[-1][0])]
-                if found:
-                    best = sorted(best + found)[:count]
-                    if len(best) == count:
-                        limit = float(distance(-best[-1][0]))
+                better = (scores >= best[rows, -1:]) & (ids[entries] != own[rows, None])
+                at = np.flatnonzero(better.any(axis=1))
+                rows = rows[at]
+                scores = np.hstack([best[rows], np.where(better[at], scores[at], NOTHING)])
+                names = np.hstack([found[rows], np.broadcast_to(ids[entries], (len(at), len(entries)))])
+                order = np.lexsort((names, -scores))[:, :count]
+                best[rows], found[rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(names, order, 1)
+                last = best[rows, -1]
+                limit[rows] = np.where(last > NOTHING, np.sqrt(np.maximum(reach[rows] - 2.0 * last, 0)), np.inf)
                 continue
-            for at, far in zip(open_entries.tolist(), distance(scores).tolist()):
-                if (bound := max(far - radii[at], 0.0)) <= limit + SLACK:
-                    heapq.heappush(queue, (bound, int(ids[at]), far))
-        return best
+            far = np.sqrt(np.maximum(reach[rows, None] - 2.0 * scores, 0))
+            bounds = np.maximum(far - radii[entries], 0)
+            hopeful = useful[:, entries] & (bounds <= limit[rows, None] + SLACK)
+            for column, entry in enumerate(entries):
+                at = np.flatnonzero(hopeful[:, column])
+                if len(at):
+                    near = bounds[at, column]
+                    heapq.heappush(queue, (float(near.min()), int(ids[entry]), rows[at], near, far[at, column]))
+        return best, found
 
 
 def build_trees(vectors: DataFrame, trees: int) -> DataFrame:
@@ -149,12 +170,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, count: int) -> DataFram
     )
 
     def search(tree_pages: pa.Table, block: pa.Table) -> pa.Table:
-        found = []
+        columns = [], [], []
         if tree_pages.num_rows and block.num_rows:
-            tree = Tree(tree_pages.to_pylist())
-            for own, query in zip(block["id"].to_pylist(), block["vector"].to_pylist()):
-                found += [(own, i, -score) for score, i in tree.search(np.array(query, np.int64), own, count)]
-        columns = list(zip(*found)) or [(), (), ()]
+            tree, own = Tree(tree_pages.to_pylist()), block["id"].to_numpy()
+            best, found = tree.search(matrix(block["vector"].to_pylist(), len(tree.root)), own, count)
+            row, place = np.nonzero(best > NOTHING)
+            columns = own[row], found[row, place], best[row, place].astype(np.int64)
         return pa.table([pa.array(column, pa.int64()) for column in columns], ["query_id", "id", "score"])
 
     each = pages.groupBy("tree", "block").cogroup(asked.groupBy("tree", "block")).applyInArrow(search, "query_id long, id long, score long")
