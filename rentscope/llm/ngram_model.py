@@ -1,9 +1,9 @@
 """An n-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Training counts word sequences inside tasks, ships them as blocks sorted by
+Training counts word sequences inside tasks, ships them as packed blocks by
 the hash of their context, the words before the last, and merges them by hash
 range. Each merge hands on the sequences without their first word, down to
-single words. Each range becomes one file of sorted hash arrays for every
+single words. Each range becomes files of sorted hash arrays for every
 length, in a folder that all workers share. Scoring tasks map these files into
 memory and search them in batches, so a worker's own memory does not grow with
 the model.
@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -85,59 +85,110 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], order[first], sums
 
 
-def blocks(shards: int, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-    """Distinct sequences, one to a column, with their summed counts: a packed row for each shard that has any."""
-    _, place, counts = summed(sequence_keys(words), counts)
-    words = words[:, place]
-    contexts = context_keys(words)
-    order = np.argsort(contexts)
-    words, counts = words[:, order], counts[:, order]
-    cuts = [0, *np.searchsorted(contexts[order], borders(shards)), len(order)]
-    for shard, (low, high) in enumerate(zip(cuts, cuts[1:])):
-        if low < high:
-            yield shard, words[:, low:high].tobytes(), counts[:, low:high].tobytes()
-
+def squeezed(*arrays: np.ndarray) -> bytes:
+    """Arrays as compressed bytes; all first bytes come first, then all second ones and so on."""
+    planes = [array.reshape(-1).view(np.uint8).reshape(-1, array.itemsize).T.tobytes() for array in arrays]
+    return pa.compress(b"".join(planes), "zstd", asbytes=True)
 
-def unpacked(column: pa.ChunkedArray, rows: int) -> np.ndarray:
-    """The packed blocks of a column side by side."""
-    return np.concatenate([np.frombuffer(block, "<u8").reshape(rows, -1) for block in column.to_pylist()], axis=1)
 
+def blocks(shards: int, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Distinct sequences, one to a column, with their summed counts: one block for each shard, empty ones too.
 
-def write_arrays(folder: str, name: str, *arrays: np.ndarray) -> None:
-    """Write arrays to one file, whole or not at all, so that a repeated task is harmless."""
+    A block lists its distinct words once. Its sequences name them by number,
+    the most frequent first, and are sorted, which leaves little to store.
+    """
+    _, place, counts = summed(sequence_keys(words), counts)
+    words = words[:, place]
+    shard_of = np.searchsorted(borders(shards), context_keys(words), "right")
+    names, numbers, uses = np.unique(words, return_inverse=True, return_counts=True)
+    frequent = np.argsort(-uses)
+    rank = np.empty(len(names), np.uint32)
+    rank[frequent] = np.arange(len(names))
+    numbers, names = rank[numbers.reshape(words.shape)], names[frequent]
+    order = np.lexsort((*numbers[1::-1], shard_of))
+    numbers, counts = numbers[:, order], counts[:, order]
+    cuts = np.searchsorted(shard_of[order], np.arange(shards + 1))
+    for shard, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        used = np.zeros(len(names), bool)
+        used[numbers[:, low:high]] = True
+        local = (np.cumsum(used, dtype=np.uint32) - np.uint32(1))[numbers[:, low:high]]
+        sizes = np.array([used.sum(), high - low], np.int64)
+        yield shard, sizes.tobytes() + squeezed(names[used], local, counts[:, low:high])
+
+
+def unpacked(block: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's sequences of `length` words, one to a column, and their two counts."""
+    distinct, columns = np.frombuffer(block[:16], np.int64).tolist()
+    sizes = [(distinct, 8), (length * columns, 4), (2 * columns, 8)]
+    data = pa.decompress(block[16:], sum(size * width for size, width in sizes), "zstd", asbytes=True)
+    arrays, at = [], 0
+    for size, width in sizes:
+        planes = np.frombuffer(data[at : at + size * width], np.uint8).reshape(width, size)
+        arrays.append(planes.T.reshape(-1).view(f"u{width}"))
+        at += size * width
+    names, numbers, counts = arrays
+    return names[numbers].reshape(length, columns), counts.reshape(2, columns)
+
+
+def write_table(folder: str, name: str, keys: np.ndarray, figures: np.ndarray) -> None:
+    """Write a sorted hash array with each key's column of `figures`, whole or not at all.
+
+    The leading bits of a key are its place in a directory, so only the next 32
+    are stored. Few figures differ, so each key has the number of its own.
+    """
+    mixed = keys * MIX
+    order = np.argsort(mixed)
+    mixed, figures = mixed[order], figures[:, order]
+    bits = max(1, (len(keys) // 64).bit_length())
+    directory = np.searchsorted(mixed >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64)).astype(np.uint32)
+    _, place, number = np.unique(sequence_keys(figures), return_index=True, return_inverse=True)
+    arrays = [
+        directory,
+        (mixed >> np.uint64(32 - bits)).astype(np.uint32),
+        number.astype(np.min_scalar_type(len(place))),
+        *figures[:, place],
+    ]
     path = os.path.join(folder, name)
-    draft = f"{path}.{uuid.uuid4().hex}"
+    draft = f"{path}.{uuid.uuid4().hex}"  # a repeated task is harmless
     with open(draft, "wb") as file:
-        file.write(np.array([len(array) for array in arrays], np.int64).tobytes())
+        file.write(np.array([len(arrays), *(size for array in arrays for size in (len(array), array.itemsize))], np.int64).tobytes())
         for array in arrays:
             file.write(array.tobytes())
             file.write(bytes(-array.nbytes % 8))
     os.replace(draft, path)
 
 
-def map_arrays(folder: str, name: str, *kinds: str) -> list[np.ndarray]:
-    """Map a file's arrays into memory; a range without any rows has no file."""
-    path = os.path.join(folder, name)
-    if not os.path.exists(path):
-        return [np.zeros(0, kind) for kind in kinds]
-    whole, at, arrays = np.memmap(path, np.uint8, "r"), 8 * len(kinds), []
-    for length, kind in zip(whole[:at].view(np.int64), kinds):
-        size = int(length) * np.dtype(kind).itemsize
-        arrays.append(whole[at : at + size].view(kind))
-        at += size + -size % 8
+@lru_cache(maxsize=700)
+def open_table(folder: str, name: str) -> list[np.ndarray]:
+    """Map a table's arrays into memory; a missing file is an error."""
+    whole = np.memmap(os.path.join(folder, name), np.uint8, "r")
+    count = int(whole[:8].view(np.int64)[0])
+    at, arrays = 8 + 16 * count, []
+    for length, width in whole[8:at].view(np.int64).reshape(count, 2).tolist():
+        arrays.append(whole[at : at + length * width].view(f"u{width}"))
+        at += length * width + -length * width % 8
     return arrays
 
 
-@lru_cache(maxsize=450)
-def sequence_shard(length: int, folder: str, shard: int) -> list[np.ndarray]:
-    """Sequence keys and counts, then contexts with their counts and how many followers count 1, 2 and more."""
-    return map_arrays(folder, f"sequences-{length}-{shard:05}", "u8", "u4", "u8", "u8", "u4", "u4", "u4")
-
-
-@lru_cache(maxsize=250)
-def word_shard(folder: str, shard: int) -> list[np.ndarray]:
-    """Words, the number of distinct words seen before each, and their occurrences."""
-    return map_arrays(folder, f"words-{shard:05}", "u8", "u8", "u8")
+def look_up(table: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """The figures of each key, in a column; 0 where missing."""
+    directory, rest, number, *figures = table
+    found = np.zeros((len(figures), len(keys)))
+    if not len(rest):
+        return found
+    bits, mixed = (len(directory) - 1).bit_length() - 1, keys * MIX
+    bucket, wanted = (mixed >> np.uint64(64 - bits)).astype(np.int64), (mixed >> np.uint64(32 - bits)).astype(np.uint32)
+    low, end = directory[bucket].astype(np.int64), directory[bucket + 1].astype(np.int64)
+    high = end
+    while (between := low < high).any():
+        middle = (low + high) // 2
+        less = between & (rest[np.minimum(middle, len(rest) - 1)] < wanted)
+        low, high = np.where(less, middle + 1, low), np.where(between & ~less, middle, high)
+    at = np.minimum(low, len(rest) - 1)
+    hit = (low < end) & (rest[at] == wanted)
+    for row, figure in zip(found, figures):
+        row[hit] = figure[number[at[hit]]]
+    return found
 
 
 def count_sequences(shards: int, order: int):
@@ -151,9 +202,8 @@ def count_sequences(shards: int, order: int):
             whole[ends - back] = False
         at = np.flatnonzero(whole)
         words = np.stack([hashes[at + n] for n in range(order)])
-        columns = zip(*blocks(shards, words, np.ones((2, len(at)), np.uint64)))
-        kinds = [pa.int32(), pa.binary(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], ["shard", "words", "counts"])
+        numbers, packed = zip(*blocks(shards, words, np.ones((2, len(at)), np.uint64)))
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(packed, pa.binary())], ["shard", "block"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, held = [], 0
@@ -179,7 +229,7 @@ def count_classes(counts: np.ndarray) -> list[int]:
 def merge_sequences(folder: str, shards: int, order: int, length: int):
     """Write one range's sequences of `length` words and hand on those without their first word.
 
-    `counts` holds the count that the model uses and the occurrences in the
+    A block's counts are the one that the model uses and the occurrences in the
     texts. The figures of all ranges meet in a group of their own: four count
     classes for each length, then words, pairs and tokens.
     """
@@ -190,26 +240,24 @@ def merge_sequences(folder: str, shards: int, order: int, length: int):
             figures, rows = np.sum(table["figures"].to_pylist(), axis=0), []
         else:
             figures, rows = np.zeros(4 * order + 3, np.int64), []
-            words, counts = unpacked(table["words"], length), unpacked(table["counts"], 2)
+            words, counts = (np.hstack(part) for part in zip(*(unpacked(block, length) for block in table["block"].to_pylist())))
             keys, place, (counts, occurrences) = summed(sequence_keys(words), counts)
             words = words[:, place]
             if length == 1:
-                write_arrays(folder, f"words-{shard:05}", keys, counts, occurrences)
+                write_table(folder, f"words-{shard:05}", keys, np.stack([counts, occurrences]))
                 figures[-3:] = len(keys), counts.sum(), occurrences.sum()
             else:
                 counts = np.where(words[0] == np.frombuffer(START, "<u8"), occurrences, counts)
                 contexts, context = np.unique(context_keys(words), return_inverse=True)
-                total = np.bincount(context, counts, len(contexts)).astype(np.uint64)
-                classes = [
-                    np.bincount(context[chosen], minlength=len(contexts)).astype(np.uint32)
-                    for chosen in (counts == 1, counts == 2, counts > 2)
-                ]
-                write_arrays(folder, f"sequences-{length}-{shard:05}", keys, counts.astype(np.uint32), contexts, total, *classes)
+                sums = [np.bincount(context, counts, len(contexts))]
+                sums += [np.bincount(context[chosen], minlength=len(contexts)) for chosen in (counts == 1, counts == 2, counts > 2)]
+                write_table(folder, f"sequences-{length}-{shard:05}", keys, counts[None])
+                write_table(folder, f"contexts-{length}-{shard:05}", contexts, np.stack(sums).astype(np.uint64))
                 rows = [(*row, None) for row in blocks(shards, words[1:], np.stack([np.ones_like(occurrences), occurrences]))]
             figures[4 * length - 4 : 4 * length] = count_classes(counts)
-        rows.append((-1, None, None, figures.tolist()))
-        kinds = [pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
-        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], ["shard", "words", "counts", "figures"])
+        rows.append((-1, None, figures.tolist()))
+        kinds = [pa.int32(), pa.binary(), pa.list_(pa.int64())]
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], ["shard", "block", "figures"])
 
     return run
 
@@ -234,10 +282,10 @@ def train(texts: DataFrame, text: str, folder: str, shards: int, order: int = 3)
     if order < 2:
         raise ValueError("the model needs sequences of two words at least")
     os.makedirs(folder, exist_ok=True)
-    merged = texts.select(text).mapInArrow(count_sequences(shards, order), "shard int, words binary, counts binary")
+    merged = texts.select(text).mapInArrow(count_sequences(shards, order), "shard int, block binary")
     for length in range(order, 0, -1):
         merged = merged.groupBy("shard").applyInArrow(
-            merge_sequences(folder, shards, order, length), "shard int, words binary, counts binary, figures array<long>"
+            merge_sequences(folder, shards, order, length), "shard int, block binary, figures array<long>"
         )
     sums = merged.agg(*(F.sum(F.col("figures")[n]).alias(f"sum_{n}") for n in range(4 * order + 3))).first()
     *classes, words, pairs, tokens = (value or 0 for value in sums)
@@ -247,20 +295,17 @@ def train(texts: DataFrame, text: str, folder: str, shards: int, order: int = 3)
     return Model(folder, shards, order, tokens, words, pairs, off, taken / pairs if pairs else 1.0)
 
 
-def search(model: Model, keys: np.ndarray, homes: np.ndarray, open_shard, key: int, values: list[int]) -> list[np.ndarray]:
-    """Values of sorted `keys`, each in the shard of its context in `homes`; 0 where missing."""
-    found = [np.zeros(len(keys), np.float64) for _ in values]
+def search(model: Model, keys: np.ndarray, homes: np.ndarray, table: str, figures: int) -> np.ndarray:
+    """The `figures` that a table has for each key, looked up in the shard of the key's context in `homes`."""
+    found = np.zeros((figures, len(keys)))
+    if not model.tokens:
+        return found  # nothing was written
     shard_of = np.searchsorted(borders(model.shards), homes, "right")
     order = np.argsort(shard_of, kind="stable")
     cuts = np.searchsorted(shard_of[order], np.arange(model.shards + 1))
-    for shard in np.unique(shard_of):
+    for shard in np.unique(shard_of).tolist():
         rows = order[cuts[shard] : cuts[shard + 1]]
-        arrays = open_shard(model.folder, int(shard))
-        if len(arrays[key]):
-            at = np.minimum(np.searchsorted(arrays[key], keys[rows]), len(arrays[key]) - 1)
-            hit = arrays[key][at] == keys[rows]
-            for column, value in zip(found, values):
-                column[rows[hit]] = arrays[value][at[hit]]
+        found[:, rows] = look_up(open_table(model.folder, f"{table}-{shard:05}"), keys[rows])
     return found
 
 
@@ -278,20 +323,19 @@ def score_hashes(model: Model, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     sequences = np.stack([hashes[at - back] for back in range(model.order - 1, -1, -1)])
 
     words, word = np.unique(sequences[-1], return_inverse=True)
-    before, known = search(model, words, words, word_shard, 0, [1, 2])
+    before, known = search(model, words, words, "words", 2)
     chance = np.full(len(words), model.unseen / (model.words + 1))
     if model.pairs:
         chance = chance + (before - taken_off(before, model.discounts[0])) / model.pairs
     probability = chance[word]
 
     for length, off in enumerate(model.discounts[1:], 2):
-        open_shard = partial(sequence_shard, length)
         homes = context_keys(sequences[-length:])
         contexts, context = np.unique(homes, return_inverse=True)
-        total, *classes = search(model, contexts, contexts, open_shard, 2, [3, 4, 5, 6])
+        total, *classes = search(model, contexts, contexts, f"contexts-{length}", 4)
         left = sum(column * share for column, share in zip(classes, off))
         keys, place, sequence = np.unique(sequence_keys(sequences[-length:]), return_index=True, return_inverse=True)
-        (counts,) = search(model, keys, homes[place], open_shard, 0, [1])
+        (counts,) = search(model, keys, homes[place], f"sequences-{length}", 1)
         scale = np.where(total > 0, total, 1)
         share = np.where(total > 0, left / scale, 1.0)
         probability = (counts - taken_off(counts, off))[sequence] / scale[context] + share[context] * probability

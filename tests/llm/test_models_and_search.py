@@ -71,6 +71,15 @@ def test_scores_look_at_more_than_one_word_before(spark, tmp_path):
     assert scores[1] > scores[2] + 0.3
 
 
+def test_a_lost_model_file_is_an_error(spark, tmp_path):
+    texts = spark.createDataFrame([(1, "a b c a b"), (2, None)], "id long, text string")
+    model = ngram_model.train(texts, "text", str(tmp_path), 20)  # most of the ranges are empty
+    assert ngram_model.score(texts, "id", "text", model).where("n_known = n_tokens").count() == 2
+    moved = model._replace(folder=str(tmp_path / "elsewhere"))
+    with pytest.raises(Exception, match="No such file"):
+        ngram_model.score(texts, "id", "text", moved).collect()
+
+
 def near_copies():
     """Made-up texts: a chain of ever more altered copies, exact copies, short and empty ones."""
     choose = random.Random(1)
