@@ -12,13 +12,14 @@ merged together. Of all such pieces one always fits.
 
 Words start anew at a space, so a text is cut into chunks, each summarised as
 a map from the state before it to the state after it and the tokens gained.
-Maps compose in any grouping, and a prefix scan joins them.
+Maps compose in any grouping. Neighbours are joined in pairs, as in the first
+half of a prefix scan; the second half isn't needed for the count of a text.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
+from array import array
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -33,6 +34,27 @@ CHUNK = 65_536  # characters summarised at a time
 STATES = 150_000  # states kept before the transducer is compiled anew
 
 
+class Walk(NamedTuple):
+    """A walk from the border of a word: the state and the tokens gained after each character."""
+
+    text: str
+    states: array
+    totals: array
+
+
+class Stretch(NamedTuple):
+    """What characters inside a word do to any state before them.
+
+    Each walk is noted once. From another state, a walk soon meets a noted
+    state and needn't go on. `state` and `gained` are those at the end of all
+    walks, if the first one starts at the border of a word.
+    """
+
+    walks: tuple[Walk, ...] = ()
+    state: int = 0
+    gained: int = 0
+
+
 class StateMap(NamedTuple):
     """What a chunk does to any state before it.
 
@@ -40,7 +62,7 @@ class StateMap(NamedTuple):
     `gained` counts the tokens from there on and `state` is the one at its end.
     """
 
-    head: str
+    head: Stretch
     gained: int = 0
     state: int | None = None
 
@@ -126,14 +148,41 @@ class Transducer:
             total += change
         return state, total
 
+    def stretch(self, text: str) -> Stretch:
+        """The map of characters inside a word."""
+        if not text:
+            return Stretch()
+        walk, state, total = Walk(text, array("i"), array("i")), 0, 0
+        for character in text:
+            state, change = self.moves[state].get(character) or self.compile(state, character)
+            total += change
+            walk.states.append(state)
+            walk.totals.append(total)
+        return Stretch((walk,), state, total)
+
+    def follow(self, state: int, stretch: Stretch) -> tuple[int, int]:
+        """The state after a stretch that begins in `state`, and the tokens gained."""
+        total = 0
+        for walk in stretch.walks:
+            for character, noted, tokens in zip(walk.text, walk.states, walk.totals):
+                state, change = self.moves[state].get(character) or self.compile(state, character)
+                total += change
+                if state == noted:
+                    if walk is stretch.walks[0]:
+                        return stretch.state, total + stretch.gained - tokens
+                    state, total = walk.states[-1], total + walk.totals[-1] - tokens
+                    break
+        return state, total
+
     def summarise(self, chunk: str, after_space: bool) -> StateMap:
         """The state map of a chunk; all its words but the last are looked up.
 
         A word starts at a space that no other space precedes.
         """
         spaces = len(chunk) - len(chunk.lstrip(" ")) if after_space else 0
-        head, *words = re.split(r"(?<! ) ", chunk[spaces:])
-        head = " " * spaces + head
+        rest = chunk[spaces:]
+        head, *words = re.split(r"(?<! ) ", rest) if "  " in rest else rest.split(" ")
+        head = self.stretch(SPACE * spaces + head.replace(" ", SPACE))
         if not words:
             return StateMap(head)
         *closed, last = words
@@ -155,32 +204,26 @@ class Transducer:
     def join(self, first: StateMap, second: StateMap) -> StateMap:
         """The map of two neighbouring chunks."""
         if first.state is None:
-            return StateMap(first.head + second.head, second.gained, second.state)
-        state, gained = self.walk(first.state, second.head.replace(" ", SPACE))
+            walks = first.head.walks + second.head.walks
+            state, gained = self.follow(first.head.state, second.head)
+            return StateMap(Stretch(walks, state, first.head.gained + gained), second.gained, second.state)
+        state, gained = self.follow(first.state, second.head)
         if second.state is not None:
             state = second.state
         return StateMap(first.head, first.gained + gained + second.gained, state)
 
-    def scan(self, maps: list[StateMap]) -> list[StateMap]:
-        """Prefix compositions of the maps, doubling the reach in every round."""
-        reach = 1
-        while reach < len(maps):
-            maps = maps[:reach] + [self.join(maps[at - reach], maps[at]) for at in range(reach, len(maps))]
-            reach *= 2
-        return maps
-
     def count(self, text: str) -> int:
         """Tokens of a whole text."""
         if len(self.states) > STATES:
             self.restart()
         if not text:
             return 0
-        text = text.replace(SPACE, " ")
-        text = " " + text
-        if len(text) <= CHUNK and "  " not in text:
-            return sum(map(self.words.__getitem__, text[1:].split(" ")))
+        text = " " + text.replace(SPACE, " ")
         maps = [self.summarise(text[at : at + CHUNK], text[at - 1 : at] == " ") for at in range(0, len(text), CHUNK)]
-        return self.scan(maps)[-1].gained
+        while len(maps) > 1:
+            pairs = [self.join(*maps[at : at + 2]) for at in range(0, len(maps) - 1, 2)]
+            maps = pairs + maps[2 * len(pairs) :]
+        return maps[0].gained
 
 
 @lru_cache(maxsize=1)

@@ -43,6 +43,18 @@ def test_counts_match_the_library_however_texts_are_cut(monkeypatch, chunk):
         assert own.count(text) == len(library.encode(text)), text
 
 
+def test_long_words_are_joined_once_a_chunk(monkeypatch):
+    path = os.path.join(FOLDER, "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        own = token_counts.Transducer(file.read())
+    word = "".join(random.Random(4).choices("etaoinshrdlu中é7", k=40_000))
+    joined, follow = [], own.follow
+    monkeypatch.setattr(token_counts, "CHUNK", 500)
+    monkeypatch.setattr(own, "follow", lambda state, stretch: joined.append(stretch) or follow(state, stretch))
+    assert own.count(word) == len(SentencePieceProcessor(model_file=path).encode(word))
+    assert len(joined) == 80  # one fewer than there are chunks
+
+
 def test_encoding_keeps_every_row_and_ignores_other_columns(spark):
     rows = [(1, "the cat", 9), (1, "the cat", 9), (None, None, 9), (2, "", 9)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, ids int")
