@@ -117,6 +117,30 @@ def test_notices_of_common_licences_are_recognised(spark):
     assert {row.id: row.licences for row in rows} == {licence: [licence] for licence in notices}
 
 
+def test_notices_are_recognised_whatever_they_name(spark):
+    bsd = [licences.SENTENCES[name] for name in ("bsd-permit", "bsd-source", "bsd-binary")]
+    end = "may be used to endorse or promote products derived from this software without specific prior written permission."
+    notices = {
+        "\n".join([*bsd, f"Neither the name of Sample Works Inc. nor the names of its contributors\n{end}"]): "BSD-3-Clause",
+        f"{bsd[0]}\n(1) {bsd[1]}\n(2) {bsd[2]}\n(3) Neither the name of the\nMüller & Co nor the names of their contributors {end}": "BSD-3-Clause",
+        f"{bsd[0]}\n1. {bsd[1]}\n2. {bsd[2]}\nNeither the name of the game nor its rules matter.": "BSD-2-Clause",
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0+\nimport os": "GPL-2.0-or-later",
+        "/* SPDX-License-Identifier: LGPL-2.1-only */": "LGPL-2.1-only",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright": "GPL-3.0-only",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999": "LGPL-2.1-only",
+        "The code is available under the terms of the GPLv3 or later.": "GPL-3.0-or-later",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "This project is not licensed under the MIT License.": None,
+        "This project was licensed under the MIT License until 2019.": None,
+        "The name of the house may not be used.": None,
+    }
+    rows = licences.licence_notices(spark.createDataFrame([(text,) for text in notices], "text string"), "text", "text").collect()
+    assert {row.text: row.licences for row in rows} == {text: [name] if name else [] for text, name in notices.items()}
+
+
 def edit_distance(one, other):
     """Levenshtein distance from its definition."""
     above = list(range(len(other) + 1))
