@@ -76,11 +76,43 @@ def borders(shards: int) -> np.ndarray:
     return np.array([(n << 64) // shards for n in range(1, shards)], np.uint64)
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The places of the keys in ascending order.
+
+    Sorting numbers is several times faster than sorting their places, so each
+    place takes the low bits of its key. Keys that differ in those bits alone
+    are few among hashes and are put right afterwards.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    packed = np.sort((keys >> bits << bits) | np.arange(len(keys), dtype=np.uint64))
+    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    leading, found = packed >> bits, keys[order]
+    for prefix in np.unique(leading[:-1][found[1:] < found[:-1]]):
+        low, high = np.searchsorted(leading, prefix, "left"), np.searchsorted(leading, prefix, "right")
+        order[low:high] = order[low:high][np.argsort(keys[order[low:high]], kind="stable")]
+    return order
+
+
+def first_places(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct key of an ordered array begins."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the place of one of each, and every key's number among them."""
+    order = sorting_order(keys)
+    ordered = keys[order]
+    first = first_places(ordered)
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(keys)))
+    return ordered[first], order[first], number
+
+
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys in order, the place of one column of each, and their summed counts."""
-    order = np.argsort(keys)
+    order = sorting_order(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    first = first_places(keys)
     sums = np.add.reduceat(counts[:, order], first, axis=1, dtype=counts.dtype) if len(keys) else counts
     return keys[first], order[first], sums
 
@@ -91,6 +123,18 @@ def squeezed(*arrays: np.ndarray) -> bytes:
     return pa.compress(b"".join(planes), "zstd", asbytes=True)
 
 
+def shipping_order(shard_of: np.ndarray, numbers: np.ndarray, names: int) -> np.ndarray:
+    """Places by shard and then by the numbers of the first words, as far as 64 bits tell them apart."""
+    place_bits, name_bits = len(shard_of).bit_length(), names.bit_length()
+    key, free = shard_of.astype(np.uint64), 64 - place_bits - int(shard_of.max(initial=0)).bit_length()
+    for row in numbers:
+        used = min(free, name_bits)
+        key = (key << np.uint64(used)) | (row.astype(np.uint64) >> np.uint64(name_bits - used))
+        free -= used
+    packed = np.sort((key << np.uint64(place_bits)) | np.arange(len(key), dtype=np.uint64))
+    return (packed & np.uint64((1 << place_bits) - 1)).astype(np.int64)
+
+
 def blocks(shards: int, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Distinct sequences, one to a column, with their summed counts: one block for each shard, empty ones too.
 
@@ -100,12 +144,12 @@ def blocks(shards: int, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple
     _, place, counts = summed(sequence_keys(words), counts)
     words = words[:, place]
     shard_of = np.searchsorted(borders(shards), context_keys(words), "right")
-    names, numbers, uses = np.unique(words, return_inverse=True, return_counts=True)
-    frequent = np.argsort(-uses)
+    names, _, numbers = grouped(words.reshape(-1))
+    frequent = np.argsort(-np.bincount(numbers, minlength=len(names)))
     rank = np.empty(len(names), np.uint32)
     rank[frequent] = np.arange(len(names))
-    numbers, names = rank[numbers.reshape(words.shape)], names[frequent]
-    order = np.lexsort((*numbers[1::-1], shard_of))
+    numbers, names = rank[numbers].reshape(words.shape), names[frequent]
+    order = shipping_order(shard_of, numbers[:2], len(names))
     numbers, counts = numbers[:, order], counts[:, order]
     cuts = np.searchsorted(shard_of[order], np.arange(shards + 1))
     for shard, (low, high) in enumerate(zip(cuts, cuts[1:])):
@@ -137,11 +181,11 @@ def write_table(folder: str, name: str, keys: np.ndarray, figures: np.ndarray) -
     are stored. Few figures differ, so each key has the number of its own.
     """
     mixed = keys * MIX
-    order = np.argsort(mixed)
+    order = sorting_order(mixed)
     mixed, figures = mixed[order], figures[:, order]
     bits = max(1, (len(keys) // 64).bit_length())
     directory = np.searchsorted(mixed >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64)).astype(np.uint32)
-    _, place, number = np.unique(sequence_keys(figures), return_index=True, return_inverse=True)
+    _, place, number = grouped(sequence_keys(figures))
     arrays = [
         directory,
         (mixed >> np.uint64(32 - bits)).astype(np.uint32),
@@ -248,7 +292,7 @@ def merge_sequences(folder: str, shards: int, order: int, length: int):
                 figures[-3:] = len(keys), counts.sum(), occurrences.sum()
             else:
                 counts = np.where(words[0] == np.frombuffer(START, "<u8"), occurrences, counts)
-                contexts, context = np.unique(context_keys(words), return_inverse=True)
+                contexts, _, context = grouped(context_keys(words))
                 sums = [np.bincount(context, counts, len(contexts))]
                 sums += [np.bincount(context[chosen], minlength=len(contexts)) for chosen in (counts == 1, counts == 2, counts > 2)]
                 write_table(folder, f"sequences-{length}-{shard:05}", keys, counts[None])
@@ -322,7 +366,7 @@ def score_hashes(model: Model, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     at = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * (model.order - 1), lengths)
     sequences = np.stack([hashes[at - back] for back in range(model.order - 1, -1, -1)])
 
-    words, word = np.unique(sequences[-1], return_inverse=True)
+    words, _, word = grouped(sequences[-1])
     before, known = search(model, words, words, "words", 2)
     chance = np.full(len(words), model.unseen / (model.words + 1))
     if model.pairs:
@@ -331,10 +375,10 @@ def score_hashes(model: Model, texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
     for length, off in enumerate(model.discounts[1:], 2):
         homes = context_keys(sequences[-length:])
-        contexts, context = np.unique(homes, return_inverse=True)
+        contexts, _, context = grouped(homes)
         total, *classes = search(model, contexts, contexts, f"contexts-{length}", 4)
         left = sum(column * share for column, share in zip(classes, off))
-        keys, place, sequence = np.unique(sequence_keys(sequences[-length:]), return_index=True, return_inverse=True)
+        keys, place, sequence = grouped(sequence_keys(sequences[-length:]))
         (counts,) = search(model, keys, homes[place], f"sequences-{length}", 1)
         scale = np.where(total > 0, total, 1)
         share = np.where(total > 0, left / scale, 1.0)

@@ -63,6 +63,16 @@ def test_scores_match_a_model_counted_in_memory(spark, tmp_path, order):
     assert ngram_model.score(frame, "id", "text", empty).where("isnan(score) or score > 0").count() == 0
 
 
+def test_keys_group_as_a_full_sort_would_also_when_only_their_low_bits_differ():
+    near = np.uint64(7 << 50) + np.arange(40, dtype=np.uint64)[::-1] % np.uint64(9)
+    for keys in (near, near[:1], near[:0], np.concatenate([near, near * np.uint64(0x9E3779B97F4A7C15)])):
+        distinct, place, number = ngram_model.grouped(keys)
+        expected, inverse = np.unique(keys, return_inverse=True)
+        assert distinct.tolist() == expected.tolist() == keys[place].tolist()
+        assert number.tolist() == inverse.tolist()
+
+
+
 def test_scores_look_at_more_than_one_word_before(spark, tmp_path):
     texts = ["a b c", "d b e"] * 5
     model = ngram_model.train(spark.createDataFrame([(text,) for text in texts], "text string"), "text", str(tmp_path / "model"), 3)
