@@ -68,3 +68,18 @@ def test_enrich_listings_derived_columns(spark):
     assert rows[2].is_entire_home is None and rows[2].has_calendar_record is False
     assert rows[3].host_tenure_years == 0.0 and rows[3].reviews_per_host_year is None
     assert rows[1].days_since_last_review == 28 and rows[1].host_segment == "Small Portfolio"
+
+
+def test_calendar_summary_counts_dates_once_and_weighs_night_rules(spark):
+    rows = [(1, "2026-01-31", True, 1), (1, "2026-01-31", False, 9), (1, "2026-02-01", None, 1), (1, None, True, 2), (None, None, None, None)]
+    nights = spark.createDataFrame(rows, "listing_id long, date string, available boolean, minimum_nights long")
+    nights = nights.selectExpr("listing_id", "cast(date as date) as date", "available", "minimum_nights", "minimum_nights as maximum_nights")
+    found = enrichment.calendar_summary(nights)
+    summary = {row.listing_id: row for row in found.collect()}
+    listing, missing = summary[1], summary[None]
+    assert (listing.calendar_days, listing.availability_observations, listing.missing_availability_days) == (2, 3, 1)
+    assert (listing.median_minimum_nights, listing.available_days, listing.unavailable_days) == (1.5, 2, 1)
+    assert (missing.calendar_days, missing.median_minimum_nights, missing.estimated_occupancy_proxy) == (0, None, None)
+    # No step groups by single nights or keeps a set of a listing's dates.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "distinct" not in plan.lower() and "Expand" not in plan
