@@ -3,7 +3,8 @@
 Places are points on a sphere of radius 1, cut into cubes of doubling size. A
 listing looks at the smallest cube around it that holds enough comparable
 listings. The nearest ones then lie within that cube's diagonal, so the next
-larger size needs only the cube around the listing and those that touch it.
+larger size needs only the cube around the listing and those that touch it, and
+of their listings only those within that diagonal.
 This holds at the poles and the date line too, and no listing meets all others.
 """
 
@@ -62,15 +63,22 @@ def comparable_prices(listings: DataFrame, count: int = 10) -> DataFrame:
 
     steps = F.array(*[F.lit(step) for step in (-1, 0, 1)])
     near = placed.join(enough, "id", "left").withColumn("size", F.coalesce("enough", F.lit(SIZES - 1)) + 1)
+    # Two metres more than the diagonal, as distances are compared in whole metres.
+    near = near.withColumn("reach", F.sqrt(F.lit(3.0)) * F.pow(F.lit(2.0), F.col("enough") - 19) + 2 / EARTH)
     for axis in "xyz":
         near = near.withColumn(f"{axis}_step", F.explode(steps))
     step = {axis: F.col(f"{axis}_step") for axis in "xyz"}
     near = near.select(
         F.col("id").alias("own"), F.col("latitude").alias("own_latitude"), F.col("longitude").alias("own_longitude"),
-        *KIND, "size", *cube(F.col("size"), step),
+        *[F.col(axis).alias(f"own_{axis}") for axis in "xyz"], "reach", *KIND, "size", *cube(F.col("size"), step),
     )
+    # These rows are small but meet many others, so they are spread over all tasks whatever their size in bytes.
+    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = near.repartition(tasks, *KIND, *cubes)
+    apart = sum((F.pow(F.col(axis) - F.col(f"own_{axis}"), 2) for axis in "xyz"), F.lit(0.0))
+    within = F.col("reach").isNull() | (apart <= F.col("reach") * F.col("reach"))
     distance = metres_between(*map(F.col, ("own_latitude", "own_longitude", "latitude", "longitude")))
-    met = near.join(offered, [*KIND, *cubes]).where("id <> own").select("own", "id", "price", distance.alias("metres"))
+    met = near.join(offered, [*KIND, *cubes]).where((F.col("id") != F.col("own")) & within).select("own", "id", "price", distance.alias("metres"))
     nearest = Window.partitionBy("own").orderBy("metres", "id")
     chosen = met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count)
     compared = chosen.groupBy(F.col("own").alias("id")).agg(

@@ -99,3 +99,10 @@ def test_deliveries_with_other_columns(spark, tmp_path):
         with pytest.raises(ValueError, match="listing_id.*date"):
             run(spark, unusable, Layers(spark, str(tmp_path / "refused")))
     assert not os.path.exists(tmp_path / "refused")
+
+
+def test_comparable_listings_are_spread_over_all_tasks(spark):
+    rows = [(n, 10.0 + n, "Private room", 2, 1.3 + n / 1e5, 103.8) for n in range(40)]
+    listings = spark.createDataFrame(rows, "id long, price double, room_type string, accommodates long, latitude double, longitude double")
+    plan = comparable_prices(listings)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan
