@@ -42,3 +42,10 @@ def test_dates_must_name_real_days(spark):
 def test_integers_keep_every_digit(spark):
     values = ["1234567890123456789", "3.0", "3.5", "12", "x", None]
     assert _values(spark, values, parse_long) == [1234567890123456789, 3, None, 12, None, None]
+
+
+def test_padded_and_plain_dates_and_flags_read_alike(spark):
+    rows = [(pad + date + pad, pad + flag + pad) for pad in ("", " ", "\u00a0") for date, flag in [("2026-02-28", "t"), ("2026-02-30", "F"), ("x", "x")]]
+    frame = spark.createDataFrame(rows, "date string, flag string")
+    found = frame.select(parse_date(frame["date"]).cast("string"), parse_boolean(frame["flag"])).collect()
+    assert list(map(tuple, found)) == [("2026-02-28", True), (None, False), (None, None)] * 3
