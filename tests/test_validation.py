@@ -102,3 +102,9 @@ def test_neighbourhood_rules(spark):
     rows = validation.validate_neighbourhoods(df).collect()
     errors = sorted(str(r.validation_errors) for r in rows)
     assert errors == ["duplicate_neighbourhood_record", "duplicate_neighbourhood_record", "missing_neighbourhood"]
+
+
+def test_only_ids_without_a_parent_are_kept_for_the_orphan_check(spark):
+    children = spark.createDataFrame([(1,), (2,), (2,), (None,)], "listing_id long")
+    parents = spark.createDataFrame([(1,), (1,), (None,)], "id long")
+    assert [tuple(row) for row in validation.orphan_keys(children, "listing_id", parents).collect()] == [(2, True)]
