@@ -60,8 +60,8 @@ def k_smallest(values: DataFrame, group: str, value: str, k: int = 3) -> DataFra
     """The k smallest distinct values per group, with their 1-based rank.
 
     Each round takes the per-group minimum above the previous round's, so a
-    group's values are never sorted in one task; only the per-group floors
-    (one row per group) are joined back.
+    group's values are never sorted in one task. The per-group floors, one row
+    per group, are broadcast, so that the values stay where they are.
     """
     remaining = values.select(group, value).where(F.col(value).isNotNull()).distinct()
     picked = []
@@ -69,7 +69,7 @@ def k_smallest(values: DataFrame, group: str, value: str, k: int = 3) -> DataFra
     for rank in range(1, k + 1):
         candidates = remaining
         if floor is not None:
-            candidates = candidates.join(floor, on=group, how="inner").where(F.col(value) > F.col("_floor")).drop("_floor")
+            candidates = candidates.join(F.broadcast(floor), on=group, how="inner").where(F.col(value) > F.col("_floor")).drop("_floor")
         smallest = candidates.groupBy(group).agg(F.min(value).alias("_floor"))
         picked.append(smallest.select(group, F.col("_floor").alias(value), F.lit(rank).alias("rank")))
         floor = smallest

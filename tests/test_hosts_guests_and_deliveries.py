@@ -8,6 +8,7 @@ import statistics
 
 import pytest
 
+from rentscope.operators import profiling
 from rentscope.operators.comparables import comparable_prices
 from rentscope.operators.host_groups import operator_groups
 from rentscope.operators.retention import guest_retention
@@ -101,6 +102,13 @@ def test_deliveries_with_other_columns(spark, tmp_path):
     assert not os.path.exists(tmp_path / "refused")
 
 
+def test_smallest_values_are_found_without_moving_a_group_to_one_task(spark):
+    values = spark.range(1000).selectExpr("id % 2 as part", "id as value")
+    found = profiling.k_smallest(values, "part", "value", 2)
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)]
+    assert "strategy=broadcast" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_comparable_listings_are_spread_over_all_tasks(spark):
     rows = [(n, 10.0 + n, "Private room", 2, 1.3 + n / 1e5, 103.8) for n in range(40)]
     listings = spark.createDataFrame(rows, "id long, price double, room_type string, accommodates long, latitude double, longitude double")
