@@ -171,13 +171,33 @@ def missingness_ranking(profiles: DataFrame, k: int = 15) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("dataset", "column_name", "null_count", "null_percentage", "rank")
 
 
+def distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: `rows` and `distinct`, the number of distinct keys, nulls equal.
+
+    If the last column is text, values that differ only in two final digits,
+    such as the days of a month, share a group and are told apart by the bits of
+    its mask. A calendar then takes a group per month and not per night.
+    """
+    *others, last = [F.col(key) for key in keys]
+    if df.schema[keys[-1]].dataType.typeName() != "string":
+        groups = df.groupBy(*others, last).agg(F.count(F.lit(1)).alias("_rows"), F.lit(1).alias("_distinct"))
+    else:
+        ending = F.right(last, F.lit(2))
+        numbered = F.coalesce(ending.rlike("^[0-5][0-9]$"), F.lit(False))
+        stem = F.when(numbered, F.left(last, F.char_length(last) - 2)).otherwise(last)
+        number = F.when(numbered, ending).otherwise(F.lit("0")).cast("int")
+        keyed = df.select(*others, numbered.alias("_numbered"), stem.alias("_stem"), number.alias("_number"))
+        groups = keyed.groupBy(*others, "_numbered", "_stem").agg(
+            F.count(F.lit(1)).alias("_rows"), F.bit_count(F.bit_or(F.expr("shiftleft(1L, _number)"))).alias("_distinct")
+        )
+    return groups.agg(*[F.coalesce(F.sum(f"_{name}"), F.lit(0)).cast("long").alias(name) for name in ("rows", "distinct")])
+
+
 def duplicate_key_counts(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     """Rows beyond the distinct key values, per table and candidate key."""
     parts = []
     for position, (label, (df, keys)) in enumerate(tables.items()):
-        row = df.agg(
-            (F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(k) for k in keys]))).cast("long").alias("duplicate_count")
-        )
+        row = distinct_keys(df, keys).select((F.col("rows") - F.col("distinct")).alias("duplicate_count"))
         parts.append(row.select(F.lit(position).alias("_p"), F.lit(label).alias("dataset"), F.lit(", ".join(keys)).alias("key_columns"), "duplicate_count"))
     return _stack(parts).orderBy("_p").drop("_p")
 

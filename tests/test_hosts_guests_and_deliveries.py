@@ -102,6 +102,15 @@ def test_deliveries_with_other_columns(spark, tmp_path):
     assert not os.path.exists(tmp_path / "refused")
 
 
+def test_distinct_keys_of_any_text_count_as_a_set_does(spark):
+    texts = ["2026-01-01", "2026-01-02", "2026-01-02", "2026-01-", "2026-01-0", "2026-01-99", "", "7", "07", "7\n", None, None]
+    rows = [(listing, text) for listing in (1, 2, None) for text in texts]
+    found = profiling.distinct_keys(spark.createDataFrame(rows, "listing_id long, date string"), ["listing_id", "date"]).first()
+    assert (found.rows, found.distinct) == (len(rows), len(set(rows)))
+    found = profiling.distinct_keys(spark.createDataFrame(rows, "listing_id long, date string"), ["listing_id"]).first()
+    assert (found.rows, found.distinct) == (len(rows), 3)
+
+
 def test_smallest_values_are_found_without_moving_a_group_to_one_task(spark):
     values = spark.range(1000).selectExpr("id % 2 as part", "id as value")
     found = profiling.k_smallest(values, "part", "value", 2)
