@@ -108,3 +108,10 @@ def test_only_ids_without_a_parent_are_kept_for_the_orphan_check(spark):
     children = spark.createDataFrame([(1,), (2,), (2,), (None,)], "listing_id long")
     parents = spark.createDataFrame([(1,), (1,), (None,)], "id long")
     assert [tuple(row) for row in validation.orphan_keys(children, "listing_id", parents).collect()] == [(2, True)]
+
+
+def test_only_months_with_repeated_nights_are_searched_for_them(spark):
+    rows = [(1, "2026-01-31"), (1, "2026-01-31"), (1, "2026-01-01"), (1, "2026-02-01"), (2, "2026-01-31"), (2, None), (None, None), (None, None)]
+    calendar = spark.createDataFrame(rows, "listing_id long, date string").selectExpr("listing_id", "cast(date as date) as date")
+    found = validation.crowded_months(calendar).selectExpr("listing_id", "cast(date as string)").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, rows[:3] + rows[-2:]))
