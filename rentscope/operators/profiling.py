@@ -16,6 +16,7 @@ from pyspark.sql.types import NumericType
 
 from rentscope.functions.numeric import percentage, round_to
 from rentscope.operators.enrichment import labelled_counts
+from rentscope.session import stored
 
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
@@ -25,26 +26,28 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return stacked
 
 
-def dataset_overview(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, columns, surplus identical rows and null cells."""
+def dataset_overview(tables: dict[str, DataFrame], keys: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per table: rows, columns, surplus identical rows and null cells.
+
+    `keys` names columns whose values seldom repeat, by table. Only rows that
+    share them can be identical, so only those are compared in full.
+    """
     parts = []
     for position, (label, df) in enumerate(tables.items()):
         nulls = [F.count_if(F.col(c).isNull()) for c in df.columns]
         total_nulls = nulls[0]
         for expr in nulls[1:]:
             total_nulls = total_nulls + expr
-        row = df.agg(
-            F.count(F.lit(1)).cast("long").alias("rows"),
-            F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).cast("long").alias("_distinct"),
-            total_nulls.cast("long").alias("total_missing_values"),
-        )
+        suspects = rows_sharing_keys(df, keys[label]) if keys and label in keys else df
+        copies = suspects.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_surplus"))
+        row = df.agg(F.count(F.lit(1)).cast("long").alias("rows"), total_nulls.cast("long").alias("total_missing_values"))
         parts.append(
-            row.select(
+            row.crossJoin(copies.agg(F.coalesce(F.sum("_surplus"), F.lit(0)).cast("long").alias("duplicate_rows"))).select(
                 F.lit(position).alias("_p"),
                 F.lit(label).alias("dataset"),
                 "rows",
                 F.lit(len(df.columns)).cast("int").alias("columns"),
-                (F.col("rows") - F.col("_distinct")).cast("long").alias("duplicate_rows"),
+                "duplicate_rows",
                 "total_missing_values",
             )
         )
@@ -56,24 +59,32 @@ def duplicate_summary(overview: DataFrame) -> DataFrame:
     return overview.select("dataset", F.col("duplicate_rows").alias("full_duplicate_rows"))
 
 
+def value_counts_by(values: DataFrame, group: str, value: str) -> DataFrame:
+    """The distinct values of each group, null among them, with `_n`, their rows."""
+    return values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def k_smallest(values: DataFrame, group: str, value: str, k: int = 3) -> DataFrame:
     """The k smallest distinct values per group, with their 1-based rank.
 
     Each round takes the per-group minimum above the previous round's, so a
     group's values are never sorted in one task. The per-group floors, one row
-    per group, are broadcast, so that the values stay where they are.
+    per group, are broadcast, so that the values stay where they are. All rounds
+    ask for the counts and leave nulls in, as a caller that counts the distinct
+    values does: Spark then finds and shuffles them once for all.
     """
-    remaining = values.select(group, value).where(F.col(value).isNotNull()).distinct()
+    remaining = value_counts_by(values, group, value).where(F.col("_n") > 0)
     picked = []
     floor = None
     for rank in range(1, k + 1):
         candidates = remaining
         if floor is not None:
-            candidates = candidates.join(F.broadcast(floor), on=group, how="inner").where(F.col(value) > F.col("_floor")).drop("_floor")
+            above = F.coalesce(F.col(value) > F.col("_floor"), F.lit(False))
+            candidates = candidates.join(F.broadcast(floor), on=group, how="inner").where(above).drop("_floor")
         smallest = candidates.groupBy(group).agg(F.min(value).alias("_floor"))
         picked.append(smallest.select(group, F.col("_floor").alias(value), F.lit(rank).alias("rank")))
         floor = smallest
-    return _stack(picked)
+    return _stack(picked).where(F.col(value).isNotNull())
 
 
 def column_profile(df: DataFrame, dataset: str) -> DataFrame:
@@ -84,24 +95,23 @@ def column_profile(df: DataFrame, dataset: str) -> DataFrame:
         value = F.col(field.name)
         integral = field.dataType.typeName() in ("long", "integer", "short", "byte")
         numeric = isinstance(field.dataType, NumericType)
-        return F.struct(
+        parts = F.struct(
             (value.cast("long") if integral else F.lit(None).cast("long")).alias("whole"),
             (value.cast("double") if numeric and not integral else F.lit(None).cast("double")).alias("real"),
             value.cast("string").alias("text"),
         )
+        return F.when(value.isNotNull(), parts)
 
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), key(f).alias("_v")) for i, f in enumerate(fields)])).alias("_c")
     ).select("_c._i", "_c._v")
-    distinct_values = long.groupBy("_i", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    per_column = distinct_values.groupBy("_i").agg(
+    per_column = value_counts_by(long, "_i", "_v").groupBy("_i").agg(
         F.count(F.lit(1)).cast("long").alias("unique_count"),
-        F.coalesce(F.sum(F.when(F.col("_v.text").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_count"),
         F.sum("_n").cast("long").alias("row_count"),
     )
-    present = distinct_values.where(F.col("_v.text").isNotNull())
     samples = (
-        k_smallest(present, "_i", "_v", 3)
+        k_smallest(long, "_i", "_v", 3)
         .groupBy("_i")
         .agg(
             F.array_join(
@@ -171,28 +181,50 @@ def missingness_ranking(profiles: DataFrame, k: int = 15) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("dataset", "column_name", "null_count", "null_percentage", "rank")
 
 
-def distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row: `rows` and `distinct`, the number of distinct keys, nulls equal.
+def _key_groups(df: DataFrame, keys: list[str]) -> tuple[dict[str, Column], Column]:
+    """What to group by to find repeated keys, and how many distinct keys a group holds.
 
     If the last column is text, values that differ only in two final digits,
     such as the days of a month, share a group and are told apart by the bits of
     its mask. A calendar then takes a group per month and not per night.
     """
-    *others, last = [F.col(key) for key in keys]
+    columns = {f"_key{i}": F.col(key) for i, key in enumerate(keys)}
     if df.schema[keys[-1]].dataType.typeName() != "string":
-        groups = df.groupBy(*others, last).agg(F.count(F.lit(1)).alias("_rows"), F.lit(1).alias("_distinct"))
-    else:
-        ending = F.right(last, F.lit(2))
-        numbered = F.coalesce(ending.rlike("^[0-5][0-9]$"), F.lit(False))
-        stem = F.when(numbered, F.left(last, F.char_length(last) - 2)).otherwise(last)
-        number = F.when(numbered, ending).otherwise(F.lit("0")).cast("int")
-        keyed = df.select(*others, numbered.alias("_numbered"), stem.alias("_stem"), number.alias("_number"))
-        groups = keyed.groupBy(*others, "_numbered", "_stem").agg(
-            F.count(F.lit(1)).alias("_rows"), F.bit_count(F.bit_or(F.expr("shiftleft(1L, _number)"))).alias("_distinct")
-        )
+        return columns, F.lit(1)
+    last = F.col(keys[-1])
+    ending = F.right(last, F.lit(2))
+    numbered = F.coalesce(ending.rlike("^[0-5][0-9]$"), F.lit(False))
+    number = F.when(numbered, ending).otherwise(F.lit("0")).cast("int")
+    columns |= {
+        f"_key{len(keys) - 1}": F.when(numbered, F.left(last, F.char_length(last) - 2)).otherwise(last),
+        "_numbered": numbered,
+    }
+    return columns, F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number)))
+
+
+def _grouped_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    columns, distinct = _key_groups(df, keys)
+    return df.groupBy(*[column.alias(name) for name, column in columns.items()]).agg(
+        F.count(F.lit(1)).alias("_rows"), distinct.alias("_distinct")
+    )
+
+
+def distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: `rows` and `distinct`, the number of distinct keys, nulls equal."""
+    groups = _grouped_keys(df, keys)
     return groups.agg(*[F.coalesce(F.sum(f"_{name}"), F.lit(0)).cast("long").alias(name) for name in ("rows", "distinct")])
 
 
+def rows_sharing_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows that share their key with another, nulls equal, and few besides."""
+    columns, _ = _key_groups(df, keys)
+    shared = stored(_grouped_keys(df, keys).where("_rows > _distinct").select(*columns))
+    same = F.lit(True)
+    for name, column in columns.items():
+        same = same & column.eqNullSafe(F.col(name))
+    return df.join(shared, same, "left_semi")
+
+
 def duplicate_key_counts(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     """Rows beyond the distinct key values, per table and candidate key."""
     parts = []

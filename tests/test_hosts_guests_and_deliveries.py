@@ -111,6 +111,25 @@ def test_distinct_keys_of_any_text_count_as_a_set_does(spark):
     assert (found.rows, found.distinct) == (len(rows), 3)
 
 
+def test_only_rows_with_a_repeated_key_are_compared_in_full(spark):
+    rows = [(1, "2026-01-01", "a"), (1, "2026-01-01", "a"), (1, "2026-01-01", "b"), (1, "2026-01-02", "a"), (2, "2026-01-01", None)]
+    rows += [(2, "2026-01-01", None), (None, None, None), (None, None, None), (3, "2026-02-01", "a")]
+    table = spark.createDataFrame(rows, "listing_id long, date string, note string")
+    compared = profiling.rows_sharing_keys(table, ["listing_id", "date"]).collect()
+    assert sorted(map(str, map(tuple, compared))) == sorted(map(str, rows[:-1]))
+    for keys in (None, {"Nights": ["listing_id", "date"]}, {"Nights": ["listing_id"]}):
+        overview = profiling.dataset_overview({"Nights": table}, keys).collect()
+        assert [tuple(row) for row in overview] == [("Nights", 9, 3, 3, 8)]
+
+
+def test_values_of_a_profile_are_shuffled_once(spark):
+    table = spark.createDataFrame([(1, "b"), (2, None), (None, "a"), (10, "b")], "number long, text string")
+    profile = profiling.column_profile(table, "Numbers")
+    found = [(row.null_count, row.unique_count, row.sample_values) for row in profile.collect()]
+    assert found == [(1, 4, "1 | 2 | 10"), (1, 3, "a | b")]
+    assert "ReusedExchange" in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_smallest_values_are_found_without_moving_a_group_to_one_task(spark):
     values = spark.range(1000).selectExpr("id % 2 as part", "id as value")
     found = profiling.k_smallest(values, "part", "value", 2)
