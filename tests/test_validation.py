@@ -115,3 +115,19 @@ def test_only_months_with_repeated_nights_are_searched_for_them(spark):
     calendar = spark.createDataFrame(rows, "listing_id long, date string").selectExpr("listing_id", "cast(date as date) as date")
     found = validation.crowded_months(calendar).selectExpr("listing_id", "cast(date as string)").collect()
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, rows[:3] + rows[-2:]))
+
+
+def test_a_large_calendar_stays_where_it_is_while_it_is_validated(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    calendar = spark.range(100_000).selectExpr(
+        "id div 300 as listing_id", "date_add(date'2026-01-01', cast(id % 300 as int)) as date", "true as available"
+    )
+    try:
+        spark.conf.set(limit, "100k")  # less than Spark expects of any table derived from the calendar
+        tagged = validation.validate_calendar(calendar, spark.range(1000))
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert tagged.where("validation_status = 'valid'").count() == 100_000
+    finally:
+        spark.conf.set(limit, before)
