@@ -83,3 +83,15 @@ def test_calendar_summary_counts_dates_once_and_weighs_night_rules(spark):
     # No step groups by single nights or keeps a set of a listing's dates.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "distinct" not in plan.lower() and "Expand" not in plan
+
+
+def test_medians_are_not_taken_for_every_distinct_value(spark):
+    rows = [(1, 10, 5, 8), (1, 11, 5, 4), (1, 11, None, 6), (None, 12, 7, 3), (None, None, 7, None)]
+    reviews = spark.createDataFrame(rows, "listing_id bigint, id bigint, reviewer_id bigint, review_length bigint")
+    summary = enrichment.review_summary(reviews.withColumn("date", F.lit(dt.date(2026, 7, 1))))
+    found = summary.select("listing_id", "detailed_review_count", "unique_reviewer_count", "median_review_length")
+    assert {tuple(row) for row in found.collect()} == {(1, 2, 1, 6.0), (None, 1, 1, 3.0)}
+    # Distinct counts repeat rows; no aggregation may do so and keep medians too.
+    plan = summary._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    medians = [line for line in plan if "percentile(" in line]
+    assert medians and not [line for line in medians if "gid" in line]
