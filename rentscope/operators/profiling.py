@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from rentscope.functions.numeric import percentage, round_to
 from rentscope.operators.enrichment import labelled_counts
-from rentscope.session import stored
+from rentscope.session import beside_large, stored
 
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
@@ -218,7 +218,7 @@ def distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def rows_sharing_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """All rows that share their key with another, nulls equal, and few besides."""
     columns, _ = _key_groups(df, keys)
-    shared = stored(_grouped_keys(df, keys).where("_rows > _distinct").select(*columns))
+    shared = beside_large(stored(_grouped_keys(df, keys).where("_rows > _distinct").select(*columns)))
     same = F.lit(True)
     for name, column in columns.items():
         same = same & column.eqNullSafe(F.col(name))

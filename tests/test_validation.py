@@ -131,3 +131,19 @@ def test_a_large_calendar_stays_where_it_is_while_it_is_validated(spark):
         assert tagged.where("validation_status = 'valid'").count() == 100_000
     finally:
         spark.conf.set(limit, before)
+
+
+def test_nights_stay_where_they_are_beside_many_repeated_ones(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    calendar = spark.range(60_000).selectExpr(
+        "id % 30000 div 300 as listing_id", "date_add(date'2026-01-01', cast(id % 300 as int)) as date", "true as available"
+    )
+    try:
+        spark.conf.set(limit, "1k")  # less than the repeated nights take
+        tagged = validation.validate_calendar(calendar, spark.range(1000))
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert tagged.where("validation_errors = 'duplicate_listing_date'").count() == 60_000
+    finally:
+        spark.conf.set(limit, before)
