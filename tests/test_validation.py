@@ -1,6 +1,6 @@
 import datetime as dt
 
-from rentscope.operators import validation
+from rentscope.operators import model, validation
 
 LISTING_SCHEMA = (
     "id bigint, price double, latitude double, longitude double, minimum_nights bigint,"
@@ -139,11 +139,15 @@ def test_nights_stay_where_they_are_beside_many_repeated_ones(spark):
     calendar = spark.range(60_000).selectExpr(
         "id % 30000 div 300 as listing_id", "date_add(date'2026-01-01', cast(id % 300 as int)) as date", "true as available"
     )
+    dates = calendar.selectExpr("date as full_date", "1 as date_key").distinct()
+    calendar = calendar.selectExpr("*", "1L as minimum_nights", "9L as maximum_nights")
     try:
-        spark.conf.set(limit, "1k")  # less than the repeated nights take
+        spark.conf.set(limit, "1k")  # less than the repeated nights and the listings take
         tagged = validation.validate_calendar(calendar, spark.range(1000))
-        plan = tagged._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-        assert tagged.where("validation_errors = 'duplicate_listing_date'").count() == 60_000
+        fact = model.fact_calendar(calendar, spark.range(1000).selectExpr("id as listing_id", "id + 1 as listing_key"), dates)
+        for joined in (tagged, fact):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert tagged.where("validation_errors = 'duplicate_listing_date'").count() == fact.count() == 60_000
     finally:
         spark.conf.set(limit, before)
